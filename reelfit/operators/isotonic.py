@@ -100,7 +100,7 @@ def _pool_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield stack.frame(part)
 
 
-def _pool_group(key, pdf: pd.DataFrame) -> pd.DataFrame:
+def _pool_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     """PAV over the blocks of neighbouring partitions (a merge round)."""
     stack = _Stack()
     pdf = pdf.sort_values("lo", kind="mergesort")
