@@ -17,13 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelfit.functions.numbers import (
-    is_finite,
-    is_number_text,
-    number_or_null,
-    strip_both,
-    strip_right,
-)
+from reelfit.functions.numbers import NUMBER, is_number_text, strip_both, strip_right
 
 FEATURES = ("f0", "f1", "f2")
 
@@ -33,30 +27,43 @@ FEATURES = ("f0", "f1", "f2")
 # --------------------------------------------------------------------------
 
 
-def _rating_columns(value: Column, n_features: int) -> tuple[list[Column], Column]:
-    """Parsed numbers (label first) and the rejection reason (null when valid)."""
+def _rating_line_pattern(n_fields: int) -> str:
+    """A whole rating line: n_fields numbers split by single spaces, then anything."""
+    numbers = " ".join([f"(?:{NUMBER})"] * n_fields)
+    return f"^{numbers}(?: [\\s\\S]*)?$"
+
+
+def _rating_columns(value: Column, n_features: int) -> tuple[list[Column], Column, Column]:
+    """Parsed numbers (label first), a validity test and the rejection reason.
+
+    One anchored regular expression validates the leading tokens of the whole
+    line, so the per-token work is a split and a cast; only finiteness (a
+    huge exponent reads as infinity) needs the parsed values.
+    """
     trimmed = strip_right(value)
     # Split at most n+1 times: the first n+1 tokens, then the untouched rest.
     tokens = F.split(trimmed, " ", n_features + 2)
-    numbers = [number_or_null(F.try_element_at(tokens, F.lit(i + 1))) for i in range(n_features + 1)]
-    any_bad = F.lit(False)
+    numbers = [F.try_element_at(tokens, F.lit(i + 1)).try_cast("double") for i in range(n_features + 1)]
+    well_formed = trimmed.rlike(_rating_line_pattern(n_features + 1))
+    finite = F.lit(True)
     for number in numbers:
-        any_bad = any_bad | number.isNull()
+        finite = finite & (F.abs(number) < F.lit(float("inf")))
+    valid = well_formed & finite
     reason = (
         F.when(value.isNull(), F.lit("null"))
         .when(trimmed == "", F.lit("blank"))
         .when(F.size(tokens) < n_features + 1, F.lit("too_few_tokens"))
-        .when(any_bad, F.lit("bad_number"))
+        .when(~valid, F.lit("bad_number"))
     )
-    return numbers, reason
+    return numbers, F.coalesce(valid, F.lit(False)), reason
 
 
 def classify_rating_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``label, f0, f1, f2`` and ``reason`` (null for valid lines) to every line."""
-    numbers, reason = _rating_columns(F.col(value_col), len(FEATURES))
+    numbers, valid, reason = _rating_columns(F.col(value_col), len(FEATURES))
     names = ("label", *FEATURES)
     return lines.select(
-        "*", *[n.alias(name) for n, name in zip(numbers, names)], reason.alias("reason")
+        "*", *[F.when(valid, n).alias(name) for n, name in zip(numbers, names)], reason.alias("reason")
     )
 
 
@@ -72,8 +79,9 @@ def parse_rating_points(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "p
     :func:`distinct_lines` after parsing, which shuffles only the narrow parsed
     columns instead of the raw text.
     """
-    parsed = classify_rating_lines(lines.select(*keep, "value"))
-    return parsed.where(F.col("reason").isNull()).select(*keep, "label", *FEATURES)
+    numbers, valid, _ = _rating_columns(F.col("value"), len(FEATURES))
+    names = ("label", *FEATURES)
+    return lines.where(valid).select(*keep, *[n.alias(name) for n, name in zip(numbers, names)])
 
 
 def quarantine_rating_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "path", "line_no")) -> DataFrame:
@@ -92,43 +100,56 @@ def training_points(train_lines: DataFrame, keep: tuple[str, ...] = ("line_id",)
 # --------------------------------------------------------------------------
 
 
-def _number_token(token: Column) -> Column:
-    """A feature token, trimmed of tabs and CRs, as a finite double or null."""
-    return number_or_null(strip_both(token, "\t\r"))
+_TOKEN = f"[\\t\\r]*(?:{NUMBER})[\\t\\r]*"
+# All tokens numbers (tabs and CRs around a token allowed).
+_ALL_NUMBERS = f"^{_TOKEN}(?: {_TOKEN})*$"
+# All tokens but the last numbers; the last token is any text without a space.
+_ALL_BUT_LAST = f"^(?:{_TOKEN} )*[^ ]*$"
+_INF = float("inf")
 
 
-def classify_vector_lines(lines: DataFrame, value_col: str = "value", zero_last: bool = False) -> DataFrame:
-    """Add ``label, features, width`` and ``reason`` (null when valid) to every line.
+def _vector_columns(value: Column, zero_last: bool) -> dict[str, Column]:
+    """Label, features, width, validity and rejection reason of a labelled-vector line.
 
-    With ``zero_last`` the last feature token is never read and its slot is 0.0.
+    Token shapes are checked by one regular expression over the feature text;
+    the per-token work is a split and a cast, plus a finiteness test because a
+    huge exponent reads as infinity.
     """
-    value = F.col(value_col)
     parts = F.split(value, ",", 3)
     label_text = strip_both(parts.getItem(0))
     feature_text = strip_right(F.try_element_at(parts, F.lit(2)))
     tokens = F.split(feature_text, " ")
     width = F.size(tokens)
-    label = number_or_null(label_text)
-    if zero_last:
-        read = F.slice(tokens, 1, width - 1)
-        parsed = F.transform(read, _number_token)
-        features = F.concat(parsed, F.array(F.lit(0.0)))
-    else:
-        parsed = F.transform(tokens, _number_token)
-        features = parsed
-    bad_feature = F.exists(parsed, lambda x: x.isNull())
+    label = label_text.try_cast("double")
+    label_ok = is_number_text(label_text) & (F.abs(label) < F.lit(_INF))
+    read = F.slice(tokens, 1, width - 1) if zero_last else tokens
+    values = F.transform(read, lambda t: F.btrim(t, F.lit("\t\r")).try_cast("double"))
+    shape_ok = feature_text.rlike(_ALL_BUT_LAST if zero_last else _ALL_NUMBERS)
+    features_ok = shape_ok & F.forall(values, lambda x: F.abs(x) < F.lit(_INF))
+    features = F.concat(values, F.array(F.lit(0.0))) if zero_last else values
+    has_comma = value.contains(",")
+    valid = F.coalesce(has_comma & label_ok & features_ok, F.lit(False))
     reason = (
         F.when(strip_both(value) == "", F.lit("blank"))
-        .when(~value.contains(","), F.lit("no_comma"))
-        .when(label.isNull(), F.lit("bad_label"))
-        .when(bad_feature, F.lit("bad_feature"))
+        .when(~has_comma, F.lit("no_comma"))
+        .when(~F.coalesce(label_ok, F.lit(False)), F.lit("bad_label"))
+        .when(~F.coalesce(features_ok, F.lit(False)), F.lit("bad_feature"))
     )
+    return {"label": label, "features": features, "width": width.cast("int"), "valid": valid, "reason": reason}
+
+
+def classify_vector_lines(lines: DataFrame, value_col: str = "value", zero_last: bool = False) -> DataFrame:
+    """Add ``label, features, width`` and ``reason`` (null when valid) to every line.
+
+    With ``zero_last`` the last feature token is never read and its slot is 0.0.
+    """
+    c = _vector_columns(F.col(value_col), zero_last)
     return lines.select(
         "*",
-        label.alias("label"),
-        features.alias("features"),
-        width.cast("int").alias("width"),
-        reason.alias("reason"),
+        F.when(c["valid"], c["label"]).alias("label"),
+        F.when(c["valid"], c["features"]).alias("features"),
+        c["width"].alias("width"),
+        c["reason"].alias("reason"),
     )
 
 
@@ -138,8 +159,10 @@ def parse_labeled_vectors(
     keep: tuple[str, ...] = ("line_id", "path", "line_no"),
 ) -> DataFrame:
     """Valid labelled-vector lines as ``keep..., label, features, width``."""
-    parsed = classify_vector_lines(lines.select(*keep, "value"), zero_last=zero_last)
-    return parsed.where(F.col("reason").isNull()).select(*keep, "label", "features", "width")
+    c = _vector_columns(F.col("value"), zero_last)
+    return lines.where(c["valid"]).select(
+        *keep, c["label"].alias("label"), c["features"].alias("features"), c["width"].alias("width")
+    )
 
 
 def quarantine_vector_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "path", "line_no")) -> DataFrame:
@@ -153,8 +176,6 @@ __all__ = [
     "classify_rating_lines",
     "classify_vector_lines",
     "distinct_lines",
-    "is_finite",
-    "is_number_text",
     "parse_labeled_vectors",
     "parse_rating_points",
     "quarantine_rating_lines",
