@@ -59,14 +59,15 @@ def unseen(
     values = None
     if prune:
         values = [r[0] for r in rows.select(prune).distinct().collect()]
+        if not values:
+            return rows
     for table in history:
         past = read_table(spark, table)
         if past is None:
             continue
         past = past.where(F.col("batch_id") != F.lit(int(batch_id)))
         if prune:
-            if not values:
-                continue
+            # Partition pruning: only the folders of this batch's values are read.
             past = past.where(F.col(prune).isin(values))
         rows = rows.join(past.select(key), key, "left_anti")
     return rows

@@ -26,6 +26,11 @@ from reelfit.streaming.batches import read_table, unseen, write_batch
 LINE_KEYS = ("line_id", "path", "line_no")
 
 
+def _load_date(ts: str = "loaded_at") -> F.Column:
+    """The UTC date of a timestamp: the partition that bounds a re-delivery lookup."""
+    return F.to_date(F.col(ts))
+
+
 def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -46,7 +51,7 @@ def start_rating_ingest(stream: DataFrame, out: str, checkpoint: str, trigger: d
     points_table, quarantine_table = _tables(out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.withColumn("load_date", F.to_date("loaded_at"))
+        lines = batch.withColumn("load_date", _load_date())
         fresh = unseen(lines, batch_id, (points_table, quarantine_table), prune="load_date")
         classified = classify_rating_lines(fresh).persist()
         try:
@@ -93,7 +98,7 @@ def start_linear_scoring(
     xs = [F.col(f) for f in FEATURES]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.withColumn("load_date", F.to_date("loaded_at"))
+        lines = batch.withColumn("load_date", _load_date())
         fresh = unseen(lines, batch_id, (scored_table, quarantine_table), prune="load_date")
         classified = classify_rating_lines(fresh).persist()
         try:
@@ -130,7 +135,7 @@ def start_load_counts(stream: DataFrame, out: str, checkpoint: str, trigger: dic
     seen_table, delta_table = f"{out}/seen", f"{out}/hourly"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.withColumn("load_date", F.to_date("loaded_at"))
+        lines = batch.withColumn("load_date", _load_date())
         fresh = classify_rating_lines(unseen(lines, batch_id, (seen_table,), prune="load_date")).persist()
         try:
             write_batch(fresh.select("line_id", "load_date"), seen_table, batch_id, ("load_date",))
@@ -158,7 +163,7 @@ def start_crawl_lateness(stream: DataFrame, out: str, checkpoint: str, trigger:
     seen_table, delta_table = f"{out}/seen", f"{out}/daily"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.withColumn("load_date", F.to_date("loaded_at"))
+        lines = batch.withColumn("load_date", _load_date())
         fresh = unseen(lines, batch_id, (seen_table,), prune="load_date").persist()
         try:
             write_batch(fresh.select("line_id", "load_date"), seen_table, batch_id, ("load_date",))
@@ -201,7 +206,7 @@ def start_tag_metrics(stream: DataFrame, out: str, checkpoint: str, trigger: dic
     seen_table, delta_table = f"{out}/seen", f"{out}/stats"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.withColumn("write_date", F.to_date("written_at"))
+        lines = batch.withColumn("write_date", _load_date("written_at"))
         fresh = unseen(lines, batch_id, (seen_table,), key="log_line_id", prune="write_date").persist()
         write_batch(fresh.select("log_line_id", "write_date"), seen_table, batch_id, ("write_date",))
         is_pred, p, y = prediction_pair(F.col("value"))
