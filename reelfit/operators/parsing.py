@@ -67,9 +67,14 @@ def classify_rating_lines(lines: DataFrame, value_col: str = "value") -> DataFra
     )
 
 
-def distinct_lines(lines: DataFrame, key: str = "line_id") -> DataFrame:
-    """One row per key; repeated deliveries of a key are equal rows."""
-    return lines.dropDuplicates([key])
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """One row per line_id: repeated deliveries of a line are equal rows.
+
+    Because copies are equal, whole-row ``distinct`` is the de-duplication; it
+    plans as a hash aggregation (partial, then final) instead of the sort that
+    ``first()`` over string columns would need.
+    """
+    return lines.distinct()
 
 
 def parse_rating_points(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "path", "line_no")) -> DataFrame:
@@ -90,9 +95,23 @@ def quarantine_rating_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id"
     return parsed.where(F.col("reason").isNotNull()).select(*keep, "value", "reason")
 
 
+def stable_points(points: DataFrame, key: str = "line_id") -> DataFrame:
+    """De-duplicate points into a fixed layout: hash partitions by ``key``, sorted by ``key``.
+
+    Tree learners sample rows to choose split candidates, so a fitted tree
+    depends on the order of its input; a shuffle alone leaves that order to
+    chance. The de-duplication reuses the ``key`` partitioning (one exchange)
+    and a sort inside each partition fixes the order, so every job fitting on
+    the same points grows the same trees for a given number of shuffle
+    partitions.
+    """
+    n = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return points.repartition(n, key).distinct().sortWithinPartitions(key)
+
+
 def training_points(train_lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Distinct-``line_id`` valid points of a line table that may repeat deliveries."""
-    return distinct_lines(parse_rating_points(train_lines, keep=keep))
+    return stable_points(parse_rating_points(train_lines, keep=keep))
 
 
 # --------------------------------------------------------------------------

@@ -18,7 +18,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from reelfit.config import new_output_dir
 from reelfit.functions.metrics import METRIC_NAMES, regression_metrics
-from reelfit.operators.parsing import FEATURES, quarantine_rating_lines
+from reelfit.operators.parsing import FEATURES, classify_rating_lines, distinct_lines, stable_points
 from reelfit.operators.reports import metrics_report, prediction_report, write_lines
 from reelfit.plans.inputs import holdout_points, train_points
 from reelfit.plans.models import ALGORITHMS, DEFAULTS, HOLDOUT_SETTINGS, TAGS, Fitted, fit_model
@@ -91,21 +91,36 @@ def metrics_frame(spark: SparkSession, runs: list[HoldoutRun], names: list[str]
     return spark.createDataFrame([r.row(n) for r, n in zip(runs, names)], METRICS_SCHEMA)
 
 
-def _quarantine_inputs(spark: SparkSession, folder: str, out: str) -> None:
-    """Set invalid training and holdout lines aside with their reasons."""
+def _parsed_once(spark: SparkSession, folder: str, table: str, out: str, repeats: bool) -> DataFrame:
+    """Classify a line table once, set its invalid lines aside, keep the result cached.
+
+    The quarantine write and the later point extraction read the same
+    persisted classification, so the table is scanned and parsed once.
+    """
     keep = ("line_id", "path", "line_no")
-    for table in ("train_lines", "holdout_lines"):
-        rejected = quarantine_rating_lines(read_table(spark, folder, table), keep=keep)
-        rejected.dropDuplicates(["line_id"]).write.mode("overwrite").parquet(f"{out}/quarantine/{table}")
+    lines = read_table(spark, folder, table).select(*keep, "value")
+    if repeats:
+        lines = distinct_lines(lines)
+    classified = classify_rating_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    classified.where(F.col("reason").isNotNull()).select(*keep, "value", "reason").write.mode(
+        "overwrite"
+    ).parquet(f"{out}/quarantine/{table}")
+    return classified
 
 
 def holdout_job(spark: SparkSession, folder: str, algorithm: str) -> DataFrame:
     """The reference's holdout program for one algorithm, from text lines to reports."""
     out = new_output_dir(spark, f"holdout-{TAGS[algorithm]}")
-    _quarantine_inputs(spark, folder, out)
-    train = train_points(spark, folder)
-    test = holdout_points(spark, folder, keep=("line_id", "path", "line_no"))
-    run = evaluate_holdout(train, test, algorithm, HOLDOUT_SETTINGS[algorithm], out, ("path", "line_no"))
+    train_lines = _parsed_once(spark, folder, "train_lines", out, repeats=True)
+    holdout_lines = _parsed_once(spark, folder, "holdout_lines", out, repeats=False)
+    try:
+        valid = F.col("reason").isNull()
+        train = stable_points(train_lines.where(valid).select("line_id", "label", *FEATURES))
+        test = holdout_lines.where(valid).select("line_id", "path", "line_no", "label", *FEATURES)
+        run = evaluate_holdout(train, test, algorithm, HOLDOUT_SETTINGS[algorithm], out, ("path", "line_no"))
+    finally:
+        train_lines.unpersist()
+        holdout_lines.unpersist()
     return metrics_frame(spark, [run])
 
 
@@ -163,7 +178,7 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = new_output_dir(spark, "compare-models")
     train = train_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    test = holdout_points(spark, folder)
+    test = holdout_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         runs = [
             evaluate_holdout(train, test, a, HOLDOUT_SETTINGS[a], f"{out}/{TAGS[a]}")
@@ -171,13 +186,14 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
         ]
     finally:
         train.unpersist()
+        test.unpersist()
     return metrics_frame(spark, runs)
 
 
 def train_vs_holdout_error(spark: SparkSession, folder: str) -> DataFrame:
     """Training and holdout mean squared error of each regressor, and their gap."""
     train = train_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    test = holdout_points(spark, folder)
+    test = holdout_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     try:
         for a in ("linear_sgd", "decision_tree", "boosted_trees", "isotonic", "random_forest"):
@@ -188,6 +204,7 @@ def train_vs_holdout_error(spark: SparkSession, folder: str) -> DataFrame:
             rows.append((fitted.tag, tr, ho, ho - tr))
     finally:
         train.unpersist()
+        test.unpersist()
     return spark.createDataFrame(rows, "model string, training_mse double, holdout_mse double, gap double")
 
 
@@ -251,7 +268,7 @@ def evaluate_spec_grid(spark: SparkSession, folder: str) -> DataFrame:
     """
     specs = resolve_model_specs(spark, folder).orderBy("spec_id").collect()
     train = train_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    test = holdout_points(spark, folder)
+    test = holdout_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     try:
         for spec in specs:
@@ -261,6 +278,7 @@ def evaluate_spec_grid(spark: SparkSession, folder: str) -> DataFrame:
             rows.append((spec["spec_id"], spec["tag"], *run.row()[1:]))
     finally:
         train.unpersist()
+        test.unpersist()
     schema = StructType(
         [StructField("spec_id", LongType(), False), StructField("tag", StringType(), False), *METRICS_SCHEMA.fields[1:]]
     )
@@ -287,7 +305,7 @@ def upsert_holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Merge each model's holdout predictions into one scored table keyed by (model, line_id)."""
     table = new_output_dir(spark, "scored")
     train = train_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
-    test = holdout_points(spark, folder)
+    test = holdout_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for a in ALGORITHMS:
             fitted = fit_model(a, train, HOLDOUT_SETTINGS[a])
@@ -295,4 +313,5 @@ def upsert_holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
             merge_predictions(scored, table)
     finally:
         train.unpersist()
+        test.unpersist()
     return spark.read.parquet(table).select("model", "line_id", "label", "prediction")

@@ -69,11 +69,10 @@ def explained_variance_by_run(spark: SparkSession, folder: str) -> DataFrame:
 def regression_metrics_by_run(spark: SparkSession, folder: str) -> DataFrame:
     """All five metrics of each logged run in one row."""
     pairs = logs.tagged_pairs(_logs(spark, folder))
-    # The tag is a function of the run's path; carrying it through the
-    # aggregation with first() avoids a second pass and a join.
+    # A run is one log file, so its tag (taken from the path) is part of the key.
     return (
-        pairs.groupBy("run_id")
-        .agg(F.first("tag").alias("tag"), *regression_metrics_aggs())
+        pairs.groupBy("run_id", "tag")
+        .agg(*regression_metrics_aggs())
         .select("run_id", "tag", "n", "mse", "rmse", "r2", "mae", "explained_variance")
     )
 

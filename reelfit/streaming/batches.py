@@ -55,7 +55,8 @@ def unseen(
     those values are few per micro-batch and are read to the driver.
     """
     spark = batch.sparkSession
-    rows = batch.dropDuplicates([key])
+    # Re-deliveries are equal rows: a hash distinct keeps one of each.
+    rows = batch.distinct()
     values = None
     if prune:
         values = [r[0] for r in rows.select(prune).distinct().collect()]
