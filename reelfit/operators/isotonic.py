@@ -18,9 +18,10 @@ A decreasing fit is the increasing fit of the negated labels, negated back.
 
 Scoring and the per-value fit both read the knots with an as-of lookup: a
 ``Bucketizer`` binary search assigns each query to its knot segment, and the
-segment table joins back by index. The knot table is broadcast only below
-``MAX_INLINE_KNOTS`` (checked by a count); beyond it, queries and segments meet
-through a shuffled equi-join on coarse quantile buckets.
+segment table joins back by index. The knot table is read and broadcast only
+when it has at most ``MAX_INLINE_KNOTS`` rows (a bounded read checks this);
+beyond it, queries and segments meet through a shuffled equi-join on coarse
+quantile buckets.
 """
 
 from __future__ import annotations
@@ -30,7 +31,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -228,36 +228,67 @@ def _bucketed_interpolate(queries: DataFrame, x: str, knots: DataFrame, n_knots:
     return inside.unionByName(outside)
 
 
-def interpolate(queries: DataFrame, x: str, knots: DataFrame, out: str = "prediction") -> DataFrame:
-    """Piecewise-linear value of the knots at ``queries[x]``; constant beyond both ends."""
-    spark = queries.sparkSession
-    n_knots = knots.count()
-    if n_knots == 0:
+def inline_knots(knots: DataFrame) -> list[tuple[float, float]] | None:
+    """The knots, sorted, when there are at most ``MAX_INLINE_KNOTS``; else None.
+
+    One bounded read: at most ``MAX_INLINE_KNOTS + 1`` rows reach the driver.
+    """
+    rows = knots.limit(MAX_INLINE_KNOTS + 1).collect()
+    if not rows:
         raise ValueError("cannot score with an empty isotonic model")
-    if n_knots <= MAX_INLINE_KNOTS:
-        rows = sorted((float(r["x"]), float(r["f"])) for r in knots.collect())
+    if len(rows) > MAX_INLINE_KNOTS:
+        return None
+    return sorted((float(r["x"]), float(r["f"])) for r in rows)
+
+
+def interpolate(
+    queries: DataFrame,
+    x: str,
+    knots: DataFrame,
+    out: str = "prediction",
+    inline: list[tuple[float, float]] | None = None,
+) -> DataFrame:
+    """Piecewise-linear value of the knots at ``queries[x]``; constant beyond both ends.
+
+    ``inline`` passes knots already read by :func:`inline_knots`.
+    """
+    spark = queries.sparkSession
+    rows = inline if inline is not None else inline_knots(knots)
+    if rows is not None:
         return _inline_interpolate(spark, queries, x, rows, out)
-    return _bucketed_interpolate(queries, x, knots, n_knots, out)
+    return _bucketed_interpolate(queries, x, knots, knots.count(), out)
 
 
 class IsotonicModel:
-    """A fitted isotonic model: the per-value table and its knots (both DataFrames)."""
+    """A fitted isotonic model: the per-value table and its knots (both DataFrames).
+
+    The knots are read to the driver once, and only when their number is
+    within ``MAX_INLINE_KNOTS``; larger models are looked up by a join.
+    """
 
     def __init__(self, values: DataFrame, blocks: DataFrame, increasing: bool) -> None:
         self.values = values
         self.blocks = blocks
         self.knots = knots_of(blocks)
         self.increasing = increasing
+        self._inline: list[tuple[float, float]] | None = None
+        self._checked = False
+
+    def _knot_rows(self) -> list[tuple[float, float]] | None:
+        if not self._checked:
+            self._inline = inline_knots(self.knots)
+            self._checked = True
+        return self._inline
 
     def fitted_values(self) -> DataFrame:
         """One row per distinct training value: feature, n_rows, label_mean, fitted."""
         table = self.values.select(
             F.col("v").alias("feature"), "n_rows", (F.col("s") / F.col("w")).alias("label_mean")
         )
-        return interpolate(table, "feature", self.knots, "fitted")
+        return interpolate(table, "feature", self.knots, "fitted", self._knot_rows())
 
     def transform(self, queries: DataFrame, feature: str = "feature", out: str = "prediction") -> DataFrame:
-        return interpolate(queries, feature, self.knots, out)
+        return interpolate(queries, feature, self.knots, out, self._knot_rows())
 
 
 def fit_isotonic(
@@ -270,11 +301,12 @@ def fit_isotonic(
 ) -> IsotonicModel:
     """Best monotone least-squares step function of ``label`` on ``feature``.
 
-    The block table is materialised once (``checkpoint``) because both the
-    knot count check and every later lookup read it.
+    The distinct-value table and the block table are written once
+    (``checkpoint`` to the shared folder): the pooling, the knot check and
+    every later lookup read them, and a lost executor does not send them back
+    through the aggregation.
     """
     ensure_checkpoint_dir(points.sparkSession)
-    values = value_table(points, feature, label, weight).persist(StorageLevel.MEMORY_AND_DISK)
-    blocks = pooled_blocks(values, increasing, num_partitions)
-    blocks = blocks.checkpoint(eager=True)
+    values = value_table(points, feature, label, weight).checkpoint(eager=True)
+    blocks = pooled_blocks(values, increasing, num_partitions).checkpoint(eager=True)
     return IsotonicModel(values, blocks, increasing)

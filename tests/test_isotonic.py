@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from plans import plan_text
 from reelfit.operators import isotonic
 
 
@@ -87,7 +88,10 @@ def test_bucketed_lookup_matches_broadcast_lookup(spark, monkeypatch):
     inline = {r["feature"]: r["prediction"] for r in model.transform(q).collect()}
     monkeypatch.setattr(isotonic, "MAX_INLINE_KNOTS", 10)
     monkeypatch.setattr(isotonic, "COARSE_KNOTS_PER_BUCKET", 64)
-    bucketed = {r["feature"]: r["prediction"] for r in model.transform(q).collect()}
+    assert isotonic.inline_knots(model.knots) is None
+    looked_up = isotonic.interpolate(q, "feature", model.knots)
+    assert "BroadcastNestedLoop" not in plan_text(looked_up)
+    bucketed = {r["feature"]: r["prediction"] for r in looked_up.collect()}
     assert len(bucketed) == len(inline)
     for k, v in inline.items():
         assert bucketed[k] == pytest.approx(v, abs=1e-12)
