@@ -62,6 +62,23 @@ def metric_columns(p: str | Column = "prediction", y: str | Column = "label") ->
     ]
 
 
+def compare_scored(
+    scored_by_name: dict[str, DataFrame], prediction: str = "prediction", label: str = "label"
+) -> DataFrame:
+    """One row of the five metrics per model: ``model, n, mse, rmse, r2, mae, explained_variance``.
+
+    The scored tables are stacked with their model name and measured in one
+    grouped aggregation.
+    """
+    stacked = None
+    for name, scored in scored_by_name.items():
+        part = scored.select(F.lit(name).alias("model"), F.col(prediction).alias("prediction"), F.col(label).alias("label"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    if stacked is None:
+        raise ValueError("no scored tables to compare")
+    return regression_metrics(stacked, by=["model"])
+
+
 def regression_metrics(
     scored: DataFrame,
     by: Sequence[str] = (),

@@ -130,18 +130,53 @@ def pooled_blocks(values: DataFrame, increasing: bool = True, num_partitions: in
         .sortWithinPartitions("v")
         .withColumn("part", F.spark_partition_id().cast("long"))
     )
-    blocks = ranged.mapInPandas(_pool_partition, BLOCK_SCHEMA)
+    local = ranged.mapInPandas(_pool_partition, BLOCK_SCHEMA).checkpoint(eager=True)
+    settled, active = _split_settled(local)
     groups = parts
     while groups > 1:
-        blocks = (
-            blocks.withColumn("part", (F.col("part") / F.lit(FAN_IN)).cast("long"))
+        active = (
+            active.withColumn("part", (F.col("part") / F.lit(FAN_IN)).cast("long"))
             .groupBy("part")
             .applyInPandas(_pool_group, BLOCK_SCHEMA)
         )
         groups = math.ceil(groups / FAN_IN)
+    blocks = settled.unionByName(active)
     return blocks.select("lo", "hi", (F.lit(sign) * F.col("s") / F.col("w")).alias("fitted"))
 
 
+def _split_settled(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Blocks no merge can change, and the rest.
+
+    Within a partition block means increase. A block whose mean is above every
+    block mean of the earlier partitions and below every block mean of the
+    later ones can never be pooled: any pool to its left has a lower mean and
+    any pool to its right a higher one. Only the other blocks, those near the
+    partition junctions where value ranges overlap, go through the merge
+    rounds. The test needs each partition's first and last block mean, one
+    row per partition.
+    """
+    mean = F.col("s") / F.col("w")
+    ends = (
+        blocks.groupBy("part")
+        .agg(F.min_by(mean, "lo").alias("first_mean"), F.max_by(mean, "lo").alias("last_mean"))
+        .orderBy("part")
+        .collect()
+    )
+    right_min = [math.inf] * (len(ends) + 1)
+    for i in range(len(ends) - 1, -1, -1):
+        right_min[i] = min(right_min[i + 1], float(ends[i]["first_mean"]))
+    rows = []
+    left_max = -math.inf
+    for i, r in enumerate(ends):
+        rows.append((int(r["part"]), left_max, right_min[i + 1]))
+        left_max = max(left_max, float(r["last_mean"]))
+    bounds = blocks.sparkSession.createDataFrame(rows, "part long, _left_max double, _right_min double")
+    tagged = blocks.join(F.broadcast(bounds), "part")
+    settled = (mean > F.col("_left_max")) & (mean < F.col("_right_min"))
+    keep = BLOCK_SCHEMA.fieldNames()
+    return tagged.where(settled).select(*keep), tagged.where(~settled).select(*keep)
+
+
 def knots_of(blocks: DataFrame) -> DataFrame:
     """Block end points ``x, f``: the knots of the fitted piecewise-linear function."""
     ends = blocks.select(F.col("lo").alias("x"), F.col("fitted").alias("f")).unionByName(

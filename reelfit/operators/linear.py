@@ -168,6 +168,12 @@ def predict_linear(points: DataFrame, xs: Sequence[Column], weights: Sequence[fl
     return points.withColumn("prediction", prediction_column(xs, weights))
 
 
+def training_mse(points: DataFrame, xs: Sequence[Column], weights: Sequence[float], label: str = "label") -> DataFrame:
+    """In-sample error of fixed weights: one row ``n_rows, training_mse``."""
+    d = prediction_column(xs, weights) - F.col(label)
+    return points.agg(F.count(F.lit(1)).alias("n_rows"), F.avg(d * d).alias("training_mse"))
+
+
 def squared_error_means(
     points: DataFrame, xs: Sequence[Column], weight_sets: Sequence[Sequence[float]], label: str = "label"
 ) -> list[float]:

@@ -58,10 +58,15 @@ def _rating_columns(value: Column, n_features: int) -> tuple[list[Column], Colum
     return numbers, F.coalesce(valid, F.lit(False)), reason
 
 
-def classify_rating_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``label, f0, f1, f2`` and ``reason`` (null for valid lines) to every line."""
-    numbers, valid, reason = _rating_columns(F.col(value_col), len(FEATURES))
-    names = ("label", *FEATURES)
+def feature_names(n_features: int = 3) -> tuple[str, ...]:
+    """Column names of the features of a rating line: f0, f1, ..."""
+    return tuple(f"f{i}" for i in range(n_features))
+
+
+def classify_rating_lines(lines: DataFrame, value_col: str = "value", n_features: int = 3) -> DataFrame:
+    """Add ``label, f0 .. f{n-1}`` and ``reason`` (null for valid lines) to every line."""
+    numbers, valid, reason = _rating_columns(F.col(value_col), n_features)
+    names = ("label", *feature_names(n_features))
     return lines.select(
         "*", *[F.when(valid, n).alias(name) for n, name in zip(numbers, names)], reason.alias("reason")
     )
@@ -77,15 +82,17 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.distinct()
 
 
-def parse_rating_points(lines: DataFrame, keep: tuple[str, ...] = ("line_id", "path", "line_no")) -> DataFrame:
-    """Valid rating lines as typed points ``keep..., label, f0, f1, f2``.
+def parse_rating_points(
+    lines: DataFrame, keep: tuple[str, ...] = ("line_id", "path", "line_no"), n_features: int = 3
+) -> DataFrame:
+    """Valid rating lines as typed points ``keep..., label, f0 .. f{n-1}``.
 
     Rows are not de-duplicated here; callers holding repeated deliveries apply
     :func:`distinct_lines` after parsing, which shuffles only the narrow parsed
     columns instead of the raw text.
     """
-    numbers, valid, _ = _rating_columns(F.col("value"), len(FEATURES))
-    names = ("label", *FEATURES)
+    numbers, valid, _ = _rating_columns(F.col("value"), n_features)
+    names = ("label", *feature_names(n_features))
     return lines.where(valid).select(*keep, *[n.alias(name) for n, name in zip(numbers, names)])
 
 

@@ -109,7 +109,7 @@ def _parsed_once(spark: SparkSession, folder: str, table: str, out: str, repeats
 
 
 def holdout_job(spark: SparkSession, folder: str, algorithm: str) -> DataFrame:
-    """The reference's holdout program for one algorithm, from text lines to reports."""
+    """One holdout run of one algorithm, from text lines to reports."""
     out = new_output_dir(spark, f"holdout-{TAGS[algorithm]}")
     train_lines = _parsed_once(spark, folder, "train_lines", out, repeats=True)
     holdout_lines = _parsed_once(spark, folder, "holdout_lines", out, repeats=False)

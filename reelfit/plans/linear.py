@@ -26,7 +26,7 @@ from reelfit.config import new_output_dir
 from reelfit.plans.inputs import holdout_points, train_points
 from reelfit.sources.tables import read_table
 
-# The reference's two linear settings and the stable step used for comparison.
+# The two historical linear settings (diverging, tiny step) and a stable step for comparison.
 DIVERGING = dict(iterations=5, step_size=1.0, tol=1e-3)
 STABLE = dict(iterations=100, step_size=0.005, tol=1e-3)
 TINY_STEP = dict(iterations=100, step_size=1e-8, tol=1e-3)
@@ -89,8 +89,7 @@ def fit_linear_gd_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def training_error_linear_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """In-sample error of the tiny-step fit on eight-feature vectors; writes the report line."""
     points, xs, model = fit_vector_weights(spark, folder)
-    d = linear.prediction_column(xs, model.weights) - F.col("label")
-    row = points.agg(F.count(F.lit(1)).alias("n_rows"), F.avg(d * d).alias("training_mse")).first()
+    row = linear.training_mse(points, xs, model.weights).first()
     result = spark.createDataFrame(
         [(int(row["n_rows"]), int(model.iterations_run), row["training_mse"])],
         "n_rows bigint, iterations_run int, training_mse double",
@@ -103,8 +102,7 @@ def training_mse_linear(spark: SparkSession, folder: str) -> DataFrame:
     """In-sample error of the stable-step weights; writes the report line."""
     points = train_points(spark, folder)
     model = linear.fit_linear_gd(points, rating_xs(), **STABLE)
-    d = linear.prediction_column(rating_xs(), model.weights) - F.col("label")
-    row = points.agg(F.count(F.lit(1)).alias("n_rows"), F.avg(d * d).alias("training_mse")).first()
+    row = linear.training_mse(points, rating_xs(), model.weights).first()
     result = spark.createDataFrame(
         [(int(row["n_rows"]), row["training_mse"])], "n_rows bigint, training_mse double"
     )

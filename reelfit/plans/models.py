@@ -38,7 +38,7 @@ DEFAULTS: dict[str, dict[str, Any]] = {
     "isotonic": dict(increasing=True, feature_index=0),
 }
 
-# The settings of the reference's five holdout programs.
+# The settings of the five standard holdout runs.
 HOLDOUT_SETTINGS: dict[str, dict[str, Any]] = {
     "linear_sgd": dict(iterations=5, step_size=1.0, tol=1e-3),
     "decision_tree": dict(max_depth=5, max_bins=32, seed=42),

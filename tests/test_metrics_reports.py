@@ -105,3 +105,13 @@ def test_explained_variance_is_not_the_ratio(spark):
     m = regression_metrics(df).first()
     assert m["explained_variance"] > 1.0
     assert math.isclose(m["explained_variance"], ((1e10 - 6.5) ** 2 + (2e10 - 6.5) ** 2) / 2, rel_tol=1e-12)
+
+
+def test_compare_scored_tables(spark):
+    from reelfit.functions.metrics import compare_scored
+
+    a = spark.createDataFrame(PAIRS, "prediction double, label double")
+    b = spark.createDataFrame([(1.0, 1.0), (3.0, 3.0)], "prediction double, label double")
+    rows = {r["model"]: r for r in compare_scored({"A": a, "B": b}).collect()}
+    assert rows["A"]["mse"] == pytest.approx(0.5) and rows["A"]["n"] == 4
+    assert rows["B"]["mse"] == 0.0 and rows["B"]["r2"] == pytest.approx(1.0)

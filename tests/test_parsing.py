@@ -119,3 +119,19 @@ def test_assembled_points_keep_repeats(spark, odd):
         & F.col("f1").isNotNull() & ~F.isnan("f1") & F.col("f2").isNotNull() & ~F.isnan("f2")
     )
     assert points.count() == complete.count()
+
+
+def test_rating_lines_with_other_widths(spark):
+    two = parsing.parse_rating_points(_lines(spark, ["5 1 2", "5 1", "5 1 x"]), keep=("line_id",), n_features=2)
+    assert [tuple(r) for r in two.orderBy("line_id").collect()] == [(0, 5.0, 1.0, 2.0)]
+    assert two.columns == ["line_id", "label", "f0", "f1"]
+
+
+def test_points_from_columns(spark):
+    from reelfit.operators.points import assemble_points, complete_points, project_isotonic_input
+
+    df = spark.createDataFrame([(1, 7.0, 1.0, 2.0), (2, float("nan"), 1.0, 2.0), (3, 6.0, None, 2.0)], "id long, y double, a double, b double")
+    points = assemble_points(df, "y", ["a", "b"], keep=("id",))
+    assert [r["id"] for r in complete_points(points).collect()] == [1]
+    iso = project_isotonic_input(points, 1, keep=("id",)).orderBy("id").first()
+    assert (iso["label"], iso["feature"], iso["weight"]) == (7.0, 2.0, 1.0)
