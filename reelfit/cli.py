@@ -67,6 +67,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "holdout_decision_tree_from_table": evaluation.holdout_decision_tree_from_table,
     "holdout_isotonic_from_table": evaluation.holdout_isotonic_from_table,
     "compare_models": evaluation.compare_models,
+    "compare_models_from_table": evaluation.compare_models_from_table,
     "train_vs_holdout_error": evaluation.train_vs_holdout_error,
     "resolve_model_specs": evaluation.resolve_model_specs,
     "evaluate_spec_grid": evaluation.evaluate_spec_grid,

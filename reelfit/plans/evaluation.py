@@ -171,6 +171,26 @@ def holdout_isotonic_from_table(spark: SparkSession, folder: str) -> DataFrame:
     return metrics_frame(spark, [evaluate_holdout(train, test, "isotonic", HOLDOUT_SETTINGS["isotonic"])])
 
 
+def compare_models_from_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The five regressors on typed points (movie_points split by is_test): one row per model.
+
+    Rows with an unknown is_test or an incomplete label or feature are left
+    out; the training and holdout points are persisted once for all five fits.
+    """
+    train, test = _table_points(spark, folder)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    test = test.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        runs = [
+            evaluate_holdout(train, test, a, HOLDOUT_SETTINGS[a])
+            for a in ("linear_sgd", "decision_tree", "boosted_trees", "isotonic", "random_forest")
+        ]
+    finally:
+        train.unpersist()
+        test.unpersist()
+    return metrics_frame(spark, runs)
+
+
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """The five regressors on one shared holdout: one metrics row per model.
 

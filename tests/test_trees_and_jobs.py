@@ -96,3 +96,11 @@ def test_scoring_does_not_shuffle_the_holdout(spark, sf001):
     for algorithm in ("linear_sgd", "decision_tree"):
         scored = fit_model(algorithm, train, HOLDOUT_SETTINGS[algorithm]).score(test)
         assert "Exchange" not in plan_text(scored)
+
+
+def test_table_comparison_agrees_with_single_runs(spark, sf0001):
+    rows = {r["model"]: r for r in evaluation.compare_models_from_table(spark, sf0001).collect()}
+    assert set(rows) == {"LR", "DT", "GBDT", "IS", "RFM"}
+    single = evaluation.holdout_isotonic_from_table(spark, sf0001).first()
+    assert rows["IS"]["mse"] == pytest.approx(single["mse"], rel=1e-12)
+    assert rows["IS"]["n_train"] == single["n_train"] and rows["IS"]["n_test"] == single["n_test"]
