@@ -84,9 +84,11 @@ def boosting_learning_curve(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def _isotonic_fit(spark: SparkSession, folder: str, feature: str, increasing: bool) -> isotonic.IsotonicModel:
-    points = train_points(spark, folder).select(F.col(feature).alias("feature"), "label")
-    return isotonic.fit_isotonic(points, increasing=increasing)
+def _isotonic_fit(
+    spark: SparkSession, folder: str, feature: str, increasing: bool, points: DataFrame | None = None
+) -> isotonic.IsotonicModel:
+    points = train_points(spark, folder) if points is None else points
+    return isotonic.fit_isotonic(points.select(F.col(feature).alias("feature"), "label"), increasing=increasing)
 
 
 def fit_isotonic(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,13 +111,21 @@ def predict_isotonic(spark: SparkSession, folder: str) -> DataFrame:
 def isotonic_by_feature(spark: SparkSession, folder: str) -> DataFrame:
     """A non-decreasing isotonic fit per feature and its holdout error."""
     rows = []
-    for k, feature in enumerate(FEATURES):
-        model = _isotonic_fit(spark, folder, feature, True)
-        test = holdout_points(spark, folder).select("label", F.col(feature).alias("feature"))
-        m = model.transform(test, "feature").agg(
-            F.count(F.lit(1)).alias("n"), mse("prediction", "label").alias("mse"), r2("prediction", "label").alias("r2")
-        ).first()
-        rows.append((k, int(m["n"]), m["mse"], m["r2"]))
+    train = train_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    holdout = holdout_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for k, feature in enumerate(FEATURES):
+            model = _isotonic_fit(spark, folder, feature, True, train)
+            test = holdout.select("label", F.col(feature).alias("feature"))
+            m = model.transform(test, "feature").agg(
+                F.count(F.lit(1)).alias("n"),
+                mse("prediction", "label").alias("mse"),
+                r2("prediction", "label").alias("r2"),
+            ).first()
+            rows.append((k, int(m["n"]), m["mse"], m["r2"]))
+    finally:
+        train.unpersist()
+        holdout.unpersist()
     return spark.createDataFrame(rows, "feature_index int, n_test bigint, mse double, r2 double")
 
 
