@@ -9,8 +9,10 @@ Fit
     3. Merge neighbouring partitions' blocks in rounds of ``FAN_IN`` groups
        until one sequence remains. PAV over already-pooled blocks gives the
        same answer as PAV over the raw values, and noisy data leaves few
-       blocks (the count of level sets grows like n^(1/3)), so each round moves
-       far less than the input.
+       blocks (the count of level sets grows like n^(1/3)). Before each round,
+       blocks whose mean lies strictly between everything to their left and
+       everything to their right are set aside: no merge can change them, so
+       the rounds only carry blocks near partition junctions.
     4. The fitted function is the piecewise-linear interpolation through the
        block end points ("knots"), constant beyond both ends.
 
@@ -130,17 +132,25 @@ def pooled_blocks(values: DataFrame, increasing: bool = True, num_partitions: in
         .sortWithinPartitions("v")
         .withColumn("part", F.spark_partition_id().cast("long"))
     )
-    local = ranged.mapInPandas(_pool_partition, BLOCK_SCHEMA).checkpoint(eager=True)
-    settled, active = _split_settled(local)
+    active = ranged.mapInPandas(_pool_partition, BLOCK_SCHEMA).checkpoint(eager=True)
+    settled_parts = []
     groups = parts
     while groups > 1:
+        # Blocks no later merge can change leave before each round.
+        settled, active = _split_settled(active)
+        settled_parts.append(settled)
         active = (
             active.withColumn("part", (F.col("part") / F.lit(FAN_IN)).cast("long"))
             .groupBy("part")
             .applyInPandas(_pool_group, BLOCK_SCHEMA)
         )
         groups = math.ceil(groups / FAN_IN)
-    blocks = settled.unionByName(active)
+        if groups > 1:
+            # The next round reads these blocks twice (split, then merge).
+            active = active.checkpoint(eager=True)
+    blocks = active
+    for settled in settled_parts:
+        blocks = blocks.unionByName(settled)
     return blocks.select("lo", "hi", (F.lit(sign) * F.col("s") / F.col("w")).alias("fitted"))
 
 
