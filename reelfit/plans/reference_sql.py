@@ -211,6 +211,127 @@ FROM p, last
 """
 )
 
+def _wide_descent(points: str, d: int, iterations: int, step: float, tol: float) -> str:
+    """The recurrence for d features x0..x{d-1} as a recursive CTE ``gd(t, w0.., done)``."""
+    rng = range(d)
+    moments = ", ".join(
+        [f"avg(x{i}*x{j}) AS g{i}_{j}" for i in rng for j in rng if i <= j] + [f"avg(x{i}*label) AS b{i}" for i in rng]
+    )
+
+    def g(i: int, j: int) -> str:
+        return f"g{min(i, j)}_{max(i, j)}"
+
+    news = ",\n               ".join(
+        f"gd.w{i} - ({step} / sqrt(gd.t + 1)) * ({' + '.join(f'{g(i, j)}*gd.w{j}' for j in rng)} - b{i}) AS n{i}"
+        for i in rng
+    )
+    diff = " + ".join(f"(n{i}-w{i})*(n{i}-w{i})" for i in rng)
+    norm = " + ".join(f"n{i}*n{i}" for i in rng)
+    ws = ", ".join(f"w{i}" for i in rng)
+    zeros = ", ".join("0.0::DOUBLE" for _ in rng)
+    ns = ", ".join(f"n{i}" for i in rng)
+    old = ", ".join(f"gd.w{i}" for i in rng)
+    return f"""
+WITH RECURSIVE p AS ({points}),
+m AS (SELECT {moments} FROM p),
+gd(t, {ws}, done) AS (
+  SELECT 0, {zeros}, false
+  UNION ALL
+  SELECT t + 1, {ns}, t + 1 >= 2 AND sqrt({diff}) < {tol} * greatest(sqrt({norm}), 1.0)
+  FROM (SELECT gd.t, {old},
+               {news}
+        FROM gd, m WHERE NOT gd.done AND gd.t < {iterations})
+)"""
+
+
+# Eight-feature labelled vectors read with the last feature zeroed.
+_VECTOR_POINTS_8 = (
+    "SELECT line_id, label, "
+    + ", ".join(f"features[{i + 1}] AS x{i}" for i in range(8))
+    + f" FROM ({_vector_classified(True)}) WHERE reason IS NULL AND width = 8"
+)
+
+VECTOR_WEIGHTS_SQL = (
+    _wide_descent(_VECTOR_POINTS_8, 8, 100, 1e-8, 0.001)
+    + ", last AS (SELECT * FROM gd ORDER BY t DESC LIMIT 1)\n"
+    + "\nUNION ALL ".join(f"SELECT {i}::INTEGER AS feature_index, w{i} AS weight, t::INTEGER AS iterations_run FROM last" for i in range(8))
+    + "\n"
+)
+
+VECTOR_TRAINING_ERROR_SQL = (
+    _wide_descent(_VECTOR_POINTS_8, 8, 100, 1e-8, 0.001)
+    + ", last AS (SELECT * FROM gd ORDER BY t DESC LIMIT 1)\n"
+    + "SELECT count(*) AS n_rows, any_value(last.t)::INTEGER AS iterations_run, avg(power("
+    + " + ".join(f"last.w{i}*p.x{i}" for i in range(8))
+    + " - p.label, 2)) AS training_mse FROM p, last\n"
+)
+
+
+# Exact least squares: G w = b solved by Cramer's rule on the 3x3 moments.
+EXACT_LEAST_SQUARES_SQL = f"""
+WITH p AS ({_TRAIN_POINTS}),
+m AS (SELECT avg(f0*f0) AS a, avg(f0*f1) AS b, avg(f0*f2) AS c, avg(f1*f1) AS d, avg(f1*f2) AS e,
+             avg(f2*f2) AS f, avg(f0*label) AS y0, avg(f1*label) AS y1, avg(f2*label) AS y2 FROM p),
+det AS (SELECT *, a*(d*f - e*e) - b*(b*f - e*c) + c*(b*e - d*c) AS dt FROM m),
+w AS (SELECT (y0*(d*f - e*e) - b*(y1*f - e*y2) + c*(y1*e - d*y2)) / dt AS w0,
+             (a*(y1*f - e*y2) - y0*(b*f - e*c) + c*(b*y2 - y1*c)) / dt AS w1,
+             (a*(d*y2 - y1*e) - b*(b*y2 - y1*c) + y0*(b*e - d*c)) / dt AS w2 FROM det),
+err AS (SELECT avg(power(w.w0*p.f0 + w.w1*p.f1 + w.w2*p.f2 - p.label, 2)) AS training_mse FROM p, w)
+SELECT 0::INTEGER AS feature_index, w0 AS weight, training_mse FROM w, err
+UNION ALL SELECT 1, w1, training_mse FROM w, err
+UNION ALL SELECT 2, w2, training_mse FROM w, err
+"""
+
+_HOLDOUT_METRIC_AGGS = """count(*) AS n_test,
+       avg((prediction - label) * (prediction - label)) AS mse,
+       sqrt(avg((prediction - label) * (prediction - label))) AS rmse,
+       CASE WHEN var_pop(label) <> 0
+            THEN 1 - avg((prediction - label) * (prediction - label)) / var_pop(label) END AS r2,
+       avg(abs(prediction - label)) AS mae,
+       var_pop(prediction) + power(avg(prediction) - avg(label), 2) AS explained_variance"""
+
+DIVERGING_HOLDOUT_METRICS_SQL = (
+    _gradient_descent(_TRAIN_POINTS, 5, 1.0, 0.001)
+    + f""",
+last AS (SELECT * FROM gd ORDER BY t DESC LIMIT 1),
+scored AS (SELECT h.label, last.w0*h.f0 + last.w1*h.f1 + last.w2*h.f2 AS prediction
+           FROM ({_HOLDOUT_POINTS}) h, last)
+SELECT 'LR' AS model, (SELECT count(*) FROM p) AS n_train, {_HOLDOUT_METRIC_AGGS}
+FROM scored
+"""
+)
+
+# Every stored linear setting (unset values: 100 steps, step 1.0, tolerance
+# 0.001) run through the recurrence side by side.
+LINEAR_SETTING_DIVERGENCE_SQL = f"""
+WITH RECURSIVE p AS ({_TRAIN_POINTS}),
+m AS (SELECT avg(f0*f0) AS g00, avg(f0*f1) AS g01, avg(f0*f2) AS g02, avg(f1*f1) AS g11,
+             avg(f1*f2) AS g12, avg(f2*f2) AS g22, avg(f0*label) AS b0, avg(f1*label) AS b1,
+             avg(f2*label) AS b2, avg(label*label) AS yy FROM p),
+s AS (SELECT spec_id, coalesce(iterations, 100) AS iters, coalesce(step_size, 1.0)::DOUBLE AS step,
+             coalesce(tol, 0.001)::DOUBLE AS tol
+      FROM model_specs WHERE algorithm = 'linear_sgd'),
+gd(spec_id, t, w0, w1, w2, done) AS (
+  SELECT spec_id, 0, 0.0::DOUBLE, 0.0::DOUBLE, 0.0::DOUBLE, false FROM s
+  UNION ALL
+  SELECT spec_id, t + 1, n0, n1, n2,
+         t + 1 >= 2 AND sqrt((n0-w0)*(n0-w0) + (n1-w1)*(n1-w1) + (n2-w2)*(n2-w2))
+                        < tol * greatest(sqrt(n0*n0 + n1*n1 + n2*n2), 1.0)
+  FROM (SELECT gd.spec_id, gd.t, gd.w0, gd.w1, gd.w2, s.tol,
+               gd.w0 - (s.step / sqrt(gd.t + 1)) * (g00*gd.w0 + g01*gd.w1 + g02*gd.w2 - b0) AS n0,
+               gd.w1 - (s.step / sqrt(gd.t + 1)) * (g01*gd.w0 + g11*gd.w1 + g12*gd.w2 - b1) AS n1,
+               gd.w2 - (s.step / sqrt(gd.t + 1)) * (g02*gd.w0 + g12*gd.w1 + g22*gd.w2 - b2) AS n2
+        FROM gd JOIN s USING (spec_id), m WHERE NOT gd.done AND gd.t < s.iters)
+),
+last AS (SELECT spec_id, arg_max(w0, t) AS w0, arg_max(w1, t) AS w1, arg_max(w2, t) AS w2,
+                max(t)::INTEGER AS iterations_run FROM gd GROUP BY spec_id),
+ends AS (SELECT last.spec_id, any_value(last.iterations_run) AS iterations_run,
+                avg(power(last.w0*p.f0 + last.w1*p.f1 + last.w2*p.f2 - p.label, 2)) AS end_mse
+         FROM last, p GROUP BY last.spec_id)
+SELECT spec_id, iterations_run, (SELECT yy FROM m) AS start_mse, end_mse, end_mse > (SELECT yy FROM m) AS diverged
+FROM ends
+"""
+
 # ----------------------------------------------------------------------------
 # Model-run logs
 # ----------------------------------------------------------------------------
@@ -341,6 +462,11 @@ def reference_sql() -> dict[str, str]:
         "linear_gd_loss_trace": LINEAR_LOSS_TRACE_SQL,
         "predict_linear": DIVERGING_HOLDOUT_PREDICTIONS_SQL,
         "training_mse_linear": STABLE_TRAINING_ERROR_SQL,
+        "fit_least_squares_exact": EXACT_LEAST_SQUARES_SQL,
+        "holdout_linear_sgd": DIVERGING_HOLDOUT_METRICS_SQL,
+        "linear_divergence_check": LINEAR_SETTING_DIVERGENCE_SQL,
+        "fit_linear_gd_vectors": VECTOR_WEIGHTS_SQL,
+        "training_error_linear_vectors": VECTOR_TRAINING_ERROR_SQL,
         "parse_log_predictions": LOG_PAIRS_SQL,
         "parse_log_metrics": LOG_METRIC_VALUES_SQL,
         "mse_by_run": _one_run_metric("mse"),
