@@ -104,3 +104,15 @@ def test_table_comparison_agrees_with_single_runs(spark, sf0001):
     single = evaluation.holdout_isotonic_from_table(spark, sf0001).first()
     assert rows["IS"]["mse"] == pytest.approx(single["mse"], rel=1e-12)
     assert rows["IS"]["n_train"] == single["n_train"] and rows["IS"]["n_test"] == single["n_test"]
+
+
+def test_trees_do_not_depend_on_input_layout(spark, sf001):
+    from reelfit.operators import trees
+    from reelfit.operators.parsing import training_points
+    from reelfit.sources.tables import read_table
+
+    lines = read_table(spark, sf001, "train_lines")
+    shuffled = lines.repartition(5, "path")
+    a = trees.describe_tree(spark, trees.fit_decision_tree(training_points(lines))).collect()
+    b = trees.describe_tree(spark, trees.fit_decision_tree(training_points(shuffled))).collect()
+    assert a == b
