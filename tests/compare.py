@@ -8,7 +8,6 @@ from datetime import datetime, timezone
 
 import duckdb
 import numpy as np
-import pandas as pd
 
 TABLES = ("train_lines", "holdout_lines", "vector_text", "movie_points", "run_logs", "model_specs")
 
@@ -27,7 +26,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) and False else v
+        return v
     if isinstance(v, datetime):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)

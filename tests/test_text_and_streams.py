@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-from pyspark.sql import functions as F
-
 from reelfit.sources.text import round_trip_lines, scan_text_lines
 from reelfit.streaming import jobs
 
