@@ -332,6 +332,93 @@ SELECT spec_id, iterations_run, (SELECT yy FROM m) AS start_mse, end_mse, end_ms
 FROM ends
 """
 
+# ----------------------------------------------------------------------------
+# Isotonic fits straight from the definition:
+#   fitted_i = max_{j<=i} min_{k>=i} mean(j..k)   (non-decreasing)
+#   fitted_i = min_{j<=i} max_{k>=i} mean(j..k)   (non-increasing)
+# over the distinct feature values, with pooled means from cumulative sums.
+# Quadratic in the number of distinct values: a test oracle for small tables.
+# ----------------------------------------------------------------------------
+
+
+def _isotonic_fit_sql(points: str, feature: str, increasing: bool) -> str:
+    inner, outer = ("min", "max") if increasing else ("max", "min")
+    return f"""
+WITH p AS ({points}),
+v AS (SELECT {feature} AS v, count(*) AS c, sum(label) AS s FROM p GROUP BY {feature}),
+o AS (SELECT v, c, s, row_number() OVER (ORDER BY v) AS i,
+             sum(c) OVER (ORDER BY v) AS cw, sum(s) OVER (ORDER BY v) AS cs FROM v),
+pairs AS (SELECT a.i AS j, b.i AS k, (b.cs - a.cs + a.s) / (b.cw - a.cw + a.c)::DOUBLE AS mean
+          FROM o a JOIN o b ON b.i >= a.i),
+u AS (SELECT j, k AS i, {inner}(mean) OVER (PARTITION BY j ORDER BY k DESC ROWS UNBOUNDED PRECEDING) AS u
+      FROM pairs),
+f AS (SELECT i, {outer}(u) AS fitted FROM u GROUP BY i)
+SELECT o.v AS feature, o.c AS n_rows, o.s / o.c AS label_mean, f.fitted FROM o JOIN f USING (i)"""
+
+
+def _isotonic_scores_sql(fit: str, queries: str) -> str:
+    """Interpolate a fitted table at ``queries.x``; constant beyond both ends."""
+    return f"""
+WITH fit AS ({fit}), q AS ({queries}),
+lo AS (SELECT q.*, fit.feature AS lo_x, fit.fitted AS lo_f FROM q ASOF LEFT JOIN fit ON q.x >= fit.feature),
+both_ AS (SELECT lo.*, fit.feature AS hi_x, fit.fitted AS hi_f FROM lo ASOF LEFT JOIN fit ON lo.x <= fit.feature)
+SELECT *, CASE WHEN lo_x IS NULL THEN hi_f
+               WHEN hi_x IS NULL OR lo_x = x THEN lo_f
+               ELSE lo_f + (hi_f - lo_f) * (x - lo_x) / (hi_x - lo_x) END AS prediction
+FROM both_"""
+
+
+_TRAIN_FIT_F0 = _isotonic_fit_sql(_TRAIN_POINTS, "f0", True)
+
+ISOTONIC_FIT_SQL = _TRAIN_FIT_F0
+
+ANTITONIC_FIT_SQL = _isotonic_fit_sql(_TRAIN_POINTS, "f1", False)
+
+ISOTONIC_PREDICTIONS_SQL = (
+    "SELECT line_id, label, x AS feature, prediction FROM ("
+    + _isotonic_scores_sql(_TRAIN_FIT_F0, f"SELECT line_id, label, f0 AS x FROM ({_HOLDOUT_POINTS})")
+    + ")"
+)
+
+ISOTONIC_ERROR_BY_PATH_SQL = (
+    "SELECT path, count(*) AS n_test, avg((prediction - label) * (prediction - label)) AS mse,"
+    " avg(abs(prediction - label)) AS mae FROM ("
+    + _isotonic_scores_sql(_TRAIN_FIT_F0, f"SELECT path, label, f0 AS x FROM ({_HOLDOUT_POINTS})")
+    + ") GROUP BY path"
+)
+
+ISOTONIC_HOLDOUT_METRICS_SQL = (
+    f"SELECT 'IS' AS model, (SELECT count(*) FROM ({_TRAIN_POINTS})) AS n_train, {_HOLDOUT_METRIC_AGGS} FROM ("
+    + _isotonic_scores_sql(_TRAIN_FIT_F0, f"SELECT label, f0 AS x FROM ({_HOLDOUT_POINTS})")
+    + ")"
+)
+
+ISOTONIC_PER_FEATURE_SQL = "\nUNION ALL\n".join(
+    f"SELECT {k}::INTEGER AS feature_index, count(*) AS n_test,"
+    " avg((prediction - label) * (prediction - label)) AS mse,"
+    " CASE WHEN var_pop(label) <> 0 THEN 1 - avg((prediction - label) * (prediction - label)) / var_pop(label) END AS r2"
+    " FROM ("
+    + _isotonic_scores_sql(
+        _isotonic_fit_sql(_TRAIN_POINTS, f"f{k}", True), f"SELECT label, f{k} AS x FROM ({_HOLDOUT_POINTS})"
+    )
+    + ")"
+    for k in range(3)
+)
+
+_TABLE_POINTS = """SELECT point_id, label, f0, f1, f2, is_test FROM movie_points
+WHERE label IS NOT NULL AND NOT isnan(label) AND f0 IS NOT NULL AND NOT isnan(f0)
+  AND f1 IS NOT NULL AND NOT isnan(f1) AND f2 IS NOT NULL AND NOT isnan(f2)"""
+
+TABLE_ISOTONIC_HOLDOUT_METRICS_SQL = (
+    f"SELECT 'IS' AS model, (SELECT count(*) FROM ({_TABLE_POINTS}) WHERE is_test = false) AS n_train,"
+    f" {_HOLDOUT_METRIC_AGGS} FROM ("
+    + _isotonic_scores_sql(
+        _isotonic_fit_sql(f"SELECT * FROM ({_TABLE_POINTS}) WHERE is_test = false", "f0", True),
+        f"SELECT label, f0 AS x FROM ({_TABLE_POINTS}) WHERE is_test = true",
+    )
+    + ")"
+)
+
 # ----------------------------------------------------------------------------
 # Model-run logs
 # ----------------------------------------------------------------------------
@@ -466,6 +553,13 @@ def reference_sql() -> dict[str, str]:
         "holdout_linear_sgd": DIVERGING_HOLDOUT_METRICS_SQL,
         "linear_divergence_check": LINEAR_SETTING_DIVERGENCE_SQL,
         "fit_linear_gd_vectors": VECTOR_WEIGHTS_SQL,
+        "fit_isotonic": ISOTONIC_FIT_SQL,
+        "fit_isotonic_decreasing": ANTITONIC_FIT_SQL,
+        "predict_isotonic": ISOTONIC_PREDICTIONS_SQL,
+        "holdout_error_by_path": ISOTONIC_ERROR_BY_PATH_SQL,
+        "holdout_isotonic": ISOTONIC_HOLDOUT_METRICS_SQL,
+        "isotonic_by_feature": ISOTONIC_PER_FEATURE_SQL,
+        "holdout_isotonic_from_table": TABLE_ISOTONIC_HOLDOUT_METRICS_SQL,
         "training_error_linear_vectors": VECTOR_TRAINING_ERROR_SQL,
         "parse_log_predictions": LOG_PAIRS_SQL,
         "parse_log_metrics": LOG_METRIC_VALUES_SQL,
