@@ -419,6 +419,35 @@ TABLE_ISOTONIC_HOLDOUT_METRICS_SQL = (
     + ")"
 )
 
+VECTOR_POINTS_WITH_LOAD_TIME_SQL = f"""
+SELECT line_id, path, line_no, label, features, width, loaded_at
+FROM ({_vector_classified(False)}) WHERE reason IS NULL
+"""
+
+STABLE_HOLDOUT_SCORES_SQL = (
+    _gradient_descent(_TRAIN_POINTS, 100, 0.005, 0.001)
+    + f""",
+last AS (SELECT * FROM gd ORDER BY t DESC LIMIT 1)
+SELECT h.line_id, h.loaded_at, h.label, last.w0*h.f0 + last.w1*h.f1 + last.w2*h.f2 AS prediction
+FROM ({_HOLDOUT_POINTS}) h, last
+"""
+)
+
+_DISTINCT_CLASSIFIED_TRAIN = _classified("(" + _DISTINCT_TRAIN + ")")
+
+HOURLY_LOAD_COUNTS_SQL = f"""
+SELECT date_trunc('hour', loaded_at) AS window_start, count(*) AS n_lines,
+       count(*) FILTER (WHERE reason IS NULL) AS n_valid, count(*) FILTER (WHERE reason IS NOT NULL) AS n_invalid
+FROM ({_DISTINCT_CLASSIFIED_TRAIN}) GROUP BY 1
+"""
+
+CRAWL_LATENESS_SQL = f"""
+SELECT CAST(crawled_at AS DATE) AS crawl_date, count(*) AS n_lines,
+       count(*) FILTER (WHERE epoch(loaded_at) - epoch(crawled_at) > 86400) AS n_late,
+       max((epoch(loaded_at) - epoch(crawled_at)) / 3600.0) AS max_delay_hours
+FROM ({_DISTINCT_TRAIN}) WHERE crawled_at IS NOT NULL GROUP BY 1
+"""
+
 # ----------------------------------------------------------------------------
 # Model-run logs
 # ----------------------------------------------------------------------------
@@ -553,6 +582,10 @@ def reference_sql() -> dict[str, str]:
         "holdout_linear_sgd": DIVERGING_HOLDOUT_METRICS_SQL,
         "linear_divergence_check": LINEAR_SETTING_DIVERGENCE_SQL,
         "fit_linear_gd_vectors": VECTOR_WEIGHTS_SQL,
+        "ingest_vector_lines": VECTOR_POINTS_WITH_LOAD_TIME_SQL,
+        "stream_score_holdout_linear": STABLE_HOLDOUT_SCORES_SQL,
+        "stream_hourly_load_counts": HOURLY_LOAD_COUNTS_SQL,
+        "stream_crawl_lateness": CRAWL_LATENESS_SQL,
         "fit_isotonic": ISOTONIC_FIT_SQL,
         "fit_isotonic_decreasing": ANTITONIC_FIT_SQL,
         "predict_isotonic": ISOTONIC_PREDICTIONS_SQL,
