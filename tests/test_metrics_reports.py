@@ -115,3 +115,33 @@ def test_compare_scored_tables(spark):
     rows = {r["model"]: r for r in compare_scored({"A": a, "B": b}).collect()}
     assert rows["A"]["mse"] == pytest.approx(0.5) and rows["A"]["n"] == 4
     assert rows["B"]["mse"] == 0.0 and rows["B"]["r2"] == pytest.approx(1.0)
+
+
+def test_prediction_report_round_trips(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from reelfit.operators.logs import prediction_pair
+    from reelfit.plans import run_logs
+
+    lines = run_logs.prediction_report(spark, sf001)
+    ok, p, y = prediction_pair(F.col("line"))
+    back = {r["log_line_id"]: (r["p"], r["y"]) for r in lines.where(ok).select("log_line_id", p.alias("p"), y.alias("y")).collect()}
+    pairs = {r["log_line_id"]: (r["prediction"], r["label"]) for r in run_logs.parse_log_predictions(spark, sf001).collect()}
+    assert back == pairs
+
+
+def test_metrics_report_lines_follow_values(spark, sf001):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from reelfit.plans import run_logs
+
+    metrics = {r["run_id"]: r for r in run_logs.regression_metrics_by_run(spark, sf001).collect()}
+    names = ("mse", "rmse", "r2", "mae", "explained_variance")
+    titles = ("MSE", "RMSE", "R Squared", "MAE", "Explained Variance")
+    rows = run_logs.metrics_report(spark, sf001).collect()
+    assert len(rows) == 5 * len(metrics)
+    for r in rows:
+        m = metrics[r["run_id"]]
+        assert r["value"] == m[names[r["position"] - 1]]
+        text = f"{Decimal(repr(r['value'])).quantize(Decimal('0.000001'), rounding=ROUND_HALF_UP):f}"
+        assert r["line"] == f"{m['tag']} {titles[r['position'] - 1]} = {text}"
