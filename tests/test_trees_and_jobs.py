@@ -116,3 +116,22 @@ def test_trees_do_not_depend_on_input_layout(spark, sf001):
     a = trees.describe_tree(spark, trees.fit_decision_tree(training_points(lines))).collect()
     b = trees.describe_tree(spark, trees.fit_decision_tree(training_points(shuffled))).collect()
     assert a == b
+
+
+def test_scored_table_and_gaps_agree_with_single_queries(spark, sf0001):
+    from reelfit.plans import linear
+
+    table = evaluation.upsert_holdout_predictions(spark, sf0001)
+    assert table.count() == 5 * holdout_points(spark, sf0001).count()
+    assert table.groupBy("model", "line_id").count().where("count > 1").count() == 0
+    lr = {r["line_id"]: r["prediction"] for r in table.where("model = 'LR'").collect()}
+    want = {r["line_id"]: r["prediction"] for r in linear.predict_linear(spark, sf0001).collect()}
+    assert lr.keys() == want.keys()
+    assert all(lr[k] == pytest.approx(want[k], rel=1e-9) for k in want)
+    iso = {r["line_id"]: r["prediction"] for r in table.where("model = 'IS'").collect()}
+    want = {r["line_id"]: r["prediction"] for r in fits.predict_isotonic(spark, sf0001).collect()}
+    assert all(iso[k] == pytest.approx(want[k], abs=1e-12) for k in want)
+    gaps = {r["model"]: r for r in evaluation.train_vs_holdout_error(spark, sf0001).collect()}
+    for r in gaps.values():
+        assert r["gap"] == pytest.approx(r["holdout_mse"] - r["training_mse"])
+    assert gaps["IS"]["holdout_mse"] == pytest.approx(evaluation.holdout_isotonic(spark, sf0001).first()["mse"], rel=1e-12)
