@@ -62,3 +62,21 @@ def test_ingest_stream_survives_restart_and_redelivery(spark, scratch):
     assert counts[t0] == (2, 1, 1)
     assert sum(v[0] for v in counts.values()) == 4
 
+
+
+def test_text_lines_job_round_trips_the_table(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from reelfit.operators.parsing import distinct_lines
+    from reelfit.plans.lines import scan_text_lines as scan_job
+    from reelfit.sources.tables import read_table
+
+    got = {r["line_id"]: (r["path"], r["line_no"], r["value"]) for r in scan_job(spark, sf0001).collect()}
+    src = distinct_lines(read_table(spark, sf0001, "train_lines")).where(F.col("value").isNotNull()).collect()
+    assert len(got) == len(src)
+    for r in src:
+        want = r["value"][:-1] if r["value"].endswith("\r") else r["value"]
+        path, line_no, value = got[r["line_id"]]
+        assert (path, line_no) == (r["path"], r["line_no"])
+        # The line reader drops a byte-order mark only at the very start of a file.
+        assert value == want or (want.startswith("\ufeff") and value == want[1:])
