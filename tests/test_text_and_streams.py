@@ -80,3 +80,15 @@ def test_text_lines_job_round_trips_the_table(spark, sf0001):
         assert (path, line_no) == (r["path"], r["line_no"])
         # The line reader drops a byte-order mark only at the very start of a file.
         assert value == want or (want.startswith("\ufeff") and value == want[1:])
+
+
+def test_ingest_rerun_replaces(spark, sf0001, scratch):
+    from reelfit.plans.lines import write_rating_tables
+    from reelfit.sources.tables import read_table
+
+    lines = read_table(spark, sf0001, "train_lines")
+    first_points, first_bad = (sorted(df.collect()) for df in write_rating_tables(lines, f"{scratch}/ingest"))
+    again_points, again_bad = (sorted(df.collect()) for df in write_rating_tables(lines, f"{scratch}/ingest"))
+    assert first_points == again_points and first_bad == again_bad
+    ids = [r["line_id"] for r in again_points] + [r["line_id"] for r in again_bad]
+    assert len(ids) == len(set(ids)) == lines.select("line_id").distinct().count()
