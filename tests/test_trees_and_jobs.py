@@ -135,3 +135,16 @@ def test_scored_table_and_gaps_agree_with_single_queries(spark, sf0001):
     for r in gaps.values():
         assert r["gap"] == pytest.approx(r["holdout_mse"] - r["training_mse"])
     assert gaps["IS"]["holdout_mse"] == pytest.approx(evaluation.holdout_isotonic(spark, sf0001).first()["mse"], rel=1e-12)
+
+
+def test_spec_grid_fixed_rows_match_single_runs(spark, sf0001):
+    grid = {r["spec_id"]: r for r in evaluation.evaluate_spec_grid(spark, sf0001).collect()}
+    specs = {r["spec_id"]: r for r in evaluation.resolve_model_specs(spark, sf0001).collect()}
+    iso = {r["feature_index"]: r for r in fits.isotonic_by_feature(spark, sf0001).collect()}
+    diverging = evaluation.holdout_linear_sgd(spark, sf0001).first()
+    for spec_id, s in specs.items():
+        row = grid[spec_id]
+        if s["algorithm"] == "isotonic" and s["increasing"]:
+            assert row["mse"] == pytest.approx(iso[s["feature_index"]]["mse"], rel=1e-12)
+        if s["algorithm"] == "linear_sgd" and (s["iterations"], s["step_size"]) == (5, 1.0):
+            assert row["mse"] == pytest.approx(diverging["mse"], rel=1e-9)
