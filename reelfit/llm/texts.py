@@ -147,3 +147,13 @@ def per_text(flags: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sum of flags in each text's stretch first[i]:first[i + 1]."""
     sums = np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])
     return sums[first[1:]] - sums[first[:-1]]
+
+
+def marked_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, mark: int) -> tuple[np.ndarray, np.ndarray]:
+    """The spans of `data` laid end to end, each behind one `mark` byte, and where each begins."""
+    size = end - start + 1
+    first = np.concatenate([[0], np.cumsum(size)])
+    source = np.arange(first[-1]) - np.repeat(first[:-1] - start + 1, size)
+    out = data[np.maximum(source, 0)] if len(data) else np.zeros(first[-1], np.uint8)
+    out[first[:-1]] = mark
+    return out, first

@@ -57,16 +57,6 @@ def subsequences(data: np.ndarray, first: np.ndarray) -> Iterator[tuple[np.ndarr
         yield word[at], (key * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(46)).astype(np.int64), DECAY ** (shape[-1] + 1)
 
 
-def word_bytes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The spans laid end to end, each behind an edge mark, and where each begins."""
-    size = end - start + 1
-    first = np.concatenate([[0], np.cumsum(size)])
-    source = np.arange(first[-1]) - np.repeat(first[:-1] - start + 1, size)
-    out = data[np.maximum(source, 0)] if len(data) else np.zeros(first[-1], np.uint8)
-    out[first[:-1]] = _EDGE
-    return out, first
-
-
 def kernel_rows(words: list[str]) -> SparseRows:
     """The normalised subsequence features of each word."""
     raw = [bytes([_EDGE]) + w.encode() for w in words]
@@ -123,7 +113,7 @@ class ToxicityModel:
         """Each text's highest word score; a text without words scores like a word that shares nothing."""
         found = texts.words(block)
         _, at, place = np.unique(found.hash, return_index=True, return_inverse=True)
-        scores = self.word_scores(*word_bytes(block.data, found.start[at], found.end[at]))
+        scores = self.word_scores(*texts.marked_spans(block.data, found.start[at], found.end[at], _EDGE))
         best = np.full(len(block), -1.0)
         np.maximum.at(best, found.text, scores[place])
         return best
