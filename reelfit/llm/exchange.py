@@ -99,15 +99,18 @@ def exchange(
 
 
 class Keys:
-    """Distinct hashes of a block, ordered by bucket; place[i] is where the i-th given hash stands among them."""
+    """Distinct hashes of a block, ordered by bucket; place[i] is where the i-th given hash stands among them.
 
-    def __init__(self, hashes: np.ndarray, buckets: int):
+    The lowest `free` bits do not take part in the choice of the bucket.
+    """
+
+    def __init__(self, hashes: np.ndarray, buckets: int, free: int = 0):
         order = np.argsort(hashes)
         ordered = hashes[order]
         new = np.ones(len(ordered), bool)
         new[1:] = ordered[1:] != ordered[:-1]
         distinct = ordered[new]
-        bucket = (distinct % np.uint64(buckets)).astype(np.int64)
+        bucket = ((distinct >> np.uint64(free)) % np.uint64(buckets)).astype(np.int64)
         by_bucket = np.argsort(bucket, kind="stable")
         moved = np.empty(len(distinct), np.int64)
         moved[by_bucket] = np.arange(len(distinct))

@@ -149,8 +149,8 @@ def per_text(flags: np.ndarray, first: np.ndarray) -> np.ndarray:
     return sums[first[1:]] - sums[first[:-1]]
 
 
-def marked_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, mark: int) -> tuple[np.ndarray, np.ndarray]:
-    """The spans of `data` laid end to end, each behind one `mark` byte, and where each begins."""
+def marked_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray, mark: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The spans of `data` laid end to end, each behind its `mark` byte, and where each begins."""
     size = end - start + 1
     first = np.concatenate([[0], np.cumsum(size)])
     source = np.arange(first[-1]) - np.repeat(first[:-1] - start + 1, size)
