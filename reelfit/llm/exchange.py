@@ -144,3 +144,16 @@ def groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def split_like(values: np.ndarray, parts: list[np.ndarray]) -> list[np.ndarray]:
     return np.split(values, np.cumsum([len(x) for x in parts])[:-1])
+
+
+def to_planes(values: np.ndarray, width: int) -> bytes:
+    """Sorted values as differences, byte by byte, which compresses well."""
+    steps = np.diff(values, prepend=np.uint64(0))
+    return np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
+
+
+def from_planes(payload: bytes, width: int) -> np.ndarray:
+    planes = np.frombuffer(payload, np.uint8).reshape(width, -1)
+    steps = np.zeros((planes.shape[1], 8), np.uint8)
+    steps[:, :width] = planes.T
+    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)

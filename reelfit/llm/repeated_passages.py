@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.llm import texts
-from reelfit.llm.exchange import Keys, exchange, groups, pack, split_like, to_bytes
+from reelfit.llm.exchange import Keys, exchange, from_planes, groups, pack, split_like, to_bytes, to_planes
 from reelfit.sources.tables import read_table
 
 #: Words of the shortest passage that counts as repeated.
@@ -41,19 +41,6 @@ def _probes(found: texts.Words, size: int, buckets: int) -> tuple[np.ndarray, Ke
     return first, keys, flags
 
 
-def _planes(values: np.ndarray, width: int) -> bytes:
-    """Sorted values as differences, byte by byte, which compresses well."""
-    steps = np.diff(values, prepend=np.uint64(0))
-    return np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
-
-
-def _from_planes(payload: bytes, width: int) -> np.ndarray:
-    planes = np.frombuffer(payload, np.uint8).reshape(width, -1)
-    steps = np.zeros((planes.shape[1], 8), np.uint8)
-    steps[:, :width] = planes.T
-    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
-
-
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
     """One row per document: doc_id, n_words, n_removed, kept_text.
 
@@ -72,10 +59,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         # 38 bits are enough to rule most windows out; full hashes decide later.
         packed = (keys.hashes >> np.uint64(26)) << np.uint64(2) | flags
         for bucket, part in keys.parts():
-            yield bucket, _planes(packed[part], 5)
+            yield bucket, to_planes(packed[part], 5)
 
     def answer_anchors(questions: list[bytes]) -> list[bytes]:
-        parts = [_from_planes(q, 5) for q in questions]
+        parts = [from_planes(q, 5) for q in questions]
         values = np.concatenate(parts)
         order, starts, group = groups(values >> np.uint64(2))
         flags = np.bitwise_or.reduceat(values[order] & np.uint64(3), starts)
