@@ -140,6 +140,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     return QualityModel(fitted * slope, intercept * slope + offset)
 
 
+def _judge(model: QualityModel, block: texts.Texts) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
+    """Counts, whether the counting rules fail, and the probability of good quality."""
+    found = texts.words(block, values=texts.BYTE_VALUES)
+    figures = counts(block, found)
+    failed = (figures["n_words"] < MIN_WORDS) | (100 * figures["n_repeat_words"] > MAX_REPEATED_PERCENT * figures["n_words"])
+    return figures, failed, model.score(block, found)
+
+
 def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """One row per document: the counts, the probability of good quality, and the verdict.
 
@@ -151,10 +159,7 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in texts.blocks(batches):
-            found = texts.words(block, values=texts.BYTE_VALUES)
-            figures = counts(block, found)
-            failed = (figures["n_words"] < MIN_WORDS) | (100 * figures["n_repeat_words"] > MAX_REPEATED_PERCENT * figures["n_words"])
-            good = shared.value.score(block, found)
+            figures, failed, good = _judge(shared.value, block)
             columns = [pa.array(figures[x].astype(np.int64)) for x in names]
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), *columns, pa.array(failed), pa.array(~failed & (good >= threshold)), pa.array(good)],
@@ -166,6 +171,19 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
     return rows.mapInArrow(run, f"doc_id {kind}, {', '.join(f'{x} long' for x in names)}, base_failed boolean, kept boolean, quality double")
 
 
+def drop_poor_documents(docs: DataFrame, model: QualityModel, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that pass the counting rules and the classifier, with all their columns; nothing is shuffled."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, block in texts.blocks(batches):
+            _, failed, good = _judge(shared.value, block)
+            yield rows.filter(pa.array(~failed & (good >= threshold)))
+
+    ordered = docs.select(*(c for c in docs.columns if c != text_col), text_col)
+    return ordered.mapInArrow(run, ordered.schema).select(*docs.columns)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict of every document, by a classifier fitted on the labelled ones."""
     docs = read_table(spark, folder, "documents")

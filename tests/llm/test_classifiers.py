@@ -45,8 +45,11 @@ def test_quality_on_held_out_rows(spark):
     texts = [sentence(rng, 80) if i % 2 else sentence(rng, 80).replace(" ", "## ") for i in range(240)]
     docs = documents(spark, texts)
     labels = spark.createDataFrame([(i, i % 2 == 0 and 1 or 0) for i in range(1, 161)], "doc_id long, quality int")
-    got = {r.doc_id: r.kept for r in quality.score_quality(docs, quality.fit_quality(docs, labels)).collect()}
+    model = quality.fit_quality(docs, labels)
+    got = {r.doc_id: r.kept for r in quality.score_quality(docs, model).collect()}
     assert all(got[i] == (i % 2 == 0) for i in range(161, 241))
+    left = quality.drop_poor_documents(docs, model)
+    assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {i for i, kept in got.items() if kept}
 
 
 def features(word):
