@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.llm import texts
-from reelfit.llm.exchange import Keys, exchange, from_planes, groups, pack, split_like, to_bytes, to_planes
+from reelfit.llm.exchange import Keys, exchange, from_bytes, from_planes, groups, pack, split_like, to_bytes, to_planes
 from reelfit.sources.tables import read_table
 
 #: Bytes of the shortest substring that is removed.
@@ -109,28 +109,37 @@ def first_owners(data: np.ndarray, window: int, starts: np.ndarray, owner: np.nd
     return out
 
 
+def _steps(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """start[i], start[i] + 1, ... for count[i] numbers, one after another."""
+    return np.arange(count.sum()) + np.repeat(start - (np.cumsum(count) - count), count)
+
+
 class Stretches:
     """Runs of windows that share an anchor: first window, last window, the anchor's hash, and the text."""
 
     def __init__(self, block: texts.Texts, window: int, anchor: int):
-        values = texts.BYTE_VALUES[block.data]
-        self.values, n = values, len(values)
-        at = np.arange(max(0, n - anchor + 1))
-        hashes = texts.spans_hash(values, at, at + anchor)
-        least = hashes >> np.uint64(32) << np.uint64(32) | at.astype(np.uint64)
+        hashes = texts.rolling_hash(texts.BYTE_VALUES[block.data], anchor)
+        least = hashes & np.uint64(0xFFFFFFFF00000000) | np.arange(len(hashes), dtype=np.uint64)
         reach, width = window - anchor + 1, 1
         while 2 * width <= reach and len(least) > width:
             least = np.minimum(least[:-width], least[width:])
             width *= 2
         if reach > width:
             least = np.minimum(least[: width - reach], least[reach - width :]) if len(least) > reach - width else least[:0]
-        room = np.repeat(block.offsets[1:], np.diff(block.offsets)) - np.arange(n)
-        starts = np.flatnonzero(room >= window)
-        chosen = (least[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        new = np.flatnonzero(np.diff(chosen, prepend=-1))
-        self.first = starts[new]
-        self.last = starts[np.append(new[1:], len(starts)) - 1] if len(new) else self.first
-        self.anchor = hashes[chosen[new]]
+        chosen = least.astype(np.uint32).astype(np.int64)  # the anchor of the window that starts at each byte
+        inside = np.zeros(len(chosen) + 1, np.int8)
+        begins, ends = block.offsets[:-1], block.offsets[1:] - window + 1
+        whole = ends > begins
+        inside[begins[whole]] += 1
+        inside[ends[whole]] -= 1
+        inside = np.cumsum(inside[:-1], dtype=np.int8).astype(bool)
+        new = inside.copy()
+        new[1:] &= (chosen[1:] != chosen[:-1]) | ~inside[:-1]
+        new[begins[whole]] = True
+        last = inside.copy()
+        last[:-1] &= new[1:] | ~inside[1:]
+        self.first, self.last = np.flatnonzero(new), np.flatnonzero(last)
+        self.anchor = hashes[chosen[self.first]]
         self.text = np.searchsorted(block.offsets, self.first, "right") - 1
 
 
@@ -174,50 +183,64 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
     def keep_shared(table: pa.RecordBatch, answers: dict[int, bytes], buckets: int) -> Iterator[pa.RecordBatch]:
         found, keys = anchors(table, buckets)
         shared = np.flatnonzero(keys.gather(answers)[keys.place])
-        first = np.searchsorted(found.text[shared], np.arange(len(table) + 1)).astype(np.int32)
-        column = pa.ListArray.from_arrays(pa.array(first), pa.array(shared.astype(np.int32)))
-        out = pa.RecordBatch.from_arrays([table.column("doc_id"), column, table.column("text")], ["doc_id", "shared", "text"])
+        columns = (found.first[shared], found.last[shared], found.text[shared], found.anchor[shared].view(np.int64))
+        lists = [pa.ListArray.from_arrays(pa.array([0] + [len(shared)] * len(table), pa.int32()), pa.array(x)) for x in columns]
+        out = pa.RecordBatch.from_arrays([table.column("doc_id"), *lists, table.column("text")], ["doc_id", "first", "last", "owner", "anchor", "text"])
         yield pa.RecordBatch.from_arrays([pa.array([to_bytes(out)], pa.binary())], ["payload"])
 
     def stretches(table: pa.RecordBatch, buckets: int):
         """Shared stretches; the distinct ones by bucket, with the smallest owner of each."""
         block = texts.as_texts(table.column("text"))
-        found = Stretches(block, window, anchor)
-        shared = table.column("shared").flatten().to_numpy()
-        first, last, owner = found.first[shared], found.last[shared], owners(table)[found.text[shared]]
-        _, at, place = np.unique(texts.spans_hash(found.values, first, last + window), return_index=True, return_inverse=True)
-        bucket = (found.anchor[shared][at] % np.uint64(buckets)).astype(np.int64)
+        first, last, text, found = (table.column(c).flatten().to_numpy() for c in ("first", "last", "owner", "anchor"))
+        owner, found = owners(table)[text], found.view(np.uint64)
+        _, at, place = np.unique(texts.spans_hash(texts.BYTE_VALUES[block.data], first, last + window), return_index=True, return_inverse=True)
+        bucket = (found[at] % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         moved = np.empty(len(at), np.int64)
         moved[order] = np.arange(len(at))
         at, place = at[order], moved[place]
         least = np.full(len(at), np.iinfo(np.int64).max)
         np.minimum.at(least, place, owner)
-        return block, first, last, owner, at, place, least, np.searchsorted(bucket[order], np.arange(buckets + 1))
+        return block, first, last, owner, found, at, place, least, np.searchsorted(bucket[order], np.arange(buckets + 1))
 
     def ask_stretches(table: pa.RecordBatch, buckets: int) -> Iterator[tuple[int, bytes]]:
-        block, first, last, _, at, _, least, bounds = stretches(table, buckets)
+        block, first, last, _, found, at, _, least, bounds = stretches(table, buckets)
         for bucket in np.flatnonzero(np.diff(bounds)).tolist():
             part = slice(bounds[bucket], bounds[bucket + 1])
             data, begins = texts.marked_spans(block.data, first[at[part]], last[at[part]] + window, _GAP)
-            columns = [pa.array([x], pa.binary()) for x in (data.tobytes(), np.diff(begins).astype(np.int32).tobytes(), least[part].tobytes())]
-            yield bucket, to_bytes(pa.RecordBatch.from_arrays(columns, ["data", "size", "owner"]))
+            columns = (data, np.diff(begins).astype(np.int32), least[part], found[at[part]])
+            yield bucket, to_bytes(pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in columns], ["data", "size", "owner", "anchor"]))
 
     def answer_stretches(questions: list[bytes]) -> list[bytes]:
-        tables = [pa.ipc.open_stream(q).read_next_batch() for q in questions]
+        tables = [from_bytes(q) for q in questions]
         column = lambda name, kind: [np.frombuffer(t.column(name)[0].as_py(), kind) for t in tables]
         sizes, data = column("size", np.int32), np.concatenate(column("data", np.uint8))
-        size, owner = np.concatenate(sizes).astype(np.int64), np.concatenate(column("owner", np.int64))
-        count = size - window  # windows of each stretch, behind its gap
-        begins = np.cumsum(size) - size + 1
-        starts = np.arange(count.sum()) + np.repeat(begins - (np.cumsum(count) - count), count)
-        own = np.repeat(owner, count)
-        earlier = first_owners(data, window, starts, own) < own
+        size, owner, found = np.concatenate(sizes).astype(np.int64), np.concatenate(column("owner", np.int64)), np.concatenate(column("anchor", np.uint64))
+        end = np.cumsum(size)
+        begin, count = end - size + 1, size - window  # a gap stands before each stretch
+
+        # Equal stretches need one place in the suffix array, and none if their anchor has no other surroundings.
+        order, starts, group = groups(texts.spans_hash(texts.BYTE_VALUES[data], begin, end))
+        content = np.empty(len(size), np.int64)
+        content[order] = group
+        one, least = order[starts], np.minimum.reduceat(owner[order], starts)
+        _, place, times = np.unique(found[one], return_inverse=True, return_counts=True)
+        mixed = np.flatnonzero(times[place] > 1)
+        joined, begins = texts.marked_spans(data, begin[one[mixed]], end[one[mixed]], _GAP)
+        windows = _steps(begins[:-1] + 1, count[one[mixed]])
+        earliest = first_owners(joined, window, windows, np.repeat(least[mixed], count[one[mixed]]))
+
+        earlier = np.repeat(least[content] < owner, count)
+        where = np.full(len(one), -1)
+        where[mixed] = np.cumsum(count[one[mixed]]) - count[one[mixed]]
+        firsts = np.flatnonzero((where[content] >= 0) & (least[content] == owner))
+        into = _steps((np.cumsum(count) - count)[firsts], count[firsts])
+        earlier[into] = earliest[_steps(where[content[firsts]], count[firsts])] < np.repeat(owner[firsts], count[firsts])
         per_question = np.add.reduceat(count, np.cumsum([0, *map(len, sizes)])[:-1])
         return [np.packbits(x).tobytes() for x in np.split(earlier, np.cumsum(per_question)[:-1])]
 
     def cut(table: pa.RecordBatch, answers: dict[int, bytes], buckets: int) -> Iterator[pa.RecordBatch]:
-        block, first, last, owner, at, place, least, bounds = stretches(table, buckets)
+        block, first, last, owner, _, at, place, least, bounds = stretches(table, buckets)
         count = (last - first + 1)[at]
         begins = np.concatenate([[0], np.cumsum(count)])
         earlier = np.zeros(begins[-1], bool)
@@ -225,9 +248,8 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
             a, b = begins[bounds[bucket]], begins[bounds[bucket + 1]]
             earlier[a:b] = np.unpackbits(np.frombuffer(answers[bucket], np.uint8), count=b - a)
         times = last - first + 1
-        step = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        gone = earlier[np.repeat(begins[place], times) + step] | np.repeat(least[place] < owner, times)
-        removed = texts.covered((np.repeat(first, times) + step)[gone], window, len(block.data))
+        gone = earlier[_steps(begins[place], times)] | np.repeat(least[place] < owner, times)
+        removed = texts.covered(_steps(first, times)[gone], window, len(block.data))
         _, _, spans = texts.runs(removed, block.offsets)
         kept = block.data[~removed].tobytes()
         n_removed, n_bytes = texts.per_text(removed, block.offsets), np.diff(block.offsets)

@@ -94,6 +94,20 @@ def spans_hash(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
     return mix((sums[end] - sums[start]) * inverses[start] + (end - start).astype(np.uint64))
 
 
+def rolling_hash(values: np.ndarray, width: int) -> np.ndarray:
+    """A hash of values[i:i + width] for every i that has so many left; quicker than asking for each span."""
+    rest = max(0, len(values) - width + 1)
+    powers, inverses = _tables(len(values) + 1)
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[: len(values)], out=sums[1:])
+    out = sums[width : width + rest] - sums[:rest]
+    out *= inverses[:rest]
+    out ^= out >> np.uint64(32)
+    out *= np.uint64(0xD6E8FEB86659FD93)
+    out ^= out >> np.uint64(32)
+    return out
+
+
 #: A random 64-bit value for each byte, and the same with A-Z read as a-z.
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 FOLDED_VALUES = BYTE_VALUES.copy()
