@@ -4,9 +4,8 @@ Some operators need, for millions of hashes of every block, a fact about all
 blocks: how often a word occurs, or whether a passage occurs elsewhere. One row
 per hash would drown Spark in rows, so a block sends one packed question to each
 bucket of hashes; a bucket answers all its questions together, and the answers
-go back to the block, which has travelled on with its texts. Both ways are
-ordinary shuffles, so lost tasks are run again by Spark, and a task holds one
-bucket or one block at a time.
+meet the block's texts again. All of it is ordinary shuffles, so lost tasks are
+run again by Spark, and a task holds one bucket or one block at a time.
 """
 
 from __future__ import annotations
@@ -22,13 +21,18 @@ from pyspark.sql import DataFrame
 from reelfit.llm import texts
 
 _ROW = "route int, block long, bucket int, payload binary"
-#: Bucket number of the rows that carry a block's own table.
-_TABLE = -1
+#: Bucket numbers of the rows that carry a block's own texts, and what it noted for later.
+_TABLE, _NOTES = -2, -1
+
+Answers = dict[int, bytes]
+Ask = Callable[[pa.RecordBatch, bytes, Answers, int], tuple[bytes, Iterable[tuple[int, bytes]]]]
+Answer = Callable[[list[bytes]], list[bytes]]
+Finish = Callable[[pa.RecordBatch, bytes, Answers, int], pa.RecordBatch]
 
 
 def to_bytes(table: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=5))) as writer:
         writer.write_batch(table)
     return sink.getvalue().to_pybytes()
 
@@ -37,16 +41,6 @@ def from_bytes(payload: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(payload).read_next_batch()
 
 
-def pack(docs: DataFrame, size: int = texts.BLOCK_BYTES) -> DataFrame:
-    """Documents (last column: text) as blocks, one row each."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, _ in texts.blocks(batches, size):
-            yield pa.RecordBatch.from_arrays([pa.array([to_bytes(rows)], pa.binary())], ["payload"])
-
-    return docs.mapInArrow(run, "payload binary")
-
-
 def _rows(rows: list[tuple[int, int, int, bytes]]) -> pa.RecordBatch:
     kinds = (pa.int32(), pa.int64(), pa.int32(), pa.binary())
     columns = zip(*rows, strict=True) if rows else ([],) * 4
@@ -59,43 +53,71 @@ def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, bytes]]
             yield block.as_py(), bucket.as_py(), payload.as_py()
 
 
-def exchange(
-    blocks: DataFrame, ask: Callable[[pa.RecordBatch, int], Iterable[tuple[int, bytes]]], answer: Callable[[list[bytes]], list[bytes]],
-    finish: Callable[[pa.RecordBatch, dict[int, bytes], int], Iterable[pa.RecordBatch]], schema: str,
-) -> DataFrame:
-    """Blocks after their questions are answered.
+def _mark(table: pa.RecordBatch) -> bytes:
+    """Sizes by which a block is recognised when its rows are read again."""
+    return np.array([table.num_rows, texts.as_texts(table.column(table.num_columns - 1)).offsets[-1]], np.int64).tobytes()
 
-    ask(table, buckets) gives (bucket, question) pairs; answer(questions) gives an
-    answer for each question of one bucket; finish(table, answers, buckets) gives
-    the result rows. There are as many buckets as shuffle partitions.
+
+def exchange(docs: DataFrame, rounds: list[tuple[Ask, Answer]], finish: Finish, schema: str) -> DataFrame:
+    """Documents (last column: text), block by block, after all rounds of questions.
+
+    ask(table, notes, answers, buckets) gives notes for later and (bucket,
+    question) pairs, seeing what the round before noted and learned.
+    answer(questions) gives an answer for each question of one bucket.
+    finish(table, notes, answers, buckets) gives the result rows. There are as
+    many buckets as shuffle partitions.
+
+    The documents are read once for each round and once more, so that texts are
+    shuffled only to where they are needed. They must come in the same order each
+    time, as from a table; other input has to be written or checkpointed before.
     """
-    buckets = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     home = lambda block: ((block >> 32) * 31 + (block & 0xFFFFFFFF)) % buckets
 
-    def asking(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            for payload in batch.column(0):
-                table = payload.as_py()
-                yield _rows([(home(block), block, _TABLE, table), *((b, block, b, q) for b, q in ask(from_bytes(table), buckets))])
-                block += 1
-
-    def answering(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        first = TaskContext.get().partitionId() << 32
+        return ((first + i, rows) for i, (rows, _) in enumerate(texts.blocks(batches)))
+
+    def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, rows in blocks(batches):
+            yield _rows([(home(block), block, _TABLE, to_bytes(rows))])
+
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch, bytes, Answers]]:
+        for block, rows in groupby(_each(batches), lambda x: x[0]):
+            answers = {bucket: payload for _, bucket, payload in rows}
+            payload, notes = answers.pop(_TABLE, None), answers.pop(_NOTES, b"")
+            table = from_bytes(payload) if payload else None
+            if table is None or notes[:16] != _mark(table):
+                raise ValueError("the documents came in another order when read again; write or checkpoint them first")
+            yield block, table, notes[16:], answers
+
+    def asking(ask: Ask, found: Iterable[tuple[int, pa.RecordBatch, bytes, Answers]]) -> Iterator[pa.RecordBatch]:
+        for block, table, notes, answers in found:
+            notes, questions = ask(table, notes, answers, buckets)
+            yield _rows([(home(block), block, _NOTES, _mark(table) + notes), *((b, block, b, q) for b, q in questions)])
+
+    def answering(answer: Answer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, rows in groupby(_each(batches), lambda x: x[1]):
-            if bucket == _TABLE:
+            if bucket == _NOTES:
                 yield from (_rows([(home(block), block, bucket, payload)]) for block, _, payload in rows)
                 continue
             askers, questions = zip(*((block, payload) for block, _, payload in rows), strict=True)
             yield _rows([(home(b), b, bucket, a) for b, a in zip(askers, answer(list(questions)), strict=True)])
 
     def finishing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, rows in groupby(_each(batches), lambda x: x[0]):
-            _, _, table = next(rows)  # sorts before the answers
-            yield from finish(from_bytes(table), {bucket: payload for _, bucket, payload in rows}, buckets)
-
-    asked = blocks.mapInArrow(asking, _ROW).repartitionById(buckets, "route").sortWithinPartitions("bucket", "block")
-    answered = asked.mapInArrow(answering, _ROW).repartitionById(buckets, "route").sortWithinPartitions("block", "bucket")
-    return answered.mapInArrow(finishing, schema)
+        return (finish(table, notes, answers, buckets) for _, table, notes, answers in gathered(batches))
+
+    known = None
+    for ask, answer in rounds:
+        if known is None:
+            asked = docs.mapInArrow(lambda batches, ask=ask: asking(ask, ((b, rows, b"", {}) for b, rows in blocks(batches))), _ROW)
+        else:
+            asked = known.mapInArrow(lambda batches, ask=ask: asking(ask, gathered(batches)), _ROW)
+        by_bucket = asked.repartitionById(buckets, "route").sortWithinPartitions("bucket", "block")
+        answered = by_bucket.mapInArrow(lambda batches, answer=answer: answering(answer, batches), _ROW)
+        # The texts come first, so that a block's number is that of its partition in either reading.
+        known = docs.mapInArrow(tables, _ROW).unionAll(answered).repartitionById(buckets, "route").sortWithinPartitions("block", "bucket")
+    return known.mapInArrow(finishing, schema)
 
 
 class Keys:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.llm import texts
-from reelfit.llm.exchange import Keys, exchange, groups, pack, split_like
+from reelfit.llm.exchange import Keys, exchange, groups, split_like
 from reelfit.sources.tables import read_table
 
 CLASSES = 64
@@ -188,13 +188,12 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
         key = word >> np.uint64(GROUP_BITS) << np.uint64(GROUP_BITS) | group.astype(np.uint64)
         return block, found, owner, group, Keys(key, buckets, GROUP_BITS)
 
-    def ask(table: pa.RecordBatch, buckets: int) -> Iterator[tuple[int, bytes]]:
+    def ask(table: pa.RecordBatch, _notes: bytes, _answers: dict, buckets: int) -> tuple[bytes, list[tuple[int, bytes]]]:
         _, _, owner, _, keys = tokens(table, buckets)
         train = ~table.column("held_out").to_numpy(zero_copy_only=False)
         counts = np.bincount(keys.place, train[owner], len(keys.hashes)).astype(np.uint32)
-        for bucket in range(buckets):  # all are asked, for their totals
-            part = slice(keys.first[bucket], keys.first[bucket + 1])
-            yield bucket, keys.hashes[part].tobytes() + counts[part].tobytes()
+        parts = [slice(a, b) for a, b in zip(keys.first[:-1], keys.first[1:], strict=True)]
+        return b"", [(i, keys.hashes[x].tobytes() + counts[x].tobytes()) for i, x in enumerate(parts)]  # all are asked, for their totals
 
     def answer(questions: list[bytes]) -> list[bytes]:
         parts = [np.frombuffer(q, np.uint64, len(q) // 12) for q in questions]
@@ -222,7 +221,7 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
         back[order] = dish
         return [head + b"".join(c[x].tobytes() for c in columns) for x in split_like(back, parts)]
 
-    def finish(table: pa.RecordBatch, answers: dict[int, bytes], buckets: int) -> Iterator[pa.RecordBatch]:
+    def finish(table: pa.RecordBatch, _notes: bytes, answers: dict[int, bytes], buckets: int) -> pa.RecordBatch:
         block, found, owner, group, keys = tokens(table, buckets)
         head = sum(np.frombuffer(x, np.float64, _HEAD) for x in answers.values())
         (total, distinct, asked_for), guests, tables = head[:3], head[3 : 3 + GROUPS], head[3 + GROUPS :]
@@ -240,13 +239,13 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
         base = np.bincount(owner, np.log10(seen + 1.0)[keys.place], len(block)) - count * np.log10(total + distinct + 1)
         score = np.bincount(owner, np.log10(chance)[keys.place], len(block)) - np.log10(GROUPS)  # the group itself is one in so many
         known = np.bincount(owner[seen[keys.place] > 0], minlength=len(block))
-        yield pa.RecordBatch.from_arrays(
+        return pa.RecordBatch.from_arrays(
             [table.column("doc_id"), table.column("held_out"), pa.array(count), pa.array(known), pa.array(np.full(len(block), int(total))), pa.array(base), pa.array(score)],
             ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
         )
 
     schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return exchange(pack(rows), ask, answer, finish, schema)
+    return exchange(rows, [(ask, answer)], finish, schema)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,15 +8,13 @@ are compared, and overlapping repeats join into maximal ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.llm import texts
-from reelfit.llm.exchange import Keys, exchange, from_planes, groups, pack, split_like, to_bytes, to_planes
+from reelfit.llm.exchange import Keys, exchange, from_planes, groups, split_like, to_planes
 from reelfit.sources.tables import read_table
 
 #: Words of the shortest passage that counts as repeated.
@@ -54,12 +52,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     kind = rows.schema["doc_id"].dataType.simpleString()
     size = (window + 1) // 2  # any passage of `window` words holds a whole reference block of this many
 
-    def ask_anchors(table: pa.RecordBatch, buckets: int) -> Iterator[tuple[int, bytes]]:
+    def ask_anchors(table: pa.RecordBatch, _notes: bytes, _answers: dict, buckets: int) -> tuple[bytes, list[tuple[int, bytes]]]:
         _, keys, flags = _probes(_found(table)[1], size, buckets)
         # 38 bits are enough to rule most windows out; full hashes decide later.
         packed = (keys.hashes >> np.uint64(26)) << np.uint64(2) | flags
-        for bucket, part in keys.parts():
-            yield bucket, to_planes(packed[part], 5)
+        return b"", [(bucket, to_planes(packed[part], 5)) for bucket, part in keys.parts()]
 
     def answer_anchors(questions: list[bytes]) -> list[bytes]:
         parts = [from_planes(q, 5) for q in questions]
@@ -71,32 +68,18 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         hit[order] = (several & (flags & np.uint64(_REFERENCE) > 0))[group]
         return [np.packbits(x).tobytes() for x in split_like(hit, parts)]
 
-    def around_hits(table: pa.RecordBatch, answers: dict[int, bytes], buckets: int) -> Iterator[pa.RecordBatch]:
+    def ask_windows(table: pa.RecordBatch, _notes: bytes, answers: dict[int, bytes], buckets: int) -> tuple[bytes, list[tuple[int, bytes]]]:
         found = _found(table)[1]
         first, keys, _ = _probes(found, size, buckets)
         hits = np.zeros(len(found.hash) + 1, np.int64)
         hits[1 + first[keys.gather(answers)[keys.place]]] = 1
         hits = np.cumsum(hits)
-        starts, _ = texts.windows(found, window)
-        starts = starts[hits[starts + window - size + 1] > hits[starts]]
-        bounds = np.searchsorted(starts, found.first).astype(np.int32)
-        inside = starts - found.first[found.text[starts]] if len(starts) else starts
-        column = pa.ListArray.from_arrays(pa.array(bounds), pa.array(inside, pa.int64()))
-        out = pa.RecordBatch.from_arrays([table.column("doc_id"), column, table.column("text")], ["doc_id", "starts", "text"])
-        yield pa.RecordBatch.from_arrays([pa.array([to_bytes(out)], pa.binary())], ["payload"])
-
-    def candidates(table: pa.RecordBatch, buckets: int) -> tuple[texts.Texts, texts.Words, np.ndarray, Keys]:
-        block, found = _found(table)
-        column = table.column("starts")
-        times = np.diff(column.offsets.to_numpy())
-        first = column.flatten().to_numpy() + np.repeat(found.first[:-1], times)
-        return block, found, first, Keys(texts.spans_hash(found.hash, first, first + window), buckets)
-
-    def ask_windows(table: pa.RecordBatch, buckets: int) -> Iterator[tuple[int, bytes]]:
-        *_, keys = candidates(table, buckets)
+        starts, hashes = texts.windows(found, window)
+        near = hits[starts + window - size + 1] > hits[starts]
+        keys = Keys(hashes[near], buckets)
         twice = np.bincount(keys.place, minlength=len(keys.hashes)) > 1
-        for bucket, part in keys.parts():
-            yield bucket, keys.hashes[part].tobytes() + twice[part].tobytes()
+        notes = pa.compress(np.packbits(near).tobytes(), "zstd", asbytes=True)
+        return notes, [(bucket, keys.hashes[part].tobytes() + twice[part].tobytes()) for bucket, part in keys.parts()]
 
     def answer_windows(questions: list[bytes]) -> list[bytes]:
         parts = [np.frombuffer(q, np.uint64, len(q) // 9) for q in questions]
@@ -107,8 +90,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         repeated[order] = several[group]
         return [np.packbits(x).tobytes() for x in split_like(repeated, parts)]
 
-    def cut(table: pa.RecordBatch, answers: dict[int, bytes], buckets: int) -> Iterator[pa.RecordBatch]:
-        block, found, first, keys = candidates(table, buckets)
+    def cut(table: pa.RecordBatch, notes: bytes, answers: dict[int, bytes], buckets: int) -> pa.RecordBatch:
+        block, found = _found(table)
+        first, hashes = texts.windows(found, window)
+        near = pa.decompress(notes, -(-len(first) // 8), "zstd", asbytes=True)
+        near = np.flatnonzero(np.unpackbits(np.frombuffer(near, np.uint8), count=len(first)))
+        first, keys = first[near], Keys(hashes[near], buckets)
         gone = texts.covered(first[keys.gather(answers)[keys.place]], window, len(found.hash))
         joined, begins = texts.marked_spans(block.data, found.start[~gone], found.end[~gone], 32)
         removed = texts.per_text(gone, found.first)
@@ -116,10 +103,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         bounds = begins[np.concatenate([[0], np.cumsum(count - removed)])]
         raw = joined.tobytes()
         kept = [raw[a + 1 : b].decode() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
-        yield pa.RecordBatch.from_arrays([table.column("doc_id"), pa.array(count), pa.array(removed), pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
+        return pa.RecordBatch.from_arrays([table.column("doc_id"), pa.array(count), pa.array(removed), pa.array(kept, pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
 
-    near_hits = exchange(pack(rows), ask_anchors, answer_anchors, around_hits, "payload binary")
-    return exchange(near_hits, ask_windows, answer_windows, cut, f"doc_id {kind}, n_words long, n_removed long, kept_text string")
+    schema = f"doc_id {kind}, n_words long, n_removed long, kept_text string"
+    return exchange(rows, [(ask_anchors, answer_anchors), (ask_windows, answer_windows)], cut, schema)
 
 
 def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,15 +11,13 @@ bytes in turn. Common prefixes of neighbours then give the repeated windows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.llm import texts
-from reelfit.llm.exchange import Keys, exchange, from_bytes, from_planes, groups, pack, split_like, to_bytes, to_planes
+from reelfit.llm.exchange import Keys, exchange, from_bytes, from_planes, groups, split_like, to_bytes, to_planes
 from reelfit.sources.tables import read_table
 
 #: Bytes of the shortest substring that is removed.
@@ -162,14 +160,13 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
         found = Stretches(texts.as_texts(table.column("text")), window, anchor)
         return found, Keys(found.anchor, buckets)
 
-    def ask_anchors(table: pa.RecordBatch, buckets: int) -> Iterator[tuple[int, bytes]]:
+    def ask_anchors(table: pa.RecordBatch, _notes: bytes, _answers: dict, buckets: int) -> tuple[bytes, list[tuple[int, bytes]]]:
         found, keys = anchors(table, buckets)
         low, high = np.full(len(keys.hashes), len(table)), np.full(len(keys.hashes), -1)
         np.minimum.at(low, keys.place, found.text)
         np.maximum.at(high, keys.place, found.text)
         packed = keys.hashes >> np.uint64(25) << np.uint64(1) | (low < high).astype(np.uint64)
-        for bucket, part in keys.parts():
-            yield bucket, to_planes(packed[part], 5)
+        return b"", [(bucket, to_planes(packed[part], 5)) for bucket, part in keys.parts()]
 
     def answer_anchors(questions: list[bytes]) -> list[bytes]:
         parts = [from_planes(q, 5) for q in questions]
@@ -180,18 +177,10 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
         out[order] = shared[group]
         return [np.packbits(x).tobytes() for x in split_like(out, parts)]
 
-    def keep_shared(table: pa.RecordBatch, answers: dict[int, bytes], buckets: int) -> Iterator[pa.RecordBatch]:
-        found, keys = anchors(table, buckets)
-        shared = np.flatnonzero(keys.gather(answers)[keys.place])
-        columns = (found.first[shared], found.last[shared], found.text[shared], found.anchor[shared].view(np.int64))
-        lists = [pa.ListArray.from_arrays(pa.array([0] + [len(shared)] * len(table), pa.int32()), pa.array(x)) for x in columns]
-        out = pa.RecordBatch.from_arrays([table.column("doc_id"), *lists, table.column("text")], ["doc_id", "first", "last", "owner", "anchor", "text"])
-        yield pa.RecordBatch.from_arrays([pa.array([to_bytes(out)], pa.binary())], ["payload"])
-
-    def stretches(table: pa.RecordBatch, buckets: int):
+    def stretches(table: pa.RecordBatch, notes: bytes, buckets: int):
         """Shared stretches; the distinct ones by bucket, with the smallest owner of each."""
-        block = texts.as_texts(table.column("text"))
-        first, last, text, found = (table.column(c).flatten().to_numpy() for c in ("first", "last", "owner", "anchor"))
+        block, noted = texts.as_texts(table.column("text")), from_bytes(notes)
+        first, last, text, found = (noted.column(c).to_numpy() for c in ("first", "last", "text", "anchor"))
         owner, found = owners(table)[text], found.view(np.uint64)
         _, at, place = np.unique(texts.spans_hash(texts.BYTE_VALUES[block.data], first, last + window), return_index=True, return_inverse=True)
         bucket = (found[at] % np.uint64(buckets)).astype(np.int64)
@@ -203,13 +192,19 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
         np.minimum.at(least, place, owner)
         return block, first, last, owner, found, at, place, least, np.searchsorted(bucket[order], np.arange(buckets + 1))
 
-    def ask_stretches(table: pa.RecordBatch, buckets: int) -> Iterator[tuple[int, bytes]]:
-        block, first, last, _, found, at, _, least, bounds = stretches(table, buckets)
+    def ask_stretches(table: pa.RecordBatch, _notes: bytes, answers: dict[int, bytes], buckets: int) -> tuple[bytes, list[tuple[int, bytes]]]:
+        found, keys = anchors(table, buckets)
+        shared = np.flatnonzero(keys.gather(answers)[keys.place])
+        columns = (found.first[shared], found.last[shared], found.text[shared], found.anchor[shared].view(np.int64))
+        notes = to_bytes(pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["first", "last", "text", "anchor"]))
+        block, first, last, _, found, at, _, least, bounds = stretches(table, notes, buckets)
+        questions = []
         for bucket in np.flatnonzero(np.diff(bounds)).tolist():
             part = slice(bounds[bucket], bounds[bucket + 1])
             data, begins = texts.marked_spans(block.data, first[at[part]], last[at[part]] + window, _GAP)
             columns = (data, np.diff(begins).astype(np.int32), least[part], found[at[part]])
-            yield bucket, to_bytes(pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in columns], ["data", "size", "owner", "anchor"]))
+            questions.append((bucket, to_bytes(pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in columns], ["data", "size", "owner", "anchor"]))))
+        return notes, questions
 
     def answer_stretches(questions: list[bytes]) -> list[bytes]:
         tables = [from_bytes(q) for q in questions]
@@ -239,8 +234,8 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
         per_question = np.add.reduceat(count, np.cumsum([0, *map(len, sizes)])[:-1])
         return [np.packbits(x).tobytes() for x in np.split(earlier, np.cumsum(per_question)[:-1])]
 
-    def cut(table: pa.RecordBatch, answers: dict[int, bytes], buckets: int) -> Iterator[pa.RecordBatch]:
-        block, first, last, owner, _, at, place, least, bounds = stretches(table, buckets)
+    def cut(table: pa.RecordBatch, notes: bytes, answers: dict[int, bytes], buckets: int) -> pa.RecordBatch:
+        block, first, last, owner, _, at, place, least, bounds = stretches(table, notes, buckets)
         count = (last - first + 1)[at]
         begins = np.concatenate([[0], np.cumsum(count)])
         earlier = np.zeros(begins[-1], bool)
@@ -255,13 +250,13 @@ def remove_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col
         n_removed, n_bytes = texts.per_text(removed, block.offsets), np.diff(block.offsets)
         ends = np.concatenate([[0], np.cumsum(n_bytes - n_removed)])
         left = [kept[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
-        yield pa.RecordBatch.from_arrays(
+        return pa.RecordBatch.from_arrays(
             [table.column("doc_id"), pa.array(n_bytes), pa.array(n_removed), pa.array(np.diff(spans).astype(np.int64)), pa.array(left, pa.binary())],
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
         )
 
-    shared = exchange(pack(rows), ask_anchors, answer_anchors, keep_shared, "payload binary")
-    return exchange(shared, ask_stretches, answer_stretches, cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    return exchange(rows, [(ask_anchors, answer_anchors), (ask_stretches, answer_stretches)], cut, schema)
 
 
 def documents_without_repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
