@@ -23,6 +23,8 @@ from reelfit.llm import texts
 _ROW = "route int, block long, bucket int, payload binary"
 #: Bucket numbers of the rows that carry a block's own texts, and what it noted for later.
 _TABLE, _NOTES = -2, -1
+#: Buckets for each shuffle partition: a task holds one of them at a time.
+_BUCKETS_EACH = 4
 
 Answers = dict[int, bytes]
 Ask = Callable[[pa.RecordBatch, bytes, Answers, int], tuple[bytes, Iterable[tuple[int, bytes]]]]
@@ -64,15 +66,16 @@ def exchange(docs: DataFrame, rounds: list[tuple[Ask, Answer]], finish: Finish,
     ask(table, notes, answers, buckets) gives notes for later and (bucket,
     question) pairs, seeing what the round before noted and learned.
     answer(questions) gives an answer for each question of one bucket.
-    finish(table, notes, answers, buckets) gives the result rows. There are as
-    many buckets as shuffle partitions.
+    finish(table, notes, answers, buckets) gives the result rows. There are
+    four buckets for each shuffle partition.
 
     The documents are read once for each round and once more, so that texts are
     shuffled only to where they are needed. They must come in the same order each
     time, as from a table; other input has to be written or checkpointed before.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    home = lambda block: ((block >> 32) * 31 + (block & 0xFFFFFFFF)) % buckets
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = _BUCKETS_EACH * partitions
+    home = lambda block: ((block >> 32) * 31 + (block & 0xFFFFFFFF)) % partitions
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
         first = TaskContext.get().partitionId() << 32
@@ -94,7 +97,7 @@ def exchange(docs: DataFrame, rounds: list[tuple[Ask, Answer]], finish: Finish,
     def asking(ask: Ask, found: Iterable[tuple[int, pa.RecordBatch, bytes, Answers]]) -> Iterator[pa.RecordBatch]:
         for block, table, notes, answers in found:
             notes, questions = ask(table, notes, answers, buckets)
-            yield _rows([(home(block), block, _NOTES, _mark(table) + notes), *((b, block, b, q) for b, q in questions)])
+            yield _rows([(home(block), block, _NOTES, _mark(table) + notes), *((b % partitions, block, b, q) for b, q in questions)])
 
     def answering(answer: Answer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket, rows in groupby(_each(batches), lambda x: x[1]):
@@ -113,10 +116,10 @@ def exchange(docs: DataFrame, rounds: list[tuple[Ask, Answer]], finish: Finish,
             asked = docs.mapInArrow(lambda batches, ask=ask: asking(ask, ((b, rows, b"", {}) for b, rows in blocks(batches))), _ROW)
         else:
             asked = known.mapInArrow(lambda batches, ask=ask: asking(ask, gathered(batches)), _ROW)
-        by_bucket = asked.repartitionById(buckets, "route").sortWithinPartitions("bucket", "block")
+        by_bucket = asked.repartitionById(partitions, "route").sortWithinPartitions("bucket", "block")
         answered = by_bucket.mapInArrow(lambda batches, answer=answer: answering(answer, batches), _ROW)
         # The texts come first, so that a block's number is that of its partition in either reading.
-        known = docs.mapInArrow(tables, _ROW).unionAll(answered).repartitionById(buckets, "route").sortWithinPartitions("block", "bucket")
+        known = docs.mapInArrow(tables, _ROW).unionAll(answered).repartitionById(partitions, "route").sortWithinPartitions("block", "bucket")
     return known.mapInArrow(finishing, schema)
 
 
