@@ -8,6 +8,7 @@ warehouse folder is used, which on a cluster is shared storage as well.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,12 @@ def new_output_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/reelfit/{purpose}/{uuid.uuid4().hex}"
 
 
+def table_dir(spark: SparkSession, purpose: str, folder: str) -> str:
+    """The one folder for what a job keeps of an input folder: a rerun finds and replaces it."""
+    source = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/reelfit/{purpose}/{source}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` usable, reusing the configured folder."""
     current = spark.sparkContext.getCheckpointDir()

@@ -21,7 +21,7 @@ from pyspark.sql.types import StringType
 # A decimal number: optional sign, digits with optional point and fraction
 # (or a point and digits), optional exponent. No words such as NaN or Infinity.
 NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-NUMBER_ONLY = f"^{NUMBER}$"
+NUMBER_ONLY = f"^{NUMBER}\\z"
 
 INF = float("inf")
 

@@ -254,7 +254,7 @@ def _bucketed_interpolate(queries: DataFrame, x: str, knots: DataFrame, n_knots:
         F.explode(F.sequence("_from", "_to")).alias("_b"), "_lo_x", "_lo_f", "_hi_x", "_hi_f"
     )
     segments = inner.unionByName(crossing)
-    q = bucketizer.setInputCol(x).transform(queries).withColumn("_b", F.col("_b").cast("long"))
+    q = bucketizer.setInputCol(x).setHandleInvalid("keep").transform(queries).withColumn("_b", F.col("_b").cast("long"))
     q = q.withColumn("_qid", F.monotonically_increasing_id())
     first_x, first_f = head.first()[1:]
     last_x, last_f = tail.first()
@@ -266,8 +266,8 @@ def _bucketed_interpolate(queries: DataFrame, x: str, knots: DataFrame, n_knots:
         .drop("_b", "_lo_x", "_lo_f", "_hi_x", "_hi_f", "_qid")
     )
     outside = (
-        q.where((F.col(x) < F.lit(first_x)) | (F.col(x) >= F.lit(last_x)))
-        .withColumn(out, F.when(F.col(x) < F.lit(first_x), F.lit(first_f)).otherwise(F.lit(last_f)))
+        q.where(F.col(x).isNull() | (F.col(x) < F.lit(first_x)) | (F.col(x) >= F.lit(last_x)))
+        .withColumn(out, F.when(F.col(x) < F.lit(first_x), F.lit(first_f)).when(F.col(x).isNotNull() & ~F.isnan(x), F.lit(last_f)))
         .drop("_b", "_qid")
     )
     return inside.unionByName(outside)

@@ -133,15 +133,20 @@ def fit_linear_gd(
     if len(xs) <= GRAM_MAX_WIDTH:
         m = moments(points, xs, label)
         model = descend(m, iterations, step_size, tol)
-        if warn_divergence and quadratic_mse(m, model.weights) > m.yy:
-            warnings.warn(
-                f"linear fit diverged: training error {quadratic_mse(m, model.weights):.6g} "
-                f"ends above its start {m.yy:.6g} (step {step_size})",
-                RuntimeWarning,
-                stacklevel=2,
-            )
-        return model
-    return _descend_by_passes(points, xs, label, iterations, step_size, tol)
+        end, start = quadratic_mse(m, model.weights), m.yy
+    else:
+        model = _descend_by_passes(points, xs, label, iterations, step_size, tol)
+        if not warn_divergence:
+            return model
+        error = prediction_column(xs, model.weights) - F.col(label)
+        end, start = points.agg(F.avg(error * error), F.avg(F.col(label) * F.col(label))).first()
+    if warn_divergence and end is not None and not end <= start:
+        warnings.warn(
+            f"linear fit diverged: training error {end:.6g} ends above its start {start:.6g} (step {step_size})",
+            RuntimeWarning,
+            stacklevel=2,
+        )
+    return model
 
 
 def quadratic_mse(m: Moments, w: np.ndarray) -> float:

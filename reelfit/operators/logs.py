@@ -24,9 +24,9 @@ METRIC_LINE_NAMES = {
     "Explained Variance": "explained_variance",
 }
 
-PREDICTION_LINE = rf"^prediction: ({NUMBER}) \t actual rating: ({NUMBER})$"
+PREDICTION_LINE = rf"^prediction: ({NUMBER}) \t actual rating: ({NUMBER})\z"
 METRIC_LINE = (
-    rf"^({'|'.join(MODEL_TAGS)}) ({'|'.join(METRIC_LINE_NAMES)}) = ({NUMBER}|NaN)$"
+    rf"^({'|'.join(MODEL_TAGS)}) ({'|'.join(METRIC_LINE_NAMES)}) = ({NUMBER}|NaN)\z"
 )
 
 

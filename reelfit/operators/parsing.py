@@ -30,7 +30,7 @@ FEATURES = ("f0", "f1", "f2")
 def _rating_line_pattern(n_fields: int) -> str:
     """A whole rating line: n_fields numbers split by single spaces, then anything."""
     numbers = " ".join([f"(?:{NUMBER})"] * n_fields)
-    return f"^{numbers}(?: [\\s\\S]*)?$"
+    return f"^{numbers}(?: [\\s\\S]*)?\\z"
 
 
 def _rating_columns(value: Column, n_features: int) -> tuple[list[Column], Column, Column]:
@@ -128,9 +128,10 @@ def training_points(train_lines: DataFrame, keep: tuple[str, ...] = ("line_id",)
 
 _TOKEN = f"[\\t\\r]*(?:{NUMBER})[\\t\\r]*"
 # All tokens numbers (tabs and CRs around a token allowed).
-_ALL_NUMBERS = f"^{_TOKEN}(?: {_TOKEN})*$"
+# The possessive repetition never backtracks, so lines of any width are matched without deep recursion.
+_ALL_NUMBERS = f"^{_TOKEN}(?: {_TOKEN})*+\\z"
 # All tokens but the last numbers; the last token is any text without a space.
-_ALL_BUT_LAST = f"^(?:{_TOKEN} )*[^ ]*$"
+_ALL_BUT_LAST = f"^(?:{_TOKEN} )*+[^ ]*\\z"
 _INF = float("inf")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from reelfit.config import new_output_dir
+from reelfit.config import new_output_dir, table_dir
 from reelfit.functions.metrics import METRIC_NAMES, regression_metrics
 from reelfit.operators.parsing import FEATURES, classify_rating_lines, distinct_lines, stable_points
 from reelfit.operators.reports import metrics_report, prediction_report, write_lines
@@ -323,7 +323,7 @@ def merge_predictions(scored: DataFrame, table: str) -> None:
 
 def upsert_holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Merge each model's holdout predictions into one scored table keyed by (model, line_id)."""
-    table = new_output_dir(spark, "scored")
+    table = table_dir(spark, "scored", folder)
     train = train_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     test = holdout_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -28,7 +28,13 @@ LINE_KEYS = ("line_id", "path", "line_no")
 
 def _load_date(ts: str = "loaded_at") -> F.Column:
     """The UTC date of a timestamp: the partition that bounds a re-delivery lookup."""
-    return F.to_date(F.col(ts))
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def _load_hour(ts: str = "loaded_at") -> F.Column:
+    """The UTC hour of a timestamp, whatever the session's time zone."""
+    hour = F.lit(3_600_000_000)
+    return F.timestamp_micros(F.unix_micros(F.col(ts)) - F.pmod(F.unix_micros(F.col(ts)), hour))
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, trigger: dict | None) -> StreamingQuery:
@@ -139,7 +145,7 @@ def start_load_counts(stream: DataFrame, out: str, checkpoint: str, trigger: dic
         fresh = classify_rating_lines(unseen(lines, batch_id, (seen_table,), prune="load_date")).persist()
         try:
             write_batch(fresh.select("line_id", "load_date"), seen_table, batch_id, ("load_date",))
-            deltas = fresh.groupBy(F.date_trunc("hour", "loaded_at").alias("window_start")).agg(
+            deltas = fresh.groupBy(_load_hour().alias("window_start")).agg(
                 F.count(F.lit(1)).alias("n_lines"),
                 F.count(F.when(F.col("reason").isNull(), 1)).alias("n_valid"),
                 F.count(F.when(F.col("reason").isNotNull(), 1)).alias("n_invalid"),
@@ -170,7 +176,7 @@ def start_crawl_lateness(stream: DataFrame, out: str, checkpoint: str, trigger:
             delay_s = F.col("loaded_at").cast("double") - F.col("crawled_at").cast("double")
             deltas = (
                 fresh.where(F.col("crawled_at").isNotNull())
-                .groupBy(F.to_date("crawled_at").alias("crawl_date"))
+                .groupBy(_load_date("crawled_at").alias("crawl_date"))
                 .agg(
                     F.count(F.lit(1)).alias("n_lines"),
                     F.count(F.when(delay_s > F.lit(24 * 3600.0), 1)).alias("n_late"),
@@ -218,6 +224,8 @@ def start_tag_metrics(stream: DataFrame, out: str, checkpoint: str, trigger: dic
             F.count(F.lit(1)).alias("n"),
             F.sum(d * d).alias("sum_d2"),
             F.sum(F.abs(d)).alias("sum_ad"),
+            F.min("y").alias("min_y"),
+            F.max("y").alias("max_y"),
             F.sum("y").alias("sum_y"),
             F.sum(F.col("y") * F.col("y")).alias("sum_y2"),
             F.sum("p").alias("sum_p"),
@@ -234,6 +242,7 @@ def read_tag_metrics(spark: SparkSession, out: str) -> DataFrame:
     stats = read_table(spark, f"{out}/stats")
     t = stats.groupBy("tag").agg(
         F.countDistinct("run_id").alias("n_runs"),
+        (F.min("min_y") < F.max("max_y")).alias("varies"),
         *[F.sum(c).alias(c) for c in ("n", "sum_d2", "sum_ad", "sum_y", "sum_y2", "sum_p", "sum_p2")],
     )
     n = F.col("n").cast("double")
@@ -248,7 +257,7 @@ def read_tag_metrics(spark: SparkSession, out: str) -> DataFrame:
         "n",
         mse.alias("mse"),
         F.sqrt(mse).alias("rmse"),
-        F.when(var_y != 0, F.lit(1.0) - mse / var_y).alias("r2"),
+        F.when(F.col("varies"), F.lit(1.0) - mse / var_y).alias("r2"),
         (F.col("sum_ad") / n).alias("mae"),
         ev.alias("explained_variance"),
     )
