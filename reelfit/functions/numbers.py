@@ -4,7 +4,7 @@ Validation and parsing stay JVM-side (``rlike`` + ``cast``), so they run inside
 whole-stage codegen. Rendering doubles the way the console reports print them
 needs the shortest round-trip decimal, which the JVM's ``Double.toString`` on
 Java 17 does not always give (``8.41E21`` prints as ``8.409999999999999E21``);
-those two renderers are small Arrow-batched helpers used only in report sinks.
+those two renderers work on Arrow batches and are used only in report sinks.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ import math
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
 from pyspark.sql.types import StringType
 
 # A decimal number: optional sign, digits with optional point and fraction
@@ -36,12 +38,6 @@ def is_finite(x: Column) -> Column:
     return (F.abs(x) < F.lit(INF)) & ~F.isnan(x)
 
 
-def number_or_null(token: Column) -> Column:
-    """The nearest double to a valid, finite number token; otherwise null."""
-    value = token.try_cast("double")
-    return F.when(is_number_text(token) & is_finite(value), value)
-
-
 def strip_right(text: Column, chars: str = " \t\r") -> Column:
     """Remove trailing spaces, tabs and CRs (or the given characters)."""
     return F.rtrim(text, F.lit(chars))
@@ -52,29 +48,6 @@ def strip_both(text: Column, chars: str = " \t\r") -> Column:
     return F.btrim(text, F.lit(chars))
 
 
-def _java_text(x: float) -> str:
-    """``Double.toString`` spelling of the shortest decimal that rounds back to x."""
-    if math.isnan(x):
-        return "NaN"
-    if math.isinf(x):
-        return "Infinity" if x > 0 else "-Infinity"
-    if x == 0.0:
-        return "-0.0" if math.copysign(1.0, x) < 0 else "0.0"
-    sign, digits, exponent = Decimal(repr(float(x))).as_tuple()
-    text = "".join(map(str, digits)).rstrip("0") or "0"
-    # Position of the decimal point relative to the first digit.
-    point = len(digits) + exponent
-    prefix = "-" if sign else ""
-    if 1e-3 <= abs(x) < 1e7:
-        if point <= 0:
-            return f"{prefix}0.{'0' * (-point)}{text}"
-        whole = text[:point].ljust(point, "0")
-        frac = text[point:] or "0"
-        return f"{prefix}{whole}.{frac}"
-    frac = text[1:] or "0"
-    return f"{prefix}{text[0]}.{frac}E{point - 1}"
-
-
 def _six_decimals(x: float) -> str | None:
     """Shortest round-trip decimal of x, rounded half up to six places."""
     if x is None or (isinstance(x, float) and math.isnan(x)):
@@ -87,13 +60,35 @@ def _six_decimals(x: float) -> str | None:
     return f"{rounded:f}"
 
 
-@pandas_udf(StringType())
-def java_double_text(x: pd.Series) -> pd.Series:
-    """Render doubles as Java prints them: ``7.0``, ``6.4147657959816E10``, ``1.0E-4``.
+def java_texts(x: pa.Array) -> pa.Array:
+    """Render doubles as Java prints them: ``7.0``, ``6.4147657959816E10``, ``1.0E-4``; null stays null.
 
-    Arrow hands nulls over as NaN, so callers keep nulls out with ``when``.
+    Arrow's cast gives the shortest decimal that reads back as the same double;
+    what follows only changes the layout, a whole batch at a time.
     """
-    return x.map(_java_text).astype(object)
+    text = x.cast(pa.string())
+    size = pc.abs(x)
+    plain = pc.or_(pc.equal(size, 0.0), pc.and_(pc.greater_equal(size, 1e-3), pc.less(size, 1e7)))
+    with_point = pc.if_else(pc.match_substring(text, "."), text, pc.binary_join_element_wise(text, ".0", ""))
+
+    parts = pc.extract_regex(text, r"^(?P<sign>-?)(?P<whole>[0-9]+)(?:\.(?P<fraction>[0-9]+))?(?:e\+?(?P<power>-?[0-9]+))?$")
+    sign, whole, fraction, power = (pc.struct_field(parts, i) for i in range(4))
+    digits = pc.binary_join_element_wise(whole, fraction, "")
+    used = pc.ascii_ltrim(digits, "0")
+    power = pc.if_else(pc.equal(power, ""), "0", power).cast(pa.int32())
+    power = pc.subtract(pc.add(power, pc.add(pc.binary_length(whole), pc.binary_length(used))), pc.add(pc.binary_length(digits), 1))
+    rest = pc.ascii_rtrim(pc.utf8_slice_codeunits(used, 1), "0")
+    rest = pc.if_else(pc.equal(rest, ""), "0", rest)
+    scientific = pc.binary_join_element_wise(sign, pc.utf8_slice_codeunits(used, 0, 1), ".", rest, "E", power.cast(pa.string()), "")
+    # In Arrow's own spelling, words stand for what is no finite number.
+    scientific = pc.coalesce(scientific, pc.replace_substring(pc.replace_substring(text, "inf", "Infinity"), "nan", "NaN"))
+    return pc.if_else(plain, with_point, scientific)
+
+
+@arrow_udf(StringType())
+def java_double_text(x: pa.Array) -> pa.Array:
+    """:func:`java_texts` of a double column."""
+    return java_texts(x)
 
 
 @pandas_udf(StringType())

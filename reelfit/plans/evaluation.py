@@ -54,18 +54,21 @@ def evaluate_holdout(
     settings: dict[str, Any] | None = None,
     report_dir: str | None = None,
     report_keys: tuple[str, ...] = (),
+    report_rows: bool = True,
+    n_train: int | None = None,
 ) -> HoldoutRun:
     """Fit ``algorithm`` on ``train``, score ``test`` and measure the five metrics.
 
-    With ``report_dir`` the metrics report and one prediction line per holdout
-    row are written there (``metrics/`` and ``predictions/``).
+    With ``report_dir`` the metrics report is written there (``metrics/``) and,
+    unless ``report_rows`` is false, one prediction line per holdout row
+    (``predictions/``). ``n_train`` passes the number of training rows, if known.
     """
     settings = settings or {}
     owned = not train.is_cached
     if owned:
         train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n_train = train.count()
+        n_train = train.count() if n_train is None else n_train
         fitted = fit_model(algorithm, train, settings)
     finally:
         if owned:
@@ -73,7 +76,7 @@ def evaluate_holdout(
     scored = fitted.score(test).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         row = regression_metrics(scored, count_name="n_test").first().asDict()
-        if report_dir:
+        if report_dir and report_rows:
             order = [k for k in report_keys if k in scored.columns]
             write_lines(prediction_report(scored, keys=order), f"{report_dir}/predictions", order=order)
     finally:
@@ -181,8 +184,9 @@ def compare_models_from_table(spark: SparkSession, folder: str) -> DataFrame:
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        n_train = train.count()
         runs = [
-            evaluate_holdout(train, test, a, HOLDOUT_SETTINGS[a])
+            evaluate_holdout(train, test, a, HOLDOUT_SETTINGS[a], n_train=n_train)
             for a in ("linear_sgd", "decision_tree", "boosted_trees", "isotonic", "random_forest")
         ]
     finally:
@@ -194,14 +198,16 @@ def compare_models_from_table(spark: SparkSession, folder: str) -> DataFrame:
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     """The five regressors on one shared holdout: one metrics row per model.
 
-    Training points are persisted once for all five fits.
+    Training points are persisted and counted once for all five fits; each run
+    leaves its metrics report.
     """
     out = new_output_dir(spark, "compare-models")
     train = train_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     test = holdout_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        n_train = train.count()
         runs = [
-            evaluate_holdout(train, test, a, HOLDOUT_SETTINGS[a], f"{out}/{TAGS[a]}")
+            evaluate_holdout(train, test, a, HOLDOUT_SETTINGS[a], f"{out}/{TAGS[a]}", report_rows=False, n_train=n_train)
             for a in ("linear_sgd", "decision_tree", "boosted_trees", "isotonic", "random_forest")
         ]
     finally:
@@ -291,10 +297,11 @@ def evaluate_spec_grid(spark: SparkSession, folder: str) -> DataFrame:
     test = holdout_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     try:
+        n_train = train.count()
         for spec in specs:
             settings = {k: spec[k] for k in SPEC_SETTINGS if spec[k] is not None}
             settings.pop("zero_last", None)
-            run = evaluate_holdout(train, test, spec["algorithm"], settings)
+            run = evaluate_holdout(train, test, spec["algorithm"], settings, n_train=n_train)
             rows.append((spec["spec_id"], spec["tag"], *run.row()[1:]))
     finally:
         train.unpersist()

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 
 from reelfit.functions.metrics import regression_metrics
-from reelfit.functions.numbers import _java_text, _six_decimals
+from reelfit.functions.numbers import _six_decimals, java_texts
 from reelfit.operators.reports import metrics_report, prediction_report, training_error_line, write_lines
 
 PAIRS = [(2.0, 1.0), (2.0, 2.0), (4.0, 3.0), (6.0, 6.0)]
@@ -61,10 +64,20 @@ def test_constant_labels_and_nulls(spark):
     ],
 )
 def test_java_double_text(x, text):
-    assert _java_text(x) == text
+    assert java_texts(pa.array([x], pa.float64())).to_pylist() == [text]
     assert float(text) == x
 
 
+def test_java_double_text_reads_back():
+    # Made-up doubles of every size, drawn as bit patterns.
+    drawn = np.random.default_rng(7).integers(0, 2**64, 50_000, dtype=np.uint64).view(np.float64)
+    drawn = drawn[np.isfinite(drawn)]
+    texts = java_texts(pa.array(drawn)).to_pylist()
+    assert [float(t) for t in texts] == drawn.tolist()
+    digits = lambda t: re.sub(r"[eE].*|[-.]", "", t).strip("0")
+    assert [digits(t) for t in texts] == [digits(repr(x)) for x in drawn.tolist()]
+
+
 @pytest.mark.parametrize(
     "x, text",
     [

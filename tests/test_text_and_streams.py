@@ -78,8 +78,7 @@ def test_text_lines_job_round_trips_the_table(spark, sf0001):
         want = r["value"][:-1] if r["value"].endswith("\r") else r["value"]
         path, line_no, value = got[r["line_id"]]
         assert (path, line_no) == (r["path"], r["line_no"])
-        # The line reader drops a byte-order mark only at the very start of a file.
-        assert value == want or (want.startswith("\ufeff") and value == want[1:])
+        assert value == want
 
 
 def test_ingest_rerun_replaces(spark, sf0001, scratch):
