@@ -10,11 +10,20 @@ from reelfit.functions.metrics import mse, r2
 from reelfit.operators import isotonic, trees
 from reelfit.operators.parsing import FEATURES
 from reelfit.plans.inputs import holdout_points, train_points
-from reelfit.plans.models import HOLDOUT_SETTINGS, fit_model
+from reelfit.plans.models import HOLDOUT_SETTINGS, Fitted, fit_model
+
+
+def _fitted(spark: SparkSession, folder: str, algorithm: str) -> Fitted:
+    """The standard model; tree learners pass over the points many times, so these are persisted."""
+    train = train_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return fit_model(algorithm, train, HOLDOUT_SETTINGS[algorithm])
+    finally:
+        train.unpersist()
 
 
 def _scored(spark: SparkSession, folder: str, algorithm: str) -> DataFrame:
-    fitted = fit_model(algorithm, train_points(spark, folder), HOLDOUT_SETTINGS[algorithm])
+    fitted = _fitted(spark, folder, algorithm)
     return fitted.score(holdout_points(spark, folder)).select("line_id", "label", "prediction")
 
 
@@ -25,8 +34,7 @@ def _scored(spark: SparkSession, folder: str, algorithm: str) -> DataFrame:
 
 def fit_decision_tree(spark: SparkSession, folder: str) -> DataFrame:
     """The depth-5 variance tree, node by node."""
-    model = fit_model("decision_tree", train_points(spark, folder), HOLDOUT_SETTINGS["decision_tree"]).model
-    return trees.describe_tree(spark, model)
+    return trees.describe_tree(spark, _fitted(spark, folder, "decision_tree").model)
 
 
 def fit_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +54,7 @@ def fit_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_random_forest(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty forest trees: node count, depth and leaves of each."""
-    model = fit_model("random_forest", train_points(spark, folder), HOLDOUT_SETTINGS["random_forest"]).model
+    model = _fitted(spark, folder, "random_forest").model
     rows = [(i, int(t.numNodes), int(t.depth), int((t.numNodes + 1) // 2)) for i, t in enumerate(model.trees)]
     return spark.createDataFrame(rows, "tree_id int, n_nodes int, depth int, n_leaves int")
 

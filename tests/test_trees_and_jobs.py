@@ -137,6 +137,38 @@ def test_scored_table_and_gaps_agree_with_single_queries(spark, sf0001):
     assert gaps["IS"]["holdout_mse"] == pytest.approx(evaluation.holdout_isotonic(spark, sf0001).first()["mse"], rel=1e-12)
 
 
+def test_scored_points_give_the_reported_errors(spark, sf0001):
+    d = F.col("prediction") - F.col("label")
+    for score, holdout in (
+        (fits.predict_boosted_trees, evaluation.holdout_boosted_trees),
+        (fits.predict_random_forest, evaluation.holdout_random_forest),
+    ):
+        n, mse, mae = score(spark, sf0001).agg(F.count("*"), F.avg(d * d), F.avg(F.abs(d))).first()
+        run = holdout(spark, sf0001).first()
+        assert run["n_test"] == n
+        assert (run["mse"], run["mae"]) == (pytest.approx(mse, rel=1e-9), pytest.approx(mae, rel=1e-9))
+
+
+def test_table_tree_metrics_from_its_leaves(spark, sf0001):
+    from reelfit.operators import trees
+    from reelfit.sources.tables import read_table
+
+    points = read_table(spark, sf0001, "movie_points").dropna(subset=["label", "f0", "f1", "f2", "is_test"])
+    train = points.where("NOT is_test").select("point_id", "label", "f0", "f1", "f2", "is_test")
+    nodes = {r["node_id"]: r for r in trees.describe_tree(spark, trees.fit_decision_tree(train)).collect()}
+    errors = []
+    for r in points.where("is_test").collect():
+        node = nodes[1]
+        while not node["is_leaf"]:
+            right = r[f"f{node['feature']}"] > node["threshold"]
+            node = nodes[2 * node["node_id"] + right]
+        errors.append(node["prediction"] - r["label"])
+    run = evaluation.holdout_decision_tree_from_table(spark, sf0001).first()
+    assert (run["n_train"], run["n_test"]) == (train.count(), len(errors))
+    assert run["mse"] == pytest.approx(sum(e * e for e in errors) / len(errors), rel=1e-9)
+    assert run["mae"] == pytest.approx(sum(map(abs, errors)) / len(errors), rel=1e-9)
+
+
 def test_spec_grid_fixed_rows_match_single_runs(spark, sf0001):
     grid = {r["spec_id"]: r for r in evaluation.evaluate_spec_grid(spark, sf0001).collect()}
     specs = {r["spec_id"]: r for r in evaluation.resolve_model_specs(spark, sf0001).collect()}
