@@ -6,13 +6,10 @@ Fit
     2. Range-partition the distinct values and run pool-adjacent-violators
        (PAV) inside each partition over its sorted values, streaming batch by
        batch; only the surviving blocks leave the task.
-    3. Merge neighbouring partitions' blocks in rounds of ``FAN_IN`` groups
-       until one sequence remains. PAV over already-pooled blocks gives the
-       same answer as PAV over the raw values, and noisy data leaves few
-       blocks (the count of level sets grows like n^(1/3)). Before each round,
-       blocks whose mean lies strictly between everything to their left and
-       everything to their right are set aside: no merge can change them, so
-       the rounds only carry blocks near partition junctions.
+    3. Find the stretches that pool across partition borders. The driver walks
+       over summaries of block runs, at most ``PIECES`` for each run it has to
+       look into; a run is looked into only when a stretch ends inside it. There
+       is at most one stretch per border; an ordinary aggregation sums each.
     4. The fitted function is the piecewise-linear interpolation through the
        block end points ("knots"), constant beyond both ends.
 
@@ -30,6 +27,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -40,7 +38,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from reelfit.config import ensure_checkpoint_dir
 
-FAN_IN = 8
+PIECES = 256
 MAX_INLINE_KNOTS = 200_000
 COARSE_KNOTS_PER_BUCKET = 256
 MAX_COARSE_BUCKETS = 50_000
@@ -48,6 +46,7 @@ MAX_COARSE_BUCKETS = 50_000
 BLOCK_SCHEMA = StructType(
     [
         StructField("part", LongType(), False),
+        StructField("place", LongType(), False),
         StructField("lo", DoubleType(), False),
         StructField("hi", DoubleType(), False),
         StructField("w", DoubleType(), False),
@@ -80,6 +79,7 @@ class _Stack:
         return pd.DataFrame(
             {
                 "part": np.full(len(self.w), part, dtype="int64"),
+                "place": np.arange(len(self.w), dtype="int64"),
                 "lo": self.lo,
                 "hi": self.hi,
                 "w": self.w,
@@ -102,13 +102,59 @@ def _pool_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield stack.frame(part)
 
 
-def _pool_group(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    """PAV over the blocks of neighbouring partitions (a merge round)."""
-    stack = _Stack()
-    pdf = pdf.sort_values("lo", kind="mergesort")
-    for lo, hi, w, s in zip(pdf["lo"].to_numpy(), pdf["hi"].to_numpy(), pdf["w"].to_numpy(), pdf["s"].to_numpy()):
-        stack.push(float(lo), float(hi), float(w), float(s))
-    return stack.frame(int(key[0]))
+class _Run(NamedTuple):
+    """Blocks ``place .. place + n - 1`` of a partition: their sums and the lowest and highest mean."""
+
+    part: int
+    place: int
+    n: int
+    lo: float
+    hi: float
+    w: float
+    s: float
+    first: float
+    last: float
+
+
+def _runs(blocks: DataFrame, inside: list[_Run] | None = None) -> list[_Run]:
+    """Each partition as one run or, with ``inside``, each of those runs in up to ``PIECES`` shorter ones."""
+    if inside is None:
+        rows = blocks.withColumn("_start", F.lit(0)).withColumn("_piece", F.lit(0))
+    else:
+        wanted = blocks.sparkSession.createDataFrame([r[:3] for r in inside], "part long, _start long, _n long")
+        offset = F.col("place") - F.col("_start")
+        rows = (
+            blocks.join(F.broadcast(wanted), "part").where((offset >= 0) & (offset < F.col("_n")))
+            .withColumn("_piece", F.floor(offset * PIECES / F.greatest("_n", F.lit(PIECES))))
+        )
+    mean = F.col("s") / F.col("w")
+    found = rows.groupBy("part", "_start", "_piece").agg(
+        F.min("place"), F.count(F.lit(1)), F.min("lo"), F.max("hi"), F.sum("w"), F.sum("s"), F.min(mean), F.max(mean)
+    )
+    return [_Run(r[0], *r[3:]) for r in found.collect()]
+
+
+def _pool_runs(runs: list[_Run]) -> tuple[list[_Run], set[_Run]]:
+    """Pool neighbouring runs whose means fall: the pooled stretches, and the runs only partly in one.
+
+    Means rise inside a run, so two neighbours pool as a whole exactly when the
+    lowest mean on the left and the highest on the right lie on either side of
+    their common mean. Stretches are final once no run is partly in one.
+    """
+    stack: list[_Run] = []
+    partly = set()
+    for right in runs:
+        while stack and stack[-1].last >= right.first:
+            left = stack.pop()
+            w, s = left.w + right.w, left.s + right.s
+            mean = s / w
+            if left.n > 1 and left.first < mean:
+                partly.add(left)
+            if right.n > 1 and right.last > mean:
+                partly.add(right)
+            right = _Run(-1, 0, 1, left.lo, right.hi, w, s, mean, mean)
+        stack.append(right)
+    return [r for r in stack if r.part < 0], partly
 
 
 def value_table(points: DataFrame, feature: str, label: str, weight: str | None = None) -> DataFrame:
@@ -132,59 +178,20 @@ def pooled_blocks(values: DataFrame, increasing: bool = True, num_partitions: in
         .sortWithinPartitions("v")
         .withColumn("part", F.spark_partition_id().cast("long"))
     )
-    active = ranged.mapInPandas(_pool_partition, BLOCK_SCHEMA).checkpoint(eager=True)
-    settled_parts = []
-    groups = parts
-    while groups > 1:
-        # Blocks no later merge can change leave before each round.
-        settled, active = _split_settled(active)
-        settled_parts.append(settled)
-        active = (
-            active.withColumn("part", (F.col("part") / F.lit(FAN_IN)).cast("long"))
-            .groupBy("part")
-            .applyInPandas(_pool_group, BLOCK_SCHEMA)
-        )
-        groups = math.ceil(groups / FAN_IN)
-        if groups > 1:
-            # The next round reads these blocks twice (split, then merge).
-            active = active.checkpoint(eager=True)
-    blocks = active
-    for settled in settled_parts:
-        blocks = blocks.unionByName(settled)
-    return blocks.select("lo", "hi", (F.lit(sign) * F.col("s") / F.col("w")).alias("fitted"))
-
-
-def _split_settled(blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Blocks no merge can change, and the rest.
-
-    Within a partition block means increase. A block whose mean is above every
-    block mean of the earlier partitions and below every block mean of the
-    later ones can never be pooled: any pool to its left has a lower mean and
-    any pool to its right a higher one. Only the other blocks, those near the
-    partition junctions where value ranges overlap, go through the merge
-    rounds. The test needs each partition's first and last block mean, one
-    row per partition.
-    """
-    mean = F.col("s") / F.col("w")
-    ends = (
-        blocks.groupBy("part")
-        .agg(F.min_by(mean, "lo").alias("first_mean"), F.max_by(mean, "lo").alias("last_mean"))
-        .orderBy("part")
-        .collect()
+    blocks = ranged.mapInPandas(_pool_partition, BLOCK_SCHEMA).checkpoint(eager=True)
+    runs = _runs(blocks)
+    while True:
+        stretches, partly = _pool_runs(sorted(runs, key=lambda r: r.lo))
+        if not partly:
+            break
+        runs = [r for r in runs if r not in partly] + _runs(blocks, list(partly))
+    bounds = values.sparkSession.createDataFrame([(r.lo, r.hi) for r in stretches], "_from double, _to double")
+    placed = blocks.join(F.broadcast(bounds), F.col("lo").between(F.col("_from"), F.col("_to")), "left")
+    pooled = placed.where(F.col("_from").isNotNull()).groupBy("_from").agg(
+        F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("w").alias("w"), F.sum("s").alias("s")
     )
-    right_min = [math.inf] * (len(ends) + 1)
-    for i in range(len(ends) - 1, -1, -1):
-        right_min[i] = min(right_min[i + 1], float(ends[i]["first_mean"]))
-    rows = []
-    left_max = -math.inf
-    for i, r in enumerate(ends):
-        rows.append((int(r["part"]), left_max, right_min[i + 1]))
-        left_max = max(left_max, float(r["last_mean"]))
-    bounds = blocks.sparkSession.createDataFrame(rows, "part long, _left_max double, _right_min double")
-    tagged = blocks.join(F.broadcast(bounds), "part")
-    settled = (mean > F.col("_left_max")) & (mean < F.col("_right_min"))
-    keep = BLOCK_SCHEMA.fieldNames()
-    return tagged.where(settled).select(*keep), tagged.where(~settled).select(*keep)
+    columns = ["lo", "hi", (F.lit(sign) * F.col("s") / F.col("w")).alias("fitted")]
+    return placed.where(F.col("_from").isNull()).select(*columns).unionByName(pooled.select(*columns))
 
 
 def knots_of(blocks: DataFrame) -> DataFrame:

@@ -78,6 +78,22 @@ def test_matches_brute_force(spark, pairs, increasing, parts):
     assert float(np.dot(counts, fitted)) == pytest.approx(sum(sums), abs=1e-9)
 
 
+def test_raised_stretch_in_rising_values(spark, monkeypatch):
+    """A stretch that pools with values of many partitions is found from summaries of the others."""
+    monkeypatch.setattr(isotonic, "PIECES", 8)
+    y = np.arange(4000.0)
+    y[1500:1620] += 900
+    model = _fit(spark, [(float(i), float(v)) for i, v in enumerate(y)], parts=8)
+    stack = []
+    for v in y:
+        stack.append((v, 1))
+        while len(stack) > 1 and stack[-2][0] / stack[-2][1] >= stack[-1][0] / stack[-1][1]:
+            (s, n), (t, m) = stack.pop(), stack.pop()
+            stack.append((s + t, n + m))
+    expected = np.concatenate([np.full(n, s / n) for s, n in stack])
+    assert [t[2] for t in _table(model)] == pytest.approx(expected, abs=1e-9)
+
+
 def test_bucketed_lookup_matches_broadcast_lookup(spark, monkeypatch):
     rng = np.random.default_rng(7)
     x = rng.uniform(0, 10, 3000)
