@@ -102,6 +102,12 @@ def quarantine_rating_lines(lines: DataFrame, keep: tuple[str, ...] = ("line_id"
     return parsed.where(F.col("reason").isNotNull()).select(*keep, "value", "reason")
 
 
+def distinct_by_key(rows: DataFrame, key: str = "line_id") -> DataFrame:
+    """One copy of every row, in hash partitions by ``key``; rows equal in ``key`` are copies, so one exchange does both."""
+    n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(n, key).distinct()
+
+
 def stable_points(points: DataFrame, key: str = "line_id") -> DataFrame:
     """De-duplicate points into a fixed layout: hash partitions by ``key``, sorted by ``key``.
 
@@ -112,8 +118,7 @@ def stable_points(points: DataFrame, key: str = "line_id") -> DataFrame:
     the same points grows the same trees for a given number of shuffle
     partitions.
     """
-    n = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return points.repartition(n, key).distinct().sortWithinPartitions(key)
+    return distinct_by_key(points, key).sortWithinPartitions(key)
 
 
 def training_points(train_lines: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:

@@ -18,10 +18,10 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from reelfit.config import new_output_dir, table_dir
 from reelfit.functions.metrics import METRIC_NAMES, regression_metrics
-from reelfit.operators.parsing import FEATURES, classify_rating_lines, distinct_lines, stable_points
+from reelfit.operators.parsing import FEATURES, classify_rating_lines, distinct_by_key
 from reelfit.operators.reports import metrics_report, prediction_report, write_lines
-from reelfit.plans.inputs import holdout_points, train_points
-from reelfit.plans.models import ALGORITHMS, DEFAULTS, HOLDOUT_SETTINGS, TAGS, Fitted, fit_model
+from reelfit.plans.inputs import holdout_points, tree_points
+from reelfit.plans.models import ALGORITHMS, DEFAULTS, HOLDOUT_SETTINGS, TAGS, TREE_ALGORITHMS, Fitted, fit_model
 from reelfit.sources.tables import read_table
 
 METRICS_SCHEMA = StructType(
@@ -103,7 +103,7 @@ def _parsed_once(spark: SparkSession, folder: str, table: str, out: str, repeats
     keep = ("line_id", "path", "line_no")
     lines = read_table(spark, folder, table).select(*keep, "value")
     if repeats:
-        lines = distinct_lines(lines)
+        lines = distinct_by_key(lines)
     classified = classify_rating_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     classified.where(F.col("reason").isNotNull()).select(*keep, "value", "reason").write.mode(
         "overwrite"
@@ -118,7 +118,9 @@ def holdout_job(spark: SparkSession, folder: str, algorithm: str) -> DataFrame:
     holdout_lines = _parsed_once(spark, folder, "holdout_lines", out, repeats=False)
     try:
         valid = F.col("reason").isNull()
-        train = stable_points(train_lines.where(valid).select("line_id", "label", *FEATURES))
+        train = train_lines.where(valid).select("line_id", "label", *FEATURES)
+        if algorithm in TREE_ALGORITHMS:
+            train = train.sortWithinPartitions("line_id")
         test = holdout_lines.where(valid).select("line_id", "path", "line_no", "label", *FEATURES)
         run = evaluate_holdout(train, test, algorithm, HOLDOUT_SETTINGS[algorithm], out, ("path", "line_no"))
     finally:
@@ -202,7 +204,7 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     leaves its metrics report.
     """
     out = new_output_dir(spark, "compare-models")
-    train = train_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    train = tree_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     test = holdout_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_train = train.count()
@@ -218,7 +220,7 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_vs_holdout_error(spark: SparkSession, folder: str) -> DataFrame:
     """Training and holdout mean squared error of each regressor, and their gap."""
-    train = train_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    train = tree_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     test = holdout_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     try:
@@ -293,7 +295,7 @@ def evaluate_spec_grid(spark: SparkSession, folder: str) -> DataFrame:
     persisted training points.
     """
     specs = resolve_model_specs(spark, folder).orderBy("spec_id").collect()
-    train = train_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    train = tree_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     test = holdout_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     try:
@@ -331,7 +333,7 @@ def merge_predictions(scored: DataFrame, table: str) -> None:
 def upsert_holdout_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Merge each model's holdout predictions into one scored table keyed by (model, line_id)."""
     table = table_dir(spark, "scored", folder)
-    train = train_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    train = tree_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     test = holdout_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for a in ALGORITHMS:

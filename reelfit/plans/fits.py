@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from reelfit.functions.metrics import mse, r2
 from reelfit.operators import isotonic, trees
 from reelfit.operators.parsing import FEATURES
-from reelfit.plans.inputs import holdout_points, train_points
+from reelfit.plans.inputs import holdout_points, train_points, tree_points
 from reelfit.plans.models import HOLDOUT_SETTINGS, Fitted, fit_model
 
 
 def _fitted(spark: SparkSession, folder: str, algorithm: str) -> Fitted:
     """The standard model; tree learners pass over the points many times, so these are persisted."""
-    train = train_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    train = tree_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return fit_model(algorithm, train, HOLDOUT_SETTINGS[algorithm])
     finally:
@@ -39,7 +39,7 @@ def fit_decision_tree(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_boosted_trees(spark: SparkSession, folder: str) -> DataFrame:
     """The ten boosting rounds: weight, leaves and training error of the partial ensemble."""
-    train = train_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    train = tree_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit_model("boosted_trees", train, HOLDOUT_SETTINGS["boosted_trees"]).model
         errors = trees.round_errors(model, train)
@@ -76,7 +76,7 @@ def predict_random_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 def boosting_learning_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout and training error after each boosting round."""
-    train = train_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    train = tree_points(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit_model("boosted_trees", train, HOLDOUT_SETTINGS["boosted_trees"]).model
         train_err = trees.round_errors(model, train)

@@ -1,8 +1,8 @@
 """Linear-regression jobs: gradient-descent fits, traces, checks and scoring.
 
 Every fit is one moments aggregation over the points followed by the
-recurrence on the driver; every error figure for known weights is one more
-aggregation (several weight vectors share the pass).
+recurrence on the driver; the training error of any weights follows from the
+same moments, so the input is read once.
 """
 
 from __future__ import annotations
@@ -74,24 +74,25 @@ def vector_points(spark: SparkSession, folder: str, width: int = 8) -> DataFrame
     return parsed.where(F.col("width") == width)
 
 
-def fit_vector_weights(spark: SparkSession, folder: str, width: int = 8) -> tuple[DataFrame, list, linear.LinearModel]:
+def fit_vector_weights(spark: SparkSession, folder: str, width: int = 8) -> tuple[linear.Moments, linear.LinearModel]:
+    """Moments of the vectors of one width, and the tiny-step weights."""
     points = vector_points(spark, folder, width)
     xs = linear.feature_columns(points, "features", width)
-    return points, xs, linear.fit_linear_gd(points, xs, warn_divergence=False, **TINY_STEP)
+    m = linear.moments(points, xs)
+    return m, linear.descend(m, **TINY_STEP)
 
 
 def fit_linear_gd_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Weights on eight-feature vectors: 100 steps of size 1e-8, last feature zeroed."""
-    _, _, model = fit_vector_weights(spark, folder)
+    _, model = fit_vector_weights(spark, folder)
     return _weights_frame(spark, model)
 
 
 def training_error_linear_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """In-sample error of the tiny-step fit on eight-feature vectors; writes the report line."""
-    points, xs, model = fit_vector_weights(spark, folder)
-    row = linear.training_mse(points, xs, model.weights).first()
+    m, model = fit_vector_weights(spark, folder)
     result = spark.createDataFrame(
-        [(int(row["n_rows"]), int(model.iterations_run), row["training_mse"])],
+        [(m.n, int(model.iterations_run), linear.quadratic_mse(m, model.weights))],
         "n_rows bigint, iterations_run int, training_mse double",
     )
     write_lines(result.select(training_error_line().alias("line")), new_output_dir(spark, "training-error"))
@@ -100,11 +101,10 @@ def training_error_linear_vectors(spark: SparkSession, folder: str) -> DataFrame
 
 def training_mse_linear(spark: SparkSession, folder: str) -> DataFrame:
     """In-sample error of the stable-step weights; writes the report line."""
-    points = train_points(spark, folder)
-    model = linear.fit_linear_gd(points, rating_xs(), **STABLE)
-    row = linear.training_mse(points, rating_xs(), model.weights).first()
+    m = linear.moments(train_points(spark, folder), rating_xs())
+    model = linear.descend(m, **STABLE)
     result = spark.createDataFrame(
-        [(int(row["n_rows"]), row["training_mse"])], "n_rows bigint, training_mse double"
+        [(m.n, linear.quadratic_mse(m, model.weights))], "n_rows bigint, training_mse double"
     )
     write_lines(result.select(training_error_line().alias("line")), new_output_dir(spark, "training-error"))
     return result
@@ -112,10 +112,9 @@ def training_mse_linear(spark: SparkSession, folder: str) -> DataFrame:
 
 def linear_gd_loss_trace(spark: SparkSession, folder: str) -> DataFrame:
     """Training error and weight norm after every step of the diverging fit."""
-    points = train_points(spark, folder)
-    model = linear.fit_linear_gd(points, rating_xs(), warn_divergence=False, **DIVERGING)
-    errors = linear.squared_error_means(points, rating_xs(), model.path)
-    rows = [(t, errors[t], float(np.linalg.norm(w))) for t, w in enumerate(model.path)]
+    m = linear.moments(train_points(spark, folder), rating_xs())
+    path = linear.descend(m, **DIVERGING).path
+    rows = [(t, linear.quadratic_mse(m, w), float(np.linalg.norm(w))) for t, w in enumerate(path)]
     return spark.createDataFrame(rows, "iteration int, training_mse double, weight_norm double")
 
 
@@ -138,17 +137,12 @@ def resolved_linear_specs(spark: SparkSession, folder: str) -> list[dict]:
 def linear_divergence_check(spark: SparkSession, folder: str) -> DataFrame:
     """For each stored linear setting: start and end training error, and whether it diverged.
 
-    One moments pass serves every setting; one more pass measures every
-    setting's final error.
+    One moments pass serves every setting.
     """
-    points = train_points(spark, folder).persist()
-    try:
-        m = linear.moments(points, rating_xs())
-        specs = resolved_linear_specs(spark, folder)
-        models = [linear.descend(m, s["iterations"], s["step_size"], s["tol"]) for s in specs]
-        ends = linear.squared_error_means(points, rating_xs(), [mod.weights for mod in models]) if models else []
-    finally:
-        points.unpersist()
+    m = linear.moments(train_points(spark, folder), rating_xs())
+    specs = resolved_linear_specs(spark, folder)
+    models = [linear.descend(m, s["iterations"], s["step_size"], s["tol"]) for s in specs]
+    ends = [linear.quadratic_mse(m, model.weights) for model in models]
     rows = [
         (s["spec_id"], mod.iterations_run, m.yy, end, bool(end > m.yy))
         for s, mod, end in zip(specs, models, ends)
@@ -167,10 +161,9 @@ def linear_divergence_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_least_squares_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Exact no-intercept least-squares weights and their training error."""
-    points = train_points(spark, folder)
-    m = linear.moments(points, rating_xs())
+    m = linear.moments(train_points(spark, folder), rating_xs())
     w = linear.least_squares(m)
-    (mse,) = linear.squared_error_means(points, rating_xs(), [w])
+    mse = linear.quadratic_mse(m, w)
     rows = [(i, float(wi), mse) for i, wi in enumerate(w)]
     return spark.createDataFrame(rows, "feature_index int, weight double, training_mse double")
 

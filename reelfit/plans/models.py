@@ -19,6 +19,8 @@ from reelfit.operators import isotonic, linear, trees
 from reelfit.operators.parsing import FEATURES
 
 ALGORITHMS = ("linear_sgd", "decision_tree", "boosted_trees", "random_forest", "isotonic")
+# Learners whose result depends on the order of the points.
+TREE_ALGORITHMS = ("decision_tree", "boosted_trees", "random_forest")
 
 # Model tags as the console reports print them.
 TAGS = {
