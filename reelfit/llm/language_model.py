@@ -1,9 +1,10 @@
 """Language-model scores from a hierarchical Pitman-Yor model of words and letters.
 
-Texts fall into a fixed number of groups by their most frequent word, which
-tells languages and registers apart. Each group is a restaurant that serves
-words; all groups share a parent restaurant, and new words come to that one
-spelled out by letters. Spelling has restaurants of its own: one for each context
+Every word is a restaurant that serves the words that follow it, so the order of
+words counts. A table opened there is a customer of the restaurant without
+context. Of those there are a fixed number: texts fall into groups by their most
+frequent word, which tells languages and registers apart. All groups share a
+parent restaurant, and new words come to that one spelled out by letters. Spelling has restaurants of its own: one for each context
 of three letters, whose parent is the context without its oldest letter. How
 customers sit at tables is sampled by Gibbs sweeps, and predictive probabilities
 of several sweeps are averaged.
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelfit.llm import texts
-from reelfit.llm.exchange import Keys, exchange, groups, split_like
+from reelfit.llm.exchange import Keys, exchange, from_planes, groups, split_like, to_planes
 from reelfit.sources.tables import read_table
 
 CLASSES = 64
@@ -104,6 +105,29 @@ def seat(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> n
     return tables
 
 
+def deal(tables: np.ndarray, customers: np.ndarray, first: np.ndarray, dish: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """How many of each dish's tables every party opened, drawn in proportion to its customers.
+
+    Parties are ordered by dish; first[i] is the first party of dish i.
+    """
+    upto = np.cumsum(customers)
+    before = upto - customers
+    base, share = before[first], tables / np.maximum(np.add.reduceat(customers, first), 1)
+    at = rng.random(len(tables))[dish]
+    place = lambda x: np.floor((x - base[dish]) * share[dish] + at)
+    return (place(upto) - place(before)).astype(np.int64)
+
+
+def _pack(*columns: np.ndarray) -> bytes:
+    """Columns of 4-byte numbers, byte by byte, which compresses well."""
+    return b"".join(np.ascontiguousarray(c.view(np.uint8).reshape(-1, 4).T).tobytes() for c in columns)
+
+
+def _unpack(payload: bytes, *kinds: type) -> list[np.ndarray]:
+    planes = np.frombuffer(payload, np.uint8).reshape(len(kinds), 4, -1)
+    return [np.ascontiguousarray(p.T).view(k).ravel() for p, k in zip(planes, kinds, strict=True)]
+
+
 class LetterModel:
     """Log10 probability of every letter class after every context, and of every byte within its class."""
 
@@ -179,65 +203,123 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
     model = docs.sparkSession.sparkContext.broadcast(fit_letters(rows.where("NOT held_out")))
     kind = rows.schema["doc_id"].dataType.simpleString()
 
-    def tokens(table: pa.RecordBatch, buckets: int) -> tuple[texts.Texts, texts.Words, np.ndarray, np.ndarray, Keys]:
+    def tokens(table: pa.RecordBatch) -> tuple[texts.Texts, texts.Words, np.ndarray, np.ndarray, np.ndarray]:
+        """Texts, their words, and of every token (words, then ends): its text, its hash and the token before it.
+
+        Before a text's first word stands its own end.
+        """
         block = texts.as_texts(table.column("text"))
         found = texts.words(block)
-        owner = np.concatenate([found.text, np.arange(len(block))])
+        n, ends = len(found.hash), len(found.hash) + np.arange(len(block))
+        filled = np.diff(found.first) > 0
+        before = np.concatenate([np.arange(n) - 1, np.where(filled, found.first[1:] - 1, ends)])
+        before[found.first[:-1][filled]] = ends[filled]
+        return block, found, np.concatenate([found.text, np.arange(len(block))]), np.concatenate([found.hash, np.full(len(block), _END_WORD)]), before
+
+    def pair_keys(word: np.ndarray, before: np.ndarray, buckets: int) -> Keys:
+        """Half the bits name the word before; the others mix both, so that pairs with a frequent word go to all buckets."""
+        half = word >> np.uint64(32)
+        return Keys(half[before] << np.uint64(32) | (half[before] ^ half), buckets)
+
+    def word_keys(found: texts.Words, owner: np.ndarray, word: np.ndarray, buckets: int) -> tuple[np.ndarray, Keys]:
         group = text_groups(found)[owner]
-        word = np.concatenate([found.hash, np.full(len(block), _END_WORD)])
-        key = word >> np.uint64(GROUP_BITS) << np.uint64(GROUP_BITS) | group.astype(np.uint64)
-        return block, found, owner, group, Keys(key, buckets, GROUP_BITS)
-
-    def ask(table: pa.RecordBatch, _notes: bytes, _answers: dict, buckets: int) -> tuple[bytes, list[tuple[int, bytes]]]:
-        _, _, owner, _, keys = tokens(table, buckets)
-        train = ~table.column("held_out").to_numpy(zero_copy_only=False)
-        counts = np.bincount(keys.place, train[owner], len(keys.hashes)).astype(np.uint32)
+        return group, Keys(word >> np.uint64(GROUP_BITS) << np.uint64(GROUP_BITS) | group.astype(np.uint64), buckets, GROUP_BITS)
+
+    def trained(table: pa.RecordBatch, owner: np.ndarray) -> np.ndarray:
+        return ~table.column("held_out").to_numpy(zero_copy_only=False)[owner]
+
+    def ask_pairs(table: pa.RecordBatch, _notes: bytes, _answers: dict, buckets: int) -> tuple[bytes, list[tuple[int, bytes]]]:
+        _, _, owner, word, before = tokens(table)
+        keys = pair_keys(word, before, buckets)
+        counts = np.bincount(keys.place, trained(table, owner), len(keys.hashes)).astype(np.uint32)
+        return b"", [(i, np.uint32(buckets).tobytes() + to_planes(keys.hashes[x], 8) + _pack(counts[x])) for i, x in keys.parts()]
+
+    def answer_pairs(questions: list[bytes]) -> list[bytes]:
+        """Of each pair, the discounted customers, and the tables that the asking block's customers opened."""
+        buckets = int(np.frombuffer(questions[0], np.uint32, 1)[0])
+        sizes = [(len(q) - 4) // 12 for q in questions]
+        parts = [from_planes(q[4 : 4 + 8 * n], 8) for q, n in zip(questions, sizes, strict=True)]
+        counts = np.concatenate([_unpack(q[4 + 8 * n :], np.uint32)[0] for q, n in zip(questions, sizes, strict=True)]).astype(np.int64)
+        hashes = np.concatenate(parts)
+        order, starts, dish = groups(hashes)
+        key = hashes[order][starts]
+        served = np.add.reduceat(counts[order], starts)
+        context, word = (np.unique(x, return_inverse=True)[1] for x in (key >> np.uint64(32), (key >> np.uint64(32) ^ key) & np.uint64(0xFFFFFFFF)))
+        rng = np.random.default_rng(int(key[0] % np.uint64(1 << 32)))
+        tables = (served > 0).astype(float)
+        # Other pairs of a word are here by chance, one in so many buckets, and stand for those elsewhere.
+        everywhere = lambda x: buckets * (np.bincount(x, tables)[x] - tables) + tables
+        for _ in range(3):
+            chance = everywhere(word) / max(buckets * tables.sum(), 1)
+            tables = seat(served, (STRENGTH + DISCOUNT * everywhere(context)) * chance + 1e-9, rng)
+        own, opened = np.empty(len(counts), np.float32), np.empty(len(counts), np.uint32)
+        own[order] = (served - DISCOUNT * tables)[dish]
+        opened[order] = deal(tables, counts[order], starts, dish, rng)
+        return [_pack(a, b) for a, b in zip(split_like(own, parts), split_like(opened, parts), strict=True)]
+
+    def ask(table: pa.RecordBatch, _notes: bytes, answers: dict[int, bytes], buckets: int) -> tuple[bytes, list[tuple[int, bytes]]]:
+        _, found, owner, word, before = tokens(table)
+        pairs, train = pair_keys(word, before, buckets), trained(table, owner)
+        own, opened = np.zeros(len(pairs.hashes), np.float32), np.zeros(len(pairs.hashes), np.uint32)
+        for bucket, part in pairs.parts():
+            own[part], opened[part] = _unpack(answers[bucket], np.float32, np.uint32)
+        order = np.argsort(pairs.place, kind="stable")
+        dish = pairs.place[order]
+        customers = np.empty(len(owner), np.int64)  # tokens that opened a table are customers without context
+        customers[order] = deal(opened, train[order].astype(np.int64), np.searchsorted(dish, np.arange(len(own))), dish, np.random.default_rng(len(owner)))
+        _, keys = word_keys(found, owner, word, buckets)
+        counts = [np.bincount(x, n, len(keys.hashes)).astype(np.uint32) for x, n in ((keys.place, train), (keys.place, customers), (keys.place[before], customers))]
         parts = [slice(a, b) for a, b in zip(keys.first[:-1], keys.first[1:], strict=True)]
-        return b"", [(i, keys.hashes[x].tobytes() + counts[x].tobytes()) for i, x in enumerate(parts)]  # all are asked, for their totals
+        notes = pa.compress(_pack(own), codec="zstd", asbytes=True)
+        return notes, [(i, to_planes(keys.hashes[x], 8) + _pack(*(c[x] for c in counts))) for i, x in enumerate(parts)]  # all are asked, for their totals
 
     def answer(questions: list[bytes]) -> list[bytes]:
-        parts = [np.frombuffer(q, np.uint64, len(q) // 12) for q in questions]
-        counts = np.concatenate([np.frombuffer(q, np.uint32, offset=len(q) // 12 * 8) for q in questions]).astype(np.int64)
+        parts = [from_planes(q[: len(q) // 20 * 8], 8) for q in questions]
+        counts, customers, opened = (np.concatenate(x).astype(np.int64) for x in zip(*(_unpack(q[len(q) // 20 * 8 :], *[np.uint32] * 3) for q in questions), strict=True))
         if not len(counts):
             return [np.zeros(_HEAD).tobytes()] * len(parts)
         order, starts, dish = groups(np.concatenate(parts))
         key = np.concatenate(parts)[order][starts]
-        served = np.add.reduceat(counts[order], starts)  # by group and word
+        seen, served, followed = (np.add.reduceat(x[order], starts) for x in (counts, customers, opened))  # by group and word
         group = (key & np.uint64(GROUPS - 1)).astype(np.int64)
         word = np.cumsum(np.diff(key >> np.uint64(GROUP_BITS), prepend=np.uint64(0)) != 0)
         word -= word[0]
-        total = np.bincount(word, served).astype(np.int64)
+        total, guests, followed = (np.bincount(word, x) for x in (seen, served, followed))
         rng = np.random.default_rng(int(key[0] % np.uint64(1 << 32)))
         tables = (served > 0).astype(float)
         for _ in range(3):
-            opened = np.bincount(group, tables, GROUPS)
-            tables = seat(served, DISCOUNT * opened[group] * total[word] / max(total.sum(), 1) + 1e-9, rng)
+            at_group = np.bincount(group, tables, GROUPS)
+            tables = seat(served, DISCOUNT * at_group[group] * guests[word] / max(guests.sum(), 1) + 1e-9, rng)
         asked_for = np.bincount(word, tables)  # a table of a group is a customer of the shared parent
         head = np.concatenate([
             [total.sum(), (total > 0).sum(), asked_for.sum()], np.bincount(group, served, GROUPS), np.bincount(group, tables, GROUPS),
         ]).astype(np.float64).tobytes()
-        columns = total[word], (served - DISCOUNT * tables).astype(np.float32), np.maximum(asked_for - DISCOUNT, 0)[word].astype(np.float32)
+        columns = total[word].astype(np.uint32), followed[word].astype(np.uint32), (served - DISCOUNT * tables).astype(np.float32), np.maximum(asked_for - DISCOUNT, 0)[word].astype(np.float32)
         back = np.empty(len(counts), np.int64)
         back[order] = dish
-        return [head + b"".join(c[x].tobytes() for c in columns) for x in split_like(back, parts)]
+        return [head + _pack(*(c[x] for c in columns)) for x in split_like(back, parts)]
 
-    def finish(table: pa.RecordBatch, _notes: bytes, answers: dict[int, bytes], buckets: int) -> pa.RecordBatch:
-        block, found, owner, group, keys = tokens(table, buckets)
+    def finish(table: pa.RecordBatch, notes: bytes, answers: dict[int, bytes], buckets: int) -> pa.RecordBatch:
+        block, found, owner, word, before = tokens(table)
+        pairs = pair_keys(word, before, buckets)
+        group, keys = word_keys(found, owner, word, buckets)
         head = sum(np.frombuffer(x, np.float64, _HEAD) for x in answers.values())
         (total, distinct, asked_for), guests, tables = head[:3], head[3 : 3 + GROUPS], head[3 + GROUPS :]
-        seen, own, shared = np.zeros(len(keys.hashes), np.int64), np.zeros(len(keys.hashes)), np.zeros(len(keys.hashes))
+        seen, followed, own, shared = np.zeros((4, len(keys.hashes)))
         for bucket, part in keys.parts():
-            n, raw = part.stop - part.start, answers[bucket][8 * _HEAD :]
-            seen[part], own[part], shared[part] = np.frombuffer(raw, np.int64, n), np.frombuffer(raw, np.float32, n, 8 * n), np.frombuffer(raw, np.float32, n, 12 * n)
+            seen[part], followed[part], own[part], shared[part] = _unpack(answers[bucket][8 * _HEAD :], np.uint32, np.uint32, np.float32, np.float32)
         at = np.zeros(len(keys.hashes), np.int64)  # one token of each key
         at[keys.place] = np.arange(len(owner))
         start, end = (np.concatenate([x, np.zeros(len(block), np.int64)]) for x in (found.start, found.end))
         chance = model.value.spell(block.data, start[at], end[at])
         chance = (shared + (STRENGTH + DISCOUNT * distinct) * chance) / (STRENGTH + asked_for)
         chance = (own + (STRENGTH + DISCOUNT * tables[group[at]]) * chance) / (STRENGTH + guests[group[at]])
+        after = _unpack(pa.decompress(notes, 4 * len(pairs.hashes), codec="zstd", asbytes=True), np.float32)[0][pairs.place]
+        context = keys.place[before]  # every token has one before it, so a word's count is that of its restaurant's customers
+        in_context = (after + (STRENGTH + DISCOUNT * followed[context]) * chance[keys.place]) / (STRENGTH + seen[context])
         count = np.diff(found.first) + 1
         base = np.bincount(owner, np.log10(seen + 1.0)[keys.place], len(block)) - count * np.log10(total + distinct + 1)
-        score = np.bincount(owner, np.log10(chance)[keys.place], len(block)) - np.log10(GROUPS)  # the group itself is one in so many
+        score = np.bincount(owner, np.log10(in_context), len(block)) - np.log10(GROUPS)  # the group itself is one in so many
         known = np.bincount(owner[seen[keys.place] > 0], minlength=len(block))
         return pa.RecordBatch.from_arrays(
             [table.column("doc_id"), table.column("held_out"), pa.array(count), pa.array(known), pa.array(np.full(len(block), int(total))), pa.array(base), pa.array(score)],
@@ -245,7 +327,7 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
         )
 
     schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return exchange(rows, [(ask, answer)], finish, schema)
+    return exchange(rows, [(ask_pairs, answer_pairs), (ask, answer)], finish, schema)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

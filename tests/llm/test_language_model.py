@@ -45,6 +45,22 @@ def test_beats_unigrams_on_held_out_rows(spark):
     assert sums[0] > sums[1]
 
 
+def test_shuffled_words_score_lower(spark):
+    rng = random.Random(3)
+    names = sentence(rng, 30).split()
+    follow = {w: rng.sample(names, 3) for w in names}
+    rows = []
+    for _ in range(200):
+        words = [rng.choice(names)]
+        while len(words) < 60:
+            words.append(rng.choice(follow[words[-1]]))
+        rows.append(" ".join(words))
+    shuffled = [" ".join(rng.sample(x.split(), 60)) for x in rows[:20]]  # scrambled for the test
+    docs = documents(spark, rows + shuffled).withColumn("test", (F.col("doc_id") <= 20) | (F.col("doc_id") > 200))
+    score = {r.doc_id: r.score for r in language_model.score_texts(docs, "test").collect()}
+    assert all(score[i] > score[200 + i] + 5 for i in range(1, 21))
+
+
 def test_empty_table(spark):
     docs = documents(spark, ["a"]).limit(0).withColumn("test", F.lit(False))
     assert language_model.score_texts(docs, "test").count() == 0
