@@ -172,7 +172,7 @@ def split_like(values: np.ndarray, parts: list[np.ndarray]) -> list[np.ndarray]:
 
 
 def to_planes(values: np.ndarray, width: int) -> bytes:
-    """Sorted values as differences, byte by byte, which compresses well."""
+    """Values below 256 ** width as differences, byte by byte, which compresses well if they are nearly sorted."""
     steps = np.diff(values, prepend=np.uint64(0))
     return np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8)[:, :width].T).tobytes()
 
@@ -181,4 +181,5 @@ def from_planes(payload: bytes, width: int) -> np.ndarray:
     planes = np.frombuffer(payload, np.uint8).reshape(width, -1)
     steps = np.zeros((planes.shape[1], 8), np.uint8)
     steps[:, :width] = planes.T
-    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64)
+    # A value may be less than the one before; its difference was cut to `width` bytes, and so is the sum.
+    return np.cumsum(steps.view(np.uint64).ravel(), dtype=np.uint64) & np.uint64((1 << 8 * width) - 1)

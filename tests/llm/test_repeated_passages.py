@@ -3,10 +3,12 @@
 import random
 from collections import Counter
 
+import numpy as np
 from odd_rows import documents, odd_texts, sentence
 from test_classifiers import split
 
 from reelfit.llm import repeated_passages
+from reelfit.llm.exchange import from_planes, to_planes
 
 
 def expected(texts, window):
@@ -27,3 +29,8 @@ def test_passages_match_brute_force(spark):
         got = repeated_passages.remove_repeated_passages(documents(spark, texts).repartition(5), window=window).collect()
         assert {r.doc_id: tuple(r)[1:] for r in got} == expected(texts, window) and len(got) == len(texts)
     assert repeated_passages.remove_repeated_passages(documents(spark, texts).limit(0)).count() == 0
+
+
+def test_falling_values_survive_packing():
+    values = np.array([5, 1 << 39 | 3, 1 << 39 | 1, (1 << 40) - 1], np.uint64)  # the third has the same hash, but lower flags
+    assert (from_planes(to_planes(values, 5), 5) == values).all()
