@@ -6,8 +6,9 @@ context. Of those there are a fixed number: texts fall into groups by their most
 frequent word, which tells languages and registers apart. All groups share a
 parent restaurant, and new words come to that one spelled out by letters. Spelling has restaurants of its own: one for each context
 of three letters, whose parent is the context without its oldest letter. How
-customers sit at tables is sampled by Gibbs sweeps, and predictive probabilities
-of several sweeps are averaged.
+customers sit at tables is sampled by Gibbs sweeps. Letters average the predictive
+probabilities of several sweeps; words average the tables, in which each
+restaurant's probabilities are linear.
 
 Word counts cover all training texts and stay distributed by word. Only the
 spelling model is broadcast: letters are grouped into a fixed number of classes,
@@ -16,7 +17,7 @@ which bounds its size whatever the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -105,6 +106,16 @@ def seat(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> n
     return tables
 
 
+def sweep_tables(customers: np.ndarray, pull: Callable[[np.ndarray], np.ndarray], rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Each dish's tables after the last sweep, and their mean over the sweeps after burn-in; `pull` is given the present tables."""
+    tables, mean = (customers > 0).astype(np.float64), np.zeros(len(customers))
+    for sweep in range(SWEEPS):
+        tables = seat(customers, pull(tables), rng)
+        if sweep >= BURN_IN:
+            mean += tables / (SWEEPS - BURN_IN)
+    return tables, mean
+
+
 def deal(tables: np.ndarray, customers: np.ndarray, first: np.ndarray, dish: np.ndarray, rng: np.random.Generator) -> np.ndarray:
     """How many of each dish's tables every party opened, drawn in proportion to its customers.
 
@@ -235,7 +246,7 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
         return b"", [(i, np.uint32(buckets).tobytes() + to_planes(keys.hashes[x], 8) + _pack(counts[x])) for i, x in keys.parts()]
 
     def answer_pairs(questions: list[bytes]) -> list[bytes]:
-        """Of each pair, the discounted customers, and the tables that the asking block's customers opened."""
+        """Of each pair, the discounted customers, tables for each customer, and those that the asking block's customers opened at last."""
         buckets = int(np.frombuffer(questions[0], np.uint32, 1)[0])
         sizes = [(len(q) - 4) // 12 for q in questions]
         parts = [from_planes(q[4 : 4 + 8 * n], 8) for q, n in zip(questions, sizes, strict=True)]
@@ -246,36 +257,36 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
         served = np.add.reduceat(counts[order], starts)
         context, word = (np.unique(x, return_inverse=True)[1] for x in (key >> np.uint64(32), (key >> np.uint64(32) ^ key) & np.uint64(0xFFFFFFFF)))
         rng = np.random.default_rng(int(key[0] % np.uint64(1 << 32)))
-        tables = (served > 0).astype(float)
         # Other pairs of a word are here by chance, one in so many buckets, and stand for those elsewhere.
-        everywhere = lambda x: buckets * (np.bincount(x, tables)[x] - tables) + tables
-        for _ in range(3):
-            chance = everywhere(word) / max(buckets * tables.sum(), 1)
-            tables = seat(served, (STRENGTH + DISCOUNT * everywhere(context)) * chance + 1e-9, rng)
-        own, opened = np.empty(len(counts), np.float32), np.empty(len(counts), np.uint32)
-        own[order] = (served - DISCOUNT * tables)[dish]
+        everywhere = lambda x, tables: buckets * (np.bincount(x, tables)[x] - tables) + tables
+        pull = lambda t: (STRENGTH + DISCOUNT * everywhere(context, t)) * everywhere(word, t) / max(buckets * t.sum(), 1) + 1e-9
+        tables, mean = sweep_tables(served, pull, rng)
+        own, rate, opened = np.empty(len(counts), np.float32), np.empty(len(counts), np.float32), np.empty(len(counts), np.uint32)
+        own[order], rate[order] = (served - DISCOUNT * mean)[dish], (mean / np.maximum(served, 1))[dish]
         opened[order] = deal(tables, counts[order], starts, dish, rng)
-        return [_pack(a, b) for a, b in zip(split_like(own, parts), split_like(opened, parts), strict=True)]
+        return [_pack(*x) for x in zip(*(split_like(x, parts) for x in (own, rate, opened)), strict=True)]
 
     def ask(table: pa.RecordBatch, _notes: bytes, answers: dict[int, bytes], buckets: int) -> tuple[bytes, list[tuple[int, bytes]]]:
         _, found, owner, word, before = tokens(table)
         pairs, train = pair_keys(word, before, buckets), trained(table, owner)
-        own, opened = np.zeros(len(pairs.hashes), np.float32), np.zeros(len(pairs.hashes), np.uint32)
+        own, rate, opened = (np.zeros(len(pairs.hashes), x) for x in (np.float32, np.float32, np.uint32))
         for bucket, part in pairs.parts():
-            own[part], opened[part] = _unpack(answers[bucket], np.float32, np.uint32)
+            own[part], rate[part], opened[part] = _unpack(answers[bucket], np.float32, np.float32, np.uint32)
         order = np.argsort(pairs.place, kind="stable")
         dish = pairs.place[order]
         customers = np.empty(len(owner), np.int64)  # tokens that opened a table are customers without context
         customers[order] = deal(opened, train[order].astype(np.int64), np.searchsorted(dish, np.arange(len(own))), dish, np.random.default_rng(len(owner)))
         _, keys = word_keys(found, owner, word, buckets)
-        counts = [np.bincount(x, n, len(keys.hashes)).astype(np.uint32) for x, n in ((keys.place, train), (keys.place, customers), (keys.place[before], customers))]
+        counts = [np.bincount(keys.place, x, len(keys.hashes)).astype(np.uint32) for x in (train, customers)]
+        counts.append(np.bincount(keys.place[before], train * rate[pairs.place], len(keys.hashes)).astype(np.float32))
         parts = [slice(a, b) for a, b in zip(keys.first[:-1], keys.first[1:], strict=True)]
         notes = pa.compress(_pack(own), codec="zstd", asbytes=True)
         return notes, [(i, to_planes(keys.hashes[x], 8) + _pack(*(c[x] for c in counts))) for i, x in enumerate(parts)]  # all are asked, for their totals
 
     def answer(questions: list[bytes]) -> list[bytes]:
         parts = [from_planes(q[: len(q) // 20 * 8], 8) for q in questions]
-        counts, customers, opened = (np.concatenate(x).astype(np.int64) for x in zip(*(_unpack(q[len(q) // 20 * 8 :], *[np.uint32] * 3) for q in questions), strict=True))
+        columns = zip(*(_unpack(q[len(q) // 20 * 8 :], np.uint32, np.uint32, np.float32) for q in questions), strict=True)
+        counts, customers, opened = (np.concatenate(x).astype(k) for x, k in zip(columns, (np.int64, np.int64, np.float64), strict=True))
         if not len(counts):
             return [np.zeros(_HEAD).tobytes()] * len(parts)
         order, starts, dish = groups(np.concatenate(parts))
@@ -286,15 +297,13 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
         word -= word[0]
         total, guests, followed = (np.bincount(word, x) for x in (seen, served, followed))
         rng = np.random.default_rng(int(key[0] % np.uint64(1 << 32)))
-        tables = (served > 0).astype(float)
-        for _ in range(3):
-            at_group = np.bincount(group, tables, GROUPS)
-            tables = seat(served, DISCOUNT * at_group[group] * guests[word] / max(guests.sum(), 1) + 1e-9, rng)
-        asked_for = np.bincount(word, tables)  # a table of a group is a customer of the shared parent
+        pull = lambda t: DISCOUNT * np.bincount(group, t, GROUPS)[group] * guests[word] / max(guests.sum(), 1) + 1e-9
+        _, mean = sweep_tables(served, pull, rng)
+        asked_for = np.bincount(word, mean)  # a table of a group is a customer of the shared parent
         head = np.concatenate([
-            [total.sum(), (total > 0).sum(), asked_for.sum()], np.bincount(group, served, GROUPS), np.bincount(group, tables, GROUPS),
+            [total.sum(), (total > 0).sum(), asked_for.sum()], np.bincount(group, served, GROUPS), np.bincount(group, mean, GROUPS),
         ]).astype(np.float64).tobytes()
-        columns = total[word].astype(np.uint32), followed[word].astype(np.uint32), (served - DISCOUNT * tables).astype(np.float32), np.maximum(asked_for - DISCOUNT, 0)[word].astype(np.float32)
+        columns = total[word].astype(np.uint32), followed[word].astype(np.float32), (served - DISCOUNT * mean).astype(np.float32), np.maximum(asked_for - DISCOUNT, 0)[word].astype(np.float32)
         back = np.empty(len(counts), np.int64)
         back[order] = dish
         return [head + _pack(*(c[x] for c in columns)) for x in split_like(back, parts)]
@@ -307,7 +316,7 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
         (total, distinct, asked_for), guests, tables = head[:3], head[3 : 3 + GROUPS], head[3 + GROUPS :]
         seen, followed, own, shared = np.zeros((4, len(keys.hashes)))
         for bucket, part in keys.parts():
-            seen[part], followed[part], own[part], shared[part] = _unpack(answers[bucket][8 * _HEAD :], np.uint32, np.uint32, np.float32, np.float32)
+            seen[part], followed[part], own[part], shared[part] = _unpack(answers[bucket][8 * _HEAD :], np.uint32, np.float32, np.float32, np.float32)
         at = np.zeros(len(keys.hashes), np.int64)  # one token of each key
         at[keys.place] = np.arange(len(owner))
         start, end = (np.concatenate([x, np.zeros(len(block), np.int64)]) for x in (found.start, found.end))

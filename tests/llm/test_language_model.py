@@ -61,6 +61,12 @@ def test_shuffled_words_score_lower(spark):
     assert all(score[i] > score[200 + i] + 5 for i in range(1, 21))
 
 
+def test_tables_are_averaged_over_sweeps():
+    last, mean = language_model.sweep_tables(np.full(2000, 40), lambda t: np.full(len(t), 3.0), np.random.default_rng(1))
+    assert abs(last.mean() - mean.mean()) < 0.3
+    assert mean.std() < 0.6 * last.std()
+
+
 def test_empty_table(spark):
     docs = documents(spark, ["a"]).limit(0).withColumn("test", F.lit(False))
     assert language_model.score_texts(docs, "test").count() == 0
