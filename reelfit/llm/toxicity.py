@@ -6,7 +6,8 @@ characters, gaps or an unknown ending. A support vector machine is trained over
 a Nyström map: kernel values against a set of landmark words. The kernel is an
 inner product, so the trained machine folds into one weight per subsequence and
 scoring a word needs no further kernel evaluation. A document is as toxic as
-its most toxic word.
+its most toxic word. Runs of very short words also count as one word, because an
+insult may be gapped by spaces.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ SAMPLE_ROWS = 1200
 LANDMARKS = 256
 #: Words of non-toxic rows used as counterexamples.
 NEGATIVES = 6000
+#: Most bytes of the words that are joined, and the fewest words of a run. Single letters are also joined apart from longer neighbours.
+SHORT_WORDS, LEAST_JOINED = (1, 2), 3
 #: A mark put before each word, so that beginnings count as context.
 _EDGE = 1
 
@@ -95,6 +98,19 @@ def _fit_svm(inputs: np.ndarray, labels: np.ndarray, penalty: float = 1e-3, step
     return weights
 
 
+def joined_words(block: texts.Texts, found: texts.Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of very short words without the spaces between them: marked letters, where each run begins, and its text."""
+    size = found.end - found.start
+    for most in SHORT_WORDS:
+        start, end, _ = texts.runs(size <= most, found.first)
+        long_enough = end - start >= LEAST_JOINED
+        start, end = start[long_enough], end[long_enough]
+        inside = np.repeat(start - np.cumsum(end - start) + (end - start), end - start) + np.arange((end - start).sum())
+        letters = np.repeat(found.start[inside] - np.cumsum(size[inside]) + size[inside], size[inside]) + np.arange(size[inside].sum())
+        upto = np.concatenate([[0], np.cumsum(size[inside])])[np.concatenate([[0], np.cumsum(end - start)])]
+        yield *texts.marked_spans(block.data[letters], upto[:-1], upto[1:], _EDGE), found.text[start]
+
+
 class ToxicityModel:
     """Weight of every subsequence slot; a text scores by its highest-scoring word."""
 
@@ -116,16 +132,24 @@ class ToxicityModel:
         scores = self.word_scores(*texts.marked_spans(block.data, found.start[at], found.end[at], _EDGE))
         best = np.full(len(block), -1.0)
         np.maximum.at(best, found.text, scores[place])
+        for data, first, text in joined_words(block, found):
+            np.maximum.at(best, text, self.word_scores(data, first))
         return best
 
     def score(self, block: texts.Texts) -> np.ndarray:
         return sigmoid(self.slope * self.raw_scores(block) + self.offset)
 
 
+def _with_joined(words: list[str]) -> list[str]:
+    """The distinct words of a text, and its runs of very short words as one word each."""
+    runs = (list(run) for most in SHORT_WORDS for short, run in groupby(words, lambda w: len(w.encode()) <= most) if short)
+    return sorted({*words, *("".join(x) for x in runs if len(x) >= LEAST_JOINED)})
+
+
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lowered = (x.translate(_LOWER) for x in batch.column(1).to_pylist())
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([sorted(set(x.split())) for x in lowered], pa.list_(pa.string()))], ["label", "words"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([_with_joined(x.split()) for x in lowered], pa.list_(pa.string()))], ["label", "words"])
 
 
 _LOWER = {i: i + 32 for i in range(65, 91)}

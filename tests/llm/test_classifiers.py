@@ -76,16 +76,16 @@ def test_toxicity_on_held_out_rows(spark):
     rng = random.Random(3)
     insults = ["scoundrel", "dimwit", "wretchy", "blockhead"]  # made up for the test
     texts = []
-    for i in range(400):
+    for i in range(440):
         w = sentence(rng, 60).split()
         if i % 4 == 0:
             bad = rng.choice(insults)
-            w[rng.randrange(60)] = bad if i < 320 else bad[:4] + "-" + bad[4:]
+            w[rng.randrange(60)] = bad if i < 320 else bad[:4] + "-" + bad[4:] if i < 400 else " ".join(bad)
         texts.append(" ".join(w))
     docs = documents(spark, texts)
     labels = spark.createDataFrame([(i + 1, int(i % 4 == 0)) for i in range(240)], "doc_id long, toxic int")
     got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()}
-    right = [got[i + 1] == int(i % 4 == 0) for i in range(240, 400)]
+    right = [got[i + 1] == int(i % 4 == 0) for i in range(240, 440)]
     assert sum(right) >= 0.97 * len(right)
 
 
