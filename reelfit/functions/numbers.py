@@ -9,15 +9,11 @@ those two renderers work on Arrow batches and are used only in report sinks.
 
 from __future__ import annotations
 
-import math
-from decimal import ROUND_HALF_UP, Decimal, localcontext
-
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf, pandas_udf
+from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import StringType
 
 # A decimal number: optional sign, digits with optional point and fraction
@@ -48,16 +44,27 @@ def strip_both(text: Column, chars: str = " \t\r") -> Column:
     return F.btrim(text, F.lit(chars))
 
 
-def _six_decimals(x: float) -> str | None:
-    """Shortest round-trip decimal of x, rounded half up to six places."""
-    if x is None or (isinstance(x, float) and math.isnan(x)):
-        return "NaN"
-    if math.isinf(x):
-        return "Infinity" if x > 0 else "-Infinity"
-    with localcontext() as ctx:
-        ctx.prec = 400
-        rounded = Decimal(repr(float(x))).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
-    return f"{rounded:f}"
+def six_decimal_texts(x: pa.Array) -> pa.Array:
+    """Render doubles with exactly six decimals, the shortest round-trip decimal rounded half up; null gives ``NaN``.
+
+    Below 1e17 the decimals are rounded as 256-bit numbers; from there on a
+    double has none, and its digits are only filled up with zeros.
+    """
+    size = pc.abs(x)
+    small, finite = pc.less(size, 1e17), pc.is_finite(size)
+    digits = size.cast(pa.string())
+    # Nothing below 1e-7 rounds up to a sixth decimal.
+    exact = pc.if_else(pc.and_(small, pc.greater_equal(size, 1e-7)), digits, "0").cast(pa.decimal256(50, 24))
+    rounded = pc.round(exact, 6, "half_towards_infinity").cast(pa.decimal256(50, 6)).cast(pa.string())
+
+    parts = pc.extract_regex(digits, r"^(?P<whole>[0-9]+)(?:\.(?P<fraction>[0-9]+))?e\+?(?P<power>[0-9]+)$")
+    whole, fraction, power = (pc.struct_field(parts, i) for i in range(3))
+    zeros = pc.max_element_wise(pc.subtract(power.cast(pa.int32()), pc.binary_length(fraction)), 0)
+    large = pc.binary_join_element_wise(whole, fraction, pc.binary_repeat("0", zeros), ".000000", "")
+
+    sign = pc.if_else(pc.starts_with(x.cast(pa.string()), "-"), "-", "")
+    text = pc.binary_join_element_wise(sign, pc.if_else(small, rounded, pc.if_else(finite, large, "Infinity")), "")
+    return pc.if_else(pc.fill_null(pc.is_nan(x), True), "NaN", text)
 
 
 def java_texts(x: pa.Array) -> pa.Array:
@@ -91,7 +98,7 @@ def java_double_text(x: pa.Array) -> pa.Array:
     return java_texts(x)
 
 
-@pandas_udf(StringType())
-def six_decimal_text(x: pd.Series) -> pd.Series:
-    """Render doubles with exactly six decimals; null renders as ``NaN``."""
-    return x.map(_six_decimals).astype(object)
+@arrow_udf(StringType())
+def six_decimal_text(x: pa.Array) -> pa.Array:
+    """:func:`six_decimal_texts` of a double column."""
+    return six_decimal_texts(x)

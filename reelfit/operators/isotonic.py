@@ -3,103 +3,121 @@
 Fit
     1. Pool rows with equal feature values: ``groupBy(feature)`` with map-side
        partial sums (count, weight, weighted label sum).
-    2. Range-partition the distinct values and run pool-adjacent-violators
-       (PAV) inside each partition over its sorted values, streaming batch by
-       batch; only the surviving blocks leave the task.
+    2. Range-partition the distinct values and pool adjacent violators inside
+       each partition, whole arrays at a time; only the surviving blocks leave
+       the task.
     3. Find the stretches that pool across partition borders. The driver walks
        over summaries of block runs, at most ``PIECES`` for each run it has to
        look into; a run is looked into only when a stretch ends inside it. There
-       is at most one stretch per border; an ordinary aggregation sums each.
+       is at most one stretch per border, so a partition takes part in two of
+       them at most: an equality join by partition tells each block its stretch,
+       and an ordinary aggregation sums them.
     4. The fitted function is the piecewise-linear interpolation through the
        block end points ("knots"), constant beyond both ends.
 
 A decreasing fit is the increasing fit of the negated labels, negated back.
 
-Scoring and the per-value fit both read the knots with an as-of lookup: a
-``Bucketizer`` binary search assigns each query to its knot segment, and the
-segment table joins back by index. The knot table is read and broadcast only
-when it has at most ``MAX_INLINE_KNOTS`` rows (a bounded read checks this);
-beyond it, queries and segments meet through a shuffled equi-join on coarse
-quantile buckets.
+Scoring and the per-value fit both read the knots with an as-of lookup, the same
+for a model of any size. Quantiles of the asked values cut the line into ranges
+of about equally many rows; every range gets the knots inside it and the one that
+reaches into it from the left, and an ordered pass over the range carries the
+last knot to each asked value. A value frequent enough to fill several ranges is
+dealt over all of them.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from reelfit.config import ensure_checkpoint_dir
 
 PIECES = 256
-MAX_INLINE_KNOTS = 200_000
-COARSE_KNOTS_PER_BUCKET = 256
-MAX_COARSE_BUCKETS = 50_000
-
-BLOCK_SCHEMA = StructType(
-    [
-        StructField("part", LongType(), False),
-        StructField("place", LongType(), False),
-        StructField("lo", DoubleType(), False),
-        StructField("hi", DoubleType(), False),
-        StructField("w", DoubleType(), False),
-        StructField("s", DoubleType(), False),
-    ]
-)
-
-
-class _Stack:
-    """PAV block stack: blocks stay strictly increasing in mean."""
-
-    def __init__(self) -> None:
-        self.lo: list[float] = []
-        self.hi: list[float] = []
-        self.w: list[float] = []
-        self.s: list[float] = []
-
-    def push(self, lo: float, hi: float, w: float, s: float) -> None:
-        while self.w and self.s[-1] / self.w[-1] >= s / w:
-            lo = self.lo.pop()
-            w += self.w.pop()
-            s += self.s.pop()
-            self.hi.pop()
-        self.lo.append(lo)
-        self.hi.append(hi)
-        self.w.append(w)
-        self.s.append(s)
-
-    def frame(self, part: int) -> pd.DataFrame:
-        return pd.DataFrame(
-            {
-                "part": np.full(len(self.w), part, dtype="int64"),
-                "place": np.arange(len(self.w), dtype="int64"),
-                "lo": self.lo,
-                "hi": self.hi,
-                "w": self.w,
-                "s": self.s,
-            }
-        )
+#: Relative accuracy of the quantiles that cut the asked values into ranges, as a share of one range.
+RANGE_ERROR = 0.25
+
+BLOCK_SCHEMA = "part long, place long, lo double, hi double, w double, s double"
+
 
+def _first_at_least(values: np.ndarray, level: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """For each level, the first place in start..end whose value reaches it, else end; values rise there."""
+    start, end = start.copy(), end.copy()
+    while (start < end).any():
+        middle = np.minimum((start + end) // 2, len(values) - 1)
+        reached = (start >= end) | (values[middle] >= level)
+        end = np.where(reached & (start < end), middle, end)
+        start = np.where(reached, start, middle + 1)
+    return start
 
-def _pool_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """PAV over one range partition whose rows arrive sorted by value."""
-    stack = _Stack()
-    part = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        part = int(pdf["part"].iloc[0])
-        for v, w, s in zip(pdf["v"].to_numpy(), pdf["w"].to_numpy(), pdf["s"].to_numpy()):
-            stack.push(float(v), float(v), float(w), float(s))
-    if part is not None:
-        yield stack.frame(part)
+
+def pool(w: np.ndarray, s: np.ndarray) -> np.ndarray:
+    """Where the blocks of the best non-decreasing fit begin, for weights w and weighted label sums s in order.
+
+    The means fall apart into rising runs. Neighbouring runs are merged two by
+    two, all pairs at once, so about half of the falls are gone after each turn.
+    Two rising runs meet in one pooled block. Its mean is where the surplus of the
+    left blocks above it makes up for the deficit of the right blocks below it, and
+    as that balance falls with the level, a binary search finds both ends.
+    """
+    first = np.arange(len(w))
+    while True:
+        mean = s / w
+        starts = np.flatnonzero(mean[1:] <= mean[:-1]) + 1
+        if not len(starts):
+            return first
+        left, middle = np.concatenate([[0], starts])[::2][: (len(starts) + 1) // 2], starts[::2]
+        right = np.concatenate([starts, [len(w)]])[1::2]
+        sums_w, sums_s = (np.concatenate([[0.0], np.cumsum(x)]) for x in (w, s))
+
+        def balance(place: np.ndarray) -> np.ndarray:
+            level = mean[place]
+            a, b = _first_at_least(mean, level, left, middle), _first_at_least(mean, level, middle, right)
+            return sums_s[b] - sums_s[a] - level * (sums_w[b] - sums_w[a])
+
+        def first_with(low: np.ndarray, high: np.ndarray, below_zero: bool) -> np.ndarray:
+            while (low < high).any():
+                place = np.minimum((low + high) // 2, len(w) - 1)
+                value = balance(place)
+                found = value < 0 if below_zero else value <= 0
+                low, high = np.where(found | (low >= high), low, place + 1), np.where(found & (low < high), place, high)
+            return low
+
+        begins = np.minimum(first_with(left, middle - 1, False), middle - 1)
+        ends = np.maximum(first_with(middle + 1, right, True), middle + 1)
+        inside = np.zeros(len(w) + 1, np.int64)
+        inside[begins + 1] += 1
+        inside[ends] -= 1
+        kept = np.flatnonzero(np.cumsum(inside[:-1]) == 0)
+        first, w, s = first[kept], np.add.reduceat(w, kept), np.add.reduceat(s, kept)
+
+
+def _pool_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks of one range partition, whose rows (part, v, w, s) arrive sorted by value."""
+    part, blocks = None, []
+    for batch in batches:
+        if batch.num_rows:
+            part = batch.column(0)[0].as_py()
+            v, w, s = (batch.column(i).to_numpy() for i in (1, 2, 3))
+            blocks.append(_pooled(v, v, w, s))
+    if blocks:
+        lo, hi, w, s = _pooled(*(np.concatenate(x) for x in zip(*blocks, strict=True)))
+        place = np.arange(len(lo))
+        columns = [np.full(len(lo), part), place, lo, hi, w, s]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["part", "place", "lo", "hi", "w", "s"])
+
+
+def _pooled(lo: np.ndarray, hi: np.ndarray, w: np.ndarray, s: np.ndarray) -> tuple[np.ndarray, ...]:
+    first = pool(w, s)
+    last = np.append(first[1:], len(w)) - 1
+    return lo[first], hi[last], np.add.reduceat(w, first), np.add.reduceat(s, first)
 
 
 class _Run(NamedTuple):
@@ -167,8 +185,26 @@ def value_table(points: DataFrame, feature: str, label: str, weight: str | None
     )
 
 
+def _stretches_by_part(parts: list[_Run], stretches: list[_Run]) -> list[tuple[int, float, float, float, float]]:
+    """For every partition that stretches reach into: up to where the left one reaches, from where the right one does, and where each begins."""
+    found: dict[int, list[float | None]] = {}
+    at = 0
+    for stretch in stretches:
+        while parts[at].hi < stretch.lo:
+            at += 1
+        here = at
+        while here < len(parts) and parts[here].lo <= stretch.hi:
+            # A stretch that begins inside this partition comes over its right border, any other over its left one.
+            begins_here = stretch.lo > parts[here].lo or here == at
+            row = found.setdefault(parts[here].part, [None] * 4)
+            row[1 if begins_here else 0] = stretch.lo if begins_here else stretch.hi
+            row[3 if begins_here else 2] = stretch.lo
+            here += 1
+    return [(part, *row) for part, row in found.items()]
+
+
 def pooled_blocks(values: DataFrame, increasing: bool = True, num_partitions: int | None = None) -> DataFrame:
-    """Final PAV blocks ``lo, hi, fitted`` of a distinct-value table (v, w, s)."""
+    """Final blocks ``lo, hi, fitted`` of a distinct-value table (v, w, s)."""
     spark = values.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sign = 1.0 if increasing else -1.0
@@ -176,22 +212,28 @@ def pooled_blocks(values: DataFrame, increasing: bool = True, num_partitions: in
         values.select("v", "w", (F.col("s") * F.lit(sign)).alias("s"))
         .repartitionByRange(parts, "v")
         .sortWithinPartitions("v")
-        .withColumn("part", F.spark_partition_id().cast("long"))
+        .select(F.spark_partition_id().cast("long").alias("part"), "v", "w", "s")
     )
-    blocks = ranged.mapInPandas(_pool_partition, BLOCK_SCHEMA).checkpoint(eager=True)
-    runs = _runs(blocks)
+    blocks = ranged.mapInArrow(_pool_partition, BLOCK_SCHEMA).checkpoint(eager=True)
+    whole = sorted(_runs(blocks), key=lambda r: r.lo)
+    runs = whole
     while True:
-        stretches, partly = _pool_runs(sorted(runs, key=lambda r: r.lo))
+        stretches, partly = _pool_runs(runs)
         if not partly:
             break
-        runs = [r for r in runs if r not in partly] + _runs(blocks, list(partly))
-    bounds = values.sparkSession.createDataFrame([(r.lo, r.hi) for r in stretches], "_from double, _to double")
-    placed = blocks.join(F.broadcast(bounds), F.col("lo").between(F.col("_from"), F.col("_to")), "left")
-    pooled = placed.where(F.col("_from").isNotNull()).groupBy("_from").agg(
+        runs = sorted([r for r in runs if r not in partly] + _runs(blocks, list(partly)), key=lambda r: r.lo)
+    reach = spark.createDataFrame(
+        _stretches_by_part(whole, stretches), "part long, left_to double, right_from double, left_stretch double, right_stretch double"
+    )
+    # At most one row for each partition.
+    placed = blocks.join(F.broadcast(reach), "part", "left").withColumn(
+        "stretch", F.when(F.col("lo") <= F.col("left_to"), F.col("left_stretch")).when(F.col("lo") >= F.col("right_from"), F.col("right_stretch"))
+    )
+    pooled = placed.where(F.col("stretch").isNotNull()).groupBy("stretch").agg(
         F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.sum("w").alias("w"), F.sum("s").alias("s")
     )
     columns = ["lo", "hi", (F.lit(sign) * F.col("s") / F.col("w")).alias("fitted")]
-    return placed.where(F.col("_from").isNull()).select(*columns).unionByName(pooled.select(*columns))
+    return placed.where(F.col("stretch").isNull()).select(*columns).unionByName(pooled.select(*columns))
 
 
 def knots_of(blocks: DataFrame) -> DataFrame:
@@ -202,145 +244,98 @@ def knots_of(blocks: DataFrame) -> DataFrame:
     return ends
 
 
-def _segment_value(x: str) -> F.Column:
-    lo_x, lo_f, hi_x, hi_f = (F.col(c) for c in ("_lo_x", "_lo_f", "_hi_x", "_hi_f"))
-    between = lo_f + (hi_f - lo_f) * (F.col(x) - lo_x) / (hi_x - lo_x)
-    return F.when(hi_x.isNull() | (F.col(x) == lo_x), lo_f).otherwise(between)
-
-
-def _inline_interpolate(spark: SparkSession, queries: DataFrame, x: str, knots: list[tuple[float, float]], out: str) -> DataFrame:
-    xs = [k[0] for k in knots]
-    fs = [k[1] for k in knots]
-    splits = [-math.inf, *xs, math.inf]
-    rows = [(0, xs[0], fs[0], None, None)]
-    rows += [(j, xs[j - 1], fs[j - 1], xs[j], fs[j]) for j in range(1, len(xs))]
-    rows.append((len(xs), xs[-1], fs[-1], None, None))
-    segments = spark.createDataFrame(rows, "_seg long, _lo_x double, _lo_f double, _hi_x double, _hi_f double")
-    tagged = Bucketizer(splits=splits, inputCol=x, outputCol="_segd", handleInvalid="keep").transform(queries)
-    tagged = tagged.withColumn("_seg", F.col("_segd").cast("long")).drop("_segd")
-    joined = tagged.join(F.broadcast(segments), "_seg", "left")
-    return joined.withColumn(out, _segment_value(x)).drop("_seg", "_lo_x", "_lo_f", "_hi_x", "_hi_f")
-
-
-def _bucketed_interpolate(queries: DataFrame, x: str, knots: DataFrame, n_knots: int, out: str) -> DataFrame:
-    """As-of lookup without broadcasting the knots: equi-join on coarse buckets."""
-    n_buckets = max(2, min(MAX_COARSE_BUCKETS, n_knots // COARSE_KNOTS_PER_BUCKET))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = sorted(set(knots.approxQuantile("x", probs, 1.0 / (4 * n_buckets))))
-    bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="x", outputCol="_b")
-    kb = bucketizer.transform(knots).withColumn("_b", F.col("_b").cast("long"))
-    # Segments inside a bucket come from a window per bucket; segments that cross
-    # buckets join the last knot of one bucket to the first knot of the next
-    # non-empty one, found on the per-bucket summary (one row per bucket).
-    w = Window.partitionBy("_b").orderBy("x")
-    inner = kb.select(
-        "_b",
-        F.col("x").alias("_lo_x"),
-        F.col("f").alias("_lo_f"),
-        F.lead("x").over(w).alias("_hi_x"),
-        F.lead("f").over(w).alias("_hi_f"),
-    ).where(F.col("_hi_x").isNotNull())
-    summary = kb.groupBy("_b").agg(
-        F.min_by("f", "x").alias("first_f"), F.min("x").alias("first_x"),
-        F.max_by("f", "x").alias("last_f"), F.max("x").alias("last_x"),
-    )
-    ws = Window.orderBy("_b")
-    bridges = summary.select(
-        F.col("_b").alias("_from"),
-        F.lead("_b").over(ws).alias("_to"),
-        F.col("last_x").alias("_lo_x"),
-        F.col("last_f").alias("_lo_f"),
-        F.lead("first_x").over(ws).alias("_hi_x"),
-        F.lead("first_f").over(ws).alias("_hi_f"),
-    )
-    head = summary.orderBy("_b").limit(1).select(
-        F.lit(None).cast("double").alias("_lo_x_open"), "first_x", "first_f"
-    )
-    tail = summary.orderBy(F.desc("_b")).limit(1).select("last_x", "last_f")
-    crossing = bridges.where(F.col("_to").isNotNull()).select(
-        F.explode(F.sequence("_from", "_to")).alias("_b"), "_lo_x", "_lo_f", "_hi_x", "_hi_f"
-    )
-    segments = inner.unionByName(crossing)
-    q = bucketizer.setInputCol(x).setHandleInvalid("keep").transform(queries).withColumn("_b", F.col("_b").cast("long"))
-    q = q.withColumn("_qid", F.monotonically_increasing_id())
-    first_x, first_f = head.first()[1:]
-    last_x, last_f = tail.first()
-    inside = (
-        q.where((F.col(x) >= F.lit(first_x)) & (F.col(x) < F.lit(last_x)))
-        .join(segments, "_b")
-        .where((F.col("_lo_x") <= F.col(x)) & (F.col(x) < F.col("_hi_x")))
-        .withColumn(out, _segment_value(x))
-        .drop("_b", "_lo_x", "_lo_f", "_hi_x", "_hi_f", "_qid")
-    )
-    outside = (
-        q.where(F.col(x).isNull() | (F.col(x) < F.lit(first_x)) | (F.col(x) >= F.lit(last_x)))
-        .withColumn(out, F.when(F.col(x) < F.lit(first_x), F.lit(first_f)).when(F.col(x).isNotNull() & ~F.isnan(x), F.lit(last_f)))
-        .drop("_b", "_qid")
-    )
-    return inside.unionByName(outside)
+def _ranges(queries: DataFrame, x: str) -> Counter[float]:
+    """Quantiles of the asked values, one less than shuffle partitions; a frequent value comes several times."""
+    parts = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if parts < 2:
+        return Counter()
+    shares = F.lit([i / parts for i in range(1, parts)])
+    found = queries.agg(F.percentile_approx(_number(F.col(x)), shares, int(parts / RANGE_ERROR))).first()[0]
+    return Counter(found or [])
+
 
+def _number(x: Column) -> Column:
+    return F.when(~F.isnan(x), x.cast("double"))
 
-def inline_knots(knots: DataFrame) -> list[tuple[float, float]] | None:
-    """The knots, sorted, when there are at most ``MAX_INLINE_KNOTS``; else None.
 
-    One bounded read: at most ``MAX_INLINE_KNOTS + 1`` rows reach the driver.
+def _entering(knots: DataFrame, copies: list[int]) -> list[tuple[int, int, float, float]]:
+    """The knots next to each range on either side, as (range, part, x, f); at most one summary row a range is read.
+
+    The further parts of a range hold only rows at its start, and so need the knots around that value.
     """
-    rows = knots.limit(MAX_INLINE_KNOTS + 1).collect()
-    if not rows:
+    knot = F.struct("x", "f")
+    found = {
+        r["range"]: r for r in knots.groupBy("range").agg(
+            F.max(F.when(F.col("x") == F.col("start"), knot)).alias("at_start"), F.min(F.when(F.col("x") > F.col("start"), knot)).alias("above"),
+            F.min(knot).alias("first"), F.max(knot).alias("last"),
+        ).collect()
+    }
+    if not found:
         raise ValueError("cannot score with an empty isotonic model")
-    if len(rows) > MAX_INLINE_KNOTS:
-        return None
-    return sorted((float(r["x"]), float(r["f"])) for r in rows)
-
-
-def interpolate(
-    queries: DataFrame,
-    x: str,
-    knots: DataFrame,
-    out: str = "prediction",
-    inline: list[tuple[float, float]] | None = None,
-) -> DataFrame:
+    rows = []
+    for order, inner, outer in ((1, "at_start", "last"), (-1, "above", "first")):
+        carried = None
+        for i in range(len(copies))[::order]:
+            here = found.get(i)
+            around = (here and here[inner]) or carried
+            rows += [(i, 0, *carried)] if carried else []
+            rows += [(i, part, *around) for part in range(1, copies[i])] if around else []
+            carried = (here and here[outer]) or carried
+    return rows
+
+
+def interpolate(queries: DataFrame, x: str, knots: DataFrame, out: str = "prediction") -> DataFrame:
     """Piecewise-linear value of the knots at ``queries[x]``; constant beyond both ends.
 
-    ``inline`` passes knots already read by :func:`inline_knots`.
+    All rows and columns of ``queries`` are kept. Null and NaN get null; a model
+    without knots is an error.
     """
-    spark = queries.sparkSession
-    rows = inline if inline is not None else inline_knots(knots)
-    if rows is not None:
-        return _inline_interpolate(spark, queries, x, rows, out)
-    return _bucketed_interpolate(queries, x, knots, knots.count(), out)
+    cuts = _ranges(queries, x) or Counter([0.0])
+    starts = [-math.inf, *sorted(cuts)]
+    copies = [1, *(cuts[c] for c in starts[1:])]
+    bucketizer = Bucketizer(splits=[*starts, math.inf], inputCol="x", outputCol="range", handleInvalid="keep")
+
+    def ranged(rows: DataFrame) -> DataFrame:
+        return bucketizer.transform(rows).withColumn("range", F.col("range").cast("int")).withColumn("start", F.get(F.lit(starts), F.col("range")))
+
+    # Rows at a frequent value are dealt by the task that they come from: a task that runs again deals them alike.
+    dealt = lambda parts: F.pmod(F.spark_partition_id(), parts)
+    asked = ranged(queries.select(F.struct("*").alias("row"), _number(F.col(x)).alias("x"))).withColumn(
+        "part", F.when(F.col("x").isNull(), dealt(F.lit(sum(copies)))).when(F.col("x") == F.col("start"), dealt(F.get(F.lit(copies), F.col("range")))).otherwise(0)
+    )
+    knots = ranged(knots.select("x", "f"))
+    entering = queries.sparkSession.createDataFrame(_entering(knots, copies), "range int, part int, x double, f double")
+    rows = asked.drop("start").unionByName(knots.drop("start").withColumn("part", F.lit(0)).unionByName(entering), allowMissingColumns=True)
+
+    knot, of_range = F.when(F.col("row").isNull(), F.struct("x", "f")), Window.partitionBy("range", "part")
+    nearest = lambda order: F.last(knot, ignorenulls=True).over(of_range.orderBy(order, F.col("row").isNotNull()).rowsBetween(Window.unboundedPreceding, 0))
+    found = rows.withColumn("left", nearest(F.asc("x"))).withColumn("right", nearest(F.desc("x"))).where(F.col("row").isNotNull())
+    left, right, rise = F.col("left"), F.col("right"), F.col("right.f") - F.col("left.f")
+    value = (
+        F.when(left.isNull() | right.isNull() | (left["x"] == right["x"]), F.coalesce(left["f"], right["f"]))
+        .otherwise(left["f"] + rise * (F.col("x") - left["x"]) / (right["x"] - left["x"]))
+    )
+    return found.select("row.*", value.alias(out))
 
 
 class IsotonicModel:
-    """A fitted isotonic model: the per-value table and its knots (both DataFrames).
-
-    The knots are read to the driver once, and only when their number is
-    within ``MAX_INLINE_KNOTS``; larger models are looked up by a join.
-    """
+    """A fitted isotonic model: the per-value table and its knots (both DataFrames)."""
 
     def __init__(self, values: DataFrame, blocks: DataFrame, increasing: bool) -> None:
         self.values = values
         self.blocks = blocks
         self.knots = knots_of(blocks)
         self.increasing = increasing
-        self._inline: list[tuple[float, float]] | None = None
-        self._checked = False
-
-    def _knot_rows(self) -> list[tuple[float, float]] | None:
-        if not self._checked:
-            self._inline = inline_knots(self.knots)
-            self._checked = True
-        return self._inline
 
     def fitted_values(self) -> DataFrame:
         """One row per distinct training value: feature, n_rows, label_mean, fitted."""
         table = self.values.select(
             F.col("v").alias("feature"), "n_rows", (F.col("s") / F.col("w")).alias("label_mean")
         )
-        return interpolate(table, "feature", self.knots, "fitted", self._knot_rows())
+        return interpolate(table, "feature", self.knots, "fitted")
 
     def transform(self, queries: DataFrame, feature: str = "feature", out: str = "prediction") -> DataFrame:
-        return interpolate(queries, feature, self.knots, out, self._knot_rows())
+        return interpolate(queries, feature, self.knots, out)
 
 
 def fit_isotonic(
@@ -354,7 +349,7 @@ def fit_isotonic(
     """Best monotone least-squares step function of ``label`` on ``feature``.
 
     The distinct-value table and the block table are written once
-    (``checkpoint`` to the shared folder): the pooling, the knot check and
+    (``checkpoint`` to the shared folder): the pooling and
     every later lookup read them, and a lost executor does not send them back
     through the aggregation.
     """

@@ -7,25 +7,29 @@ The update is the one a deterministic full-batch SGD trainer performs::
     stop after step t >= 2 once ||w_t - w_{t-1}|| < tol * max(||w_t||, 1)
 
 The gradient ``G w - b`` only needs the second moments of the data, so the
-whole fit is ONE aggregation pass over the points (d(d+1)/2 + d + 2 partial
-sums, combined map-side), then a d-by-d recurrence on the driver. Wide inputs
-(more than ``GRAM_MAX_WIDTH`` features) aggregate the d-wide gradient once
-per step over persisted points instead of forming ``G``.
+whole fit is ONE aggregation pass over the points, then a d-by-d recurrence on
+the driver. The sums of a few products run in generated code; for more than
+``MAX_COLUMNS`` features each task multiplies whole blocks of rows instead.
 """
 
 from __future__ import annotations
 
 import math
 import warnings
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 import numpy as np
-from pyspark import StorageLevel
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-GRAM_MAX_WIDTH = 32
+#: Features whose products are summed one by one, as columns of an aggregation.
+MAX_COLUMNS = 32
+#: Numbers in a block of rows that a task multiplies at once.
+BLOCK_VALUES = 1 << 20
 
 
 @dataclass
@@ -57,24 +61,47 @@ def feature_columns(points: DataFrame, features: str | Sequence[str], width: int
 
 
 def moments(points: DataFrame, xs: Sequence[Column], label: str = "label") -> Moments:
-    """One aggregation pass: count, mean(x_i x_j) for i <= j, mean(x_i y), mean(y^2)."""
-    d = len(xs)
-    y = F.col(label)
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg(y * y).alias("yy")]
-    for i in range(d):
-        aggs.append(F.avg(xs[i] * y).alias(f"xy_{i}"))
-        for j in range(i, d):
-            aggs.append(F.avg(xs[i] * xs[j]).alias(f"g_{i}_{j}"))
-    row = points.agg(*aggs).first()
-    n = int(row["n"])
+    """One aggregation pass: count, mean(x_i x_j), mean(x_i y), mean(y^2); rows with a null are left out."""
+    sums = _summed_by_column(points, xs, label) if len(xs) <= MAX_COLUMNS else _summed_by_block(points, xs, label)
+    n = int(sums[-1, -1])
     if n == 0:
         raise ValueError("cannot fit linear weights on an empty point set")
-    gram = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            gram[i, j] = gram[j, i] = row[f"g_{i}_{j}"]
-    xy = np.array([row[f"xy_{i}"] for i in range(d)], dtype=float)
-    return Moments(n=n, gram=gram, xy=xy, yy=float(row["yy"]))
+    means = sums / n
+    return Moments(n=n, gram=means[:-2, :-2], xy=means[:-2, -2], yy=float(means[-2, -2]))
+
+
+def _summed_by_column(points: DataFrame, xs: Sequence[Column], label: str) -> np.ndarray:
+    """Sums of all products among (x_0 .. x_d-1, y, 1), one Column each."""
+    columns = [*xs, F.col(label), F.lit(1.0)]
+    d = len(columns)
+    pairs = [(i, j) for i in range(d) for j in range(i, d)]
+    row = points.where(reduce(and_, [c.isNotNull() for c in columns])).agg(*[F.sum(columns[i] * columns[j]) for i, j in pairs]).first()
+    sums = np.zeros((d, d))
+    for (i, j), value in zip(pairs, row, strict=True):
+        sums[i, j] = sums[j, i] = value or 0.0
+    return sums
+
+
+def _summed_by_block(points: DataFrame, xs: Sequence[Column], label: str) -> np.ndarray:
+    """The same sums from matrix products of row blocks."""
+    d = len(xs) + 2
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((d, d))
+        for batch in batches:
+            for start in range(0, batch.num_rows, max(1, BLOCK_VALUES // d)):
+                rows = batch.column(0).slice(start, max(1, BLOCK_VALUES // d)).flatten().to_numpy(zero_copy_only=False).reshape(-1, d)
+                sums += rows.T @ rows
+        for i in range(d):
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(d - i, i)), pa.array(np.arange(i, d)), pa.array(sums[i, i:])], ["i", "j", "value"])
+
+    row = F.array(*[x.cast("double") for x in xs], F.col(label).cast("double"), F.lit(1.0)).alias("row")
+    complete = points.select(row).where(F.forall("row", lambda x: x.isNotNull()))
+    cells = complete.mapInArrow(products, "i long, j long, value double").groupBy("i", "j").agg(F.sum("value").alias("value")).toArrow()
+    sums = np.zeros((d, d))
+    i, j = cells["i"].to_numpy(), cells["j"].to_numpy()
+    sums[i, j] = sums[j, i] = cells["value"].to_numpy()
+    return sums
 
 
 def descend(m: Moments, iterations: int = 100, step_size: float = 1.0, tol: float = 1e-3) -> LinearModel:
@@ -93,33 +120,6 @@ def descend(m: Moments, iterations: int = 100, step_size: float = 1.0, tol: floa
     return LinearModel(weights=w, iterations_run=t_run, path=path)
 
 
-def _descend_by_passes(
-    points: DataFrame, xs: Sequence[Column], label: str, iterations: int, step_size: float, tol: float
-) -> LinearModel:
-    """Wide inputs: one d-wide gradient aggregation per step over persisted points."""
-    d = len(xs)
-    cached = points.select(*[x.alias(f"x{i}") for i, x in enumerate(xs)], F.col(label).alias("y"))
-    cached = cached.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        w = np.zeros(d)
-        path = [w.copy()]
-        t_run = 0
-        for t in range(1, iterations + 1):
-            residual = prediction_column([F.col(f"x{i}") for i in range(d)], w) - F.col("y")
-            row = cached.agg(*[F.avg(F.col(f"x{i}") * residual).alias(f"g{i}") for i in range(d)]).first()
-            grad = np.array([row[f"g{i}"] for i in range(d)], dtype=float)
-            w_next = w - (step_size / math.sqrt(t)) * grad
-            t_run = t
-            converged = t >= 2 and np.linalg.norm(w_next - w) < tol * max(np.linalg.norm(w_next), 1.0)
-            w = w_next
-            path.append(w.copy())
-            if converged:
-                break
-        return LinearModel(weights=w, iterations_run=t_run, path=path)
-    finally:
-        cached.unpersist()
-
-
 def fit_linear_gd(
     points: DataFrame,
     xs: Sequence[Column],
@@ -130,17 +130,10 @@ def fit_linear_gd(
     warn_divergence: bool = True,
 ) -> LinearModel:
     """Fit no-intercept weights by full-batch gradient descent."""
-    if len(xs) <= GRAM_MAX_WIDTH:
-        m = moments(points, xs, label)
-        model = descend(m, iterations, step_size, tol)
-        end, start = quadratic_mse(m, model.weights), m.yy
-    else:
-        model = _descend_by_passes(points, xs, label, iterations, step_size, tol)
-        if not warn_divergence:
-            return model
-        error = prediction_column(xs, model.weights) - F.col(label)
-        end, start = points.agg(F.avg(error * error), F.avg(F.col(label) * F.col(label))).first()
-    if warn_divergence and end is not None and not end <= start:
+    m = moments(points, xs, label)
+    model = descend(m, iterations, step_size, tol)
+    end, start = quadratic_mse(m, model.weights), m.yy
+    if warn_divergence and not end <= start:
         warnings.warn(
             f"linear fit diverged: training error {end:.6g} ends above its start {start:.6g} (step {step_size})",
             RuntimeWarning,

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from plans import plan_text
 from reelfit.operators import isotonic
@@ -94,26 +95,54 @@ def test_raised_stretch_in_rising_values(spark, monkeypatch):
     assert [t[2] for t in _table(model)] == pytest.approx(expected, abs=1e-9)
 
 
-def test_bucketed_lookup_matches_broadcast_lookup(spark, monkeypatch):
+def test_lookup_deals_frequent_values_and_keeps_odd_rows(spark):
+    """Any model size, values frequent enough for several ranges, and values that are no numbers."""
     rng = np.random.default_rng(7)
-    x = rng.uniform(0, 10, 3000)
-    # Monotone, noise-free data keeps every value as its own block: many knots.
-    pairs = [(float(a), float(a * 2 + 1)) for a in x]
-    model = _fit(spark, pairs)
-    q = spark.createDataFrame([(float(v),) for v in rng.uniform(-1, 11, 500)] + [(float(x[0]),)], "feature double")
-    inline = {r["feature"]: r["prediction"] for r in model.transform(q).collect()}
-    monkeypatch.setattr(isotonic, "MAX_INLINE_KNOTS", 10)
-    monkeypatch.setattr(isotonic, "COARSE_KNOTS_PER_BUCKET", 64)
-    assert isotonic.inline_knots(model.knots) is None
-    looked_up = isotonic.interpolate(q, "feature", model.knots)
-    assert "BroadcastNestedLoop" not in plan_text(looked_up)
-    bucketed = {r["feature"]: r["prediction"] for r in looked_up.collect()}
-    assert len(bucketed) == len(inline)
-    for k, v in inline.items():
-        assert bucketed[k] == pytest.approx(v, abs=1e-12)
-    xs, fs = np.array(sorted(x)), np.array(sorted(x)) * 2 + 1
-    for k, v in inline.items():
-        assert v == pytest.approx(float(np.interp(k, xs, fs)), abs=1e-9)
+    for knots in (1, 2, 40, 3000):
+        xs = np.sort(rng.uniform(0, 10, knots))
+        fs = np.cumsum(rng.uniform(0, 1, knots))
+        asked = np.concatenate([rng.uniform(-1, 11, 400), xs[:50], np.full(700, xs[knots // 2]), np.full(600, 20.0)])
+        rows = [(i, float(v), "f") for i, v in enumerate(asked)] + [(-1, None, "f"), (-2, float("nan"), "f")]
+        queries = spark.createDataFrame(rows, "row long, x double, f string").repartition(8, "row")
+        found = isotonic.interpolate(queries, "x", spark.createDataFrame(list(zip(xs.tolist(), fs.tolist())), "x double, f double"))
+        assert found.columns == ["row", "x", "f", "prediction"]
+        assert "NestedLoop" not in plan_text(found)
+        got = {r["row"]: r["prediction"] for r in found.collect()}
+        assert len(got) == len(rows) and got.pop(-1) is None and got.pop(-2) is None
+        assert [got[i] for i in range(len(asked))] == pytest.approx(np.interp(asked, xs, fs), abs=1e-9)
+    same = isotonic.interpolate(spark.range(0, 4000, 1, 8).selectExpr("5.0D as x"), "x", spark.createDataFrame([(1.0, 1.0), (9.0, 9.0)], "x double, f double"))
+    dealt = same.groupBy("prediction", F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in dealt) == 4000 and {r["prediction"] for r in dealt} == {5.0}
+    with pytest.raises(ValueError, match="empty"):
+        isotonic.interpolate(same, "x", spark.createDataFrame([], "x double, f double"))
+
+
+def pool_one_by_one(w, s):
+    blocks = []
+    for i, (a, b) in enumerate(zip(w, s)):
+        blocks.append((i, a, b))
+        while len(blocks) > 1 and blocks[-2][2] / blocks[-2][1] >= blocks[-1][2] / blocks[-1][1]:
+            (_, a2, b2), (j, a1, b1) = blocks.pop(), blocks.pop()
+            blocks.append((j, a1 + a2, b1 + b2))
+    return blocks
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_pooling_of_whole_arrays_matches_one_by_one(seed):
+    rng = np.random.default_rng(seed)
+    n = int(rng.integers(1, 400))
+    w = rng.integers(1, 5, n).astype(float)
+    y = [rng.integers(0, 9, n), np.arange(n)[::-1], np.arange(n), np.append(np.arange(n - 1), -(n**2)), np.append(n**2, np.arange(n - 1)), np.arange(n) + rng.normal(0, 20, n)][seed % 6]
+    first = isotonic.pool(w, w * y)
+    expected = pool_one_by_one(w, w * y)
+    fitted = np.repeat(np.add.reduceat(w * y, first) / np.add.reduceat(w, first), np.diff(np.append(first, n)))
+    one_by_one = np.repeat([b / a for _, a, b in expected], np.diff([*(i for i, *_ in expected), n]))
+    assert fitted == pytest.approx(one_by_one, abs=1e-9)
+
+
+def test_fit_has_no_nested_loop(spark):
+    model = _fit(spark, [(float(i % 37), float(i % 11)) for i in range(500)], parts=8)
+    assert "NestedLoop" not in plan_text(model.blocks)
 
 
 def test_first_feature_fit_on_tables(spark, sf001):

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import warnings
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelfit.operators import isotonic, linear, parsing
+from reelfit.operators import linear, parsing
 from reelfit.plans import lines
 
 
@@ -24,15 +25,6 @@ def test_a_final_line_feed_is_no_white_space(spark):
     assert [r.line_id for r in parsing.parse_rating_points(table).collect()] == [2]
 
 
-def test_large_isotonic_models_keep_every_row(spark, monkeypatch):
-    knots = spark.createDataFrame([(float(i), float(i * i)) for i in range(50)], "x double, f double")
-    asked = spark.createDataFrame([(v,) for v in (None, float("nan"), -1.0, 3.5, 3.5, 99.0)], "feature double")
-    small = isotonic.interpolate(asked, "feature", knots).collect()
-    monkeypatch.setattr(isotonic, "MAX_INLINE_KNOTS", 10)
-    large = isotonic.interpolate(asked, "feature", knots).collect()
-    assert sorted(map(str, small)) == sorted(map(str, large)) and len(large) == 6
-
-
 def test_wide_diverging_fit_warns(spark):
     points = spark.range(40).select(F.lit(5.0).alias("label"), *[(F.col("id") % (i + 2) + 1).cast("double").alias(f"x{i}") for i in range(40)])
     with warnings.catch_warnings(record=True) as seen:
@@ -46,3 +38,24 @@ def test_rerun_of_an_ingest_leaves_one_table(spark, data_root, job):
     first, again = (job(spark, f"{data_root}/sf0.001") for _ in range(2))
     assert first.inputFiles()[0].rsplit("/", 1)[0] == again.inputFiles()[0].rsplit("/", 1)[0]
     assert again.count() == again.select("line_id").distinct().count()
+
+
+def test_wide_fit_equals_a_narrow_one_and_reads_the_points_once(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    values = rng.normal(0, 1, (500, 40))
+    rows = [(*map(float, x), float(x.sum() + e)) for x, e in zip(values, rng.normal(0, 0.1, 500))]
+    points = spark.createDataFrame([*rows, (None,) * 41], ", ".join(f"x{i} double" for i in range(40)) + ", label double")
+    xs = [F.col(f"x{i}") for i in range(40)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    wide = linear.moments(points.mapInArrow(counted, points.schema), xs)
+    assert read.value == 501 and wide.n == 500
+    assert np.allclose(wide.gram, values.T @ values / 500)
+    model = linear.fit_linear_gd(points, xs, step_size=0.05)
+    monkeypatch.setattr(linear, "MAX_COLUMNS", 99)
+    assert np.allclose(linear.fit_linear_gd(points.where("label is not null"), xs, step_size=0.05).weights, model.weights)

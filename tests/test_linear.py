@@ -72,7 +72,7 @@ def test_stable_fit_beats_zero_and_least_squares_is_lower_bound(spark, sf001, po
     assert errs[2] <= errs[1] + 1e-12
     assert linear.quadratic_mse(m, stable.weights) == pytest.approx(errs[1], rel=1e-9)
 
-def test_wide_vectors_use_per_step_passes(spark):
+def test_wide_vectors_match_rowwise_recurrence(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(300, 40))
     y = x @ rng.normal(size=40)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 
 from reelfit.functions.metrics import regression_metrics
-from reelfit.functions.numbers import _six_decimals, java_texts
+from reelfit.functions.numbers import java_texts, six_decimal_texts
 from reelfit.operators.reports import metrics_report, prediction_report, training_error_line, write_lines
 
 PAIRS = [(2.0, 1.0), (2.0, 2.0), (4.0, 3.0), (6.0, 6.0)]
@@ -89,7 +90,18 @@ def test_java_double_text_reads_back():
     ],
 )
 def test_six_decimals(x, text):
-    assert _six_decimals(x) == text
+    assert six_decimal_texts(pa.array([x], pa.float64())).to_pylist() == [text]
+
+
+def test_six_decimals_match_exact_rounding():
+    # Made-up doubles of every size, drawn as bit patterns, and shorter ones near ties.
+    rng = np.random.default_rng(8)
+    drawn = rng.integers(0, 2**64, 20_000, dtype=np.uint64).view(np.float64)
+    drawn = np.concatenate([drawn[np.isfinite(drawn)], rng.integers(-(10**9), 10**9, 20_000) / 10.0 ** rng.integers(0, 10, 20_000), [-1e-9, 5e-7, -5e-7, 1e17, 99999999999999984.0]])
+    with localcontext() as context:
+        context.prec = 400
+        exact = [f"{Decimal(repr(x)).quantize(Decimal('0.000001'), rounding=ROUND_HALF_UP):f}" for x in drawn.tolist()]
+    assert six_decimal_texts(pa.array(drawn)).to_pylist() == exact
 
 
 def test_report_lines(spark, scratch):
