@@ -33,6 +33,8 @@ MIN_COUNT = 100
 TOP = 2000
 #: Bits of the table of frequent pairs: 32 MB in every worker.
 TABLE_BITS = 1 << 28
+#: Parts that a language's phrases are dealt into when they meet its total.
+_PARTS = 64
 
 _SEPARATOR = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _WORD = ~_SEPARATOR & ~np.isin(np.arange(256), list(b" \t"))
@@ -145,11 +147,12 @@ def find_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
     )
     of_part = lambda part, n: counts.where("words > 0").select("lang", F.col("phrase").alias(part), F.col("n").alias(n))
     digits = lambda name, size: F.col(name).cast(f"decimal({size},0)")
+    totals = counts.where("words = 0").select("lang", "n", F.explode(F.sequence(F.lit(0), F.lit(_PARTS - 1))).alias("part"))
     cuts = (
         found.join(merged, ["lang", "phrase", "a"], "left_anti").withColumn("k", F.explode(F.sequence(F.lit(1), F.col("words") - 1)))
         .withColumns({"head": _part(1, F.col("k")), "tail": _part(F.col("k") + 1, F.col("words") - F.col("k"))})
         .join(of_part("head", "l"), ["lang", "head"]).join(of_part("tail", "r"), ["lang", "tail"])
-        .join(counts.where("words = 0").select("lang", "n"), "lang")
+        .withColumn("part", F.pmod(F.hash("phrase"), F.lit(_PARTS))).join(totals, ["lang", "part"])
         .withColumns({"up": digits("a", 17) * 1000 * digits("n", 16), "down": digits("l", 17) * digits("r", 17)})
         .withColumn("score", F.expr("up div down"))
     )

@@ -194,9 +194,9 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return out.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The documents with one of each group of near-duplicates left; rows without an id stay."""
-    gone = find_near_duplicates(docs, id_col, text_col).where("NOT kept").select(F.col("doc_id").alias("__copy"))
+    gone = find_near_duplicates(docs, id_col, text_col, shingle_words).where("NOT kept").select(F.col("doc_id").alias("__copy"))
     return docs.join(gone, docs[id_col] == gone["__copy"], "left_anti")
 
 
