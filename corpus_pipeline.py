@@ -25,8 +25,8 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """One document of each group of near-duplicates, on word pairs: an edited word breaks only two of them."""
+    return near_duplicates.drop_near_duplicates(docs, shingle_words=2)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
