@@ -1,18 +1,17 @@
 """Language-model scores from a hierarchical Pitman-Yor model of words and letters.
 
 Every word is a restaurant that serves the words that follow it, so the order of
-words counts. A table opened there is a customer of the restaurant without
-context. Of those there are a fixed number: texts fall into groups by their most
-frequent word, which tells languages and registers apart. All groups share a
-parent restaurant, and new words come to that one spelled out by letters. Spelling has restaurants of its own: one for each context
-of three letters, whose parent is the context without its oldest letter. How
-customers sit at tables is sampled by Gibbs sweeps. Letters average the predictive
-probabilities of several sweeps; words average the tables, in which each
-restaurant's probabilities are linear.
-
-Word counts cover all training texts and stay distributed by word. Only the
-spelling model is broadcast: letters are grouped into a fixed number of classes,
-which bounds its size whatever the corpus.
+words counts. A table opened there is a customer of the restaurant that all words
+share, and new words come to that one spelled out by letters. Spelling has
+restaurants of its own: one for each context of three letters, whose parent is the
+context without its oldest letter. How customers sit at tables is sampled dish by
+dish in Gibbs sweeps, and probabilities are averaged over the later sweeps; for
+words, each level's by itself.
+
+Word counts cover all training texts and stay distributed. What is broadcast has
+a fixed size: the spelling model, whose letters are grouped into classes, and word
+frequencies by slots of a hash, which only say how readily a new table is opened.
+No draw depends on how the texts are partitioned.
 """
 
 from __future__ import annotations
@@ -33,9 +32,11 @@ ORDER = 3
 DISCOUNT = 0.5
 STRENGTH = 1.0
 SWEEPS, BURN_IN = 10, 4
-#: Bits of the number of text groups.
-GROUP_BITS = 6
-GROUPS = 1 << GROUP_BITS
+#: Sweeps that count.
+SAMPLES = SWEEPS - BURN_IN
+#: Slots of the table of word frequencies, and bytes by which pairs and words are known in the exchange.
+SLOT_BITS = 16
+PAIR_BYTES, WORD_BYTES = 5, 7
 _SPACE, _END = 32, 10
 
 
@@ -51,8 +52,6 @@ def _classes() -> np.ndarray:
 
 
 CLASS = _classes()
-#: Figures at the head of every answer: tokens, distinct words, the parent's customers, and each group's customers and tables.
-_HEAD = 3 + 2 * GROUPS
 _END_WORD = texts.mix(np.array([_END], np.uint64))[0]
 
 
@@ -71,62 +70,75 @@ def _spelled(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.n
     return np.where((letters >= 65) & (letters <= 90), letters + 32, letters), context * CLASSES + kind, first
 
 
-def _merge(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return distinct, np.bincount(place, np.concatenate(counts), len(distinct)).astype(np.int64)
-
-
-def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of every context with its letter class, and (as negative keys) of every byte, over the distinct words of each block."""
-    keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each block, lower-cased, and how often they occur; the end of a text is an empty word."""
     for _, block in texts.blocks(batches):
         found = texts.words(block)
-        _, at = np.unique(found.hash, return_index=True)
-        letters, grams, _ = _spelled(block.data, np.append(found.start[at], 0), np.append(found.end[at], 0))
-        seen, times = np.unique(grams, return_counts=True)
-        keys, counts = _merge([keys, seen, -1 - np.arange(256)], [counts, times, np.bincount(letters, minlength=256)])
-    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["gram", "n"])
+        _, at, n = np.unique(found.hash, return_index=True, return_counts=True)
+        letters, first = texts.marked_spans(block.data, found.start[at], found.end[at], _SPACE)
+        letters = np.where((letters >= 65) & (letters <= 90), letters + 32, letters).astype(np.uint8).tobytes()
+        words = [letters[a + 1 : b].decode() for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
+        yield pa.RecordBatch.from_arrays([pa.array([*words, ""]), pa.array([*n.tolist(), len(block)])], ["word", "n"])
+
+
+_GRAM, _BYTE, _TOKENS, _WORDS = range(4)
+
+
+def _figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What distinct words add up to: letters after their contexts, bytes, and tokens and words by slot."""
+    for n, block in texts.blocks(batches):
+        letters, grams, _ = _spelled(block.data, block.offsets[:-1], block.offsets[1:])
+        slot = (_word_hash(block) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        for kind, keys, weights in ((_GRAM, grams, None), (_BYTE, letters, None), (_TOKENS, slot, n.column(0).to_numpy()), (_WORDS, slot, None)):
+            key, place, times = np.unique(keys, return_inverse=True, return_counts=True)
+            total = times if weights is None else np.bincount(place, weights, len(key)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), kind)), pa.array(key.astype(np.int64)), pa.array(total)], ["kind", "key", "n"])
+
+
+def _word_hash(block: texts.Texts) -> np.ndarray:
+    """Hashes of words given one by one, the same as in a text."""
+    start, end = block.offsets[:-1], block.offsets[1:]
+    return np.where(end > start, texts.spans_hash(texts.FOLDED_VALUES[block.data], start, end), _END_WORD)
+
 
+Draw = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
-def seat(customers: np.ndarray, pull: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+
+def seat(customers: np.ndarray, pull: np.ndarray, draw: Draw) -> np.ndarray:
     """Tables taken by each dish's customers, who come in one after another.
 
     A customer opens a table with weight `pull` against the number already
     seated, less the discount of each table. After the first 16, customers come
     in groups that double, which changes the odds within a group only slightly.
+    ``draw(waiting, group, chance)`` says how many of a group open one.
     """
     tables = (customers > 0).astype(np.float64)
     n, step = 1, 1
-    while (waiting := customers > n).any():
+    waiting = np.flatnonzero(customers > n)
+    while len(waiting):
         group = np.minimum(customers[waiting] - n, step)
         chance = pull[waiting] / (pull[waiting] + np.maximum(n + (step - 1) / 2 - DISCOUNT * tables[waiting], DISCOUNT))
-        tables[waiting] += rng.binomial(group, chance)
+        tables[waiting] += draw(waiting, group, chance)
         n += step
         step = 1 if n < 16 else n
+        waiting = waiting[customers[waiting] > n]
     return tables
 
 
-def sweep_tables(customers: np.ndarray, pull: Callable[[np.ndarray], np.ndarray], rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-    """Each dish's tables after the last sweep, and their mean over the sweeps after burn-in; `pull` is given the present tables."""
-    tables, mean = (customers > 0).astype(np.float64), np.zeros(len(customers))
-    for sweep in range(SWEEPS):
-        tables = seat(customers, pull(tables), rng)
-        if sweep >= BURN_IN:
-            mean += tables / (SWEEPS - BURN_IN)
-    return tables, mean
-
+def summed_tables(customers: np.ndarray, pull: np.ndarray, dish: np.ndarray) -> np.ndarray:
+    """Each dish's tables summed over SAMPLES seatings, drawn by the dish's hash: the same wherever it is seated."""
+    total = np.zeros(len(customers), np.int64)
+    several = np.flatnonzero(customers > 1)
+    customers, pull, dish = customers[several], pull[several], dish[several]
+    for sample in range(SAMPLES):
+        turn = iter(range(1, 1000))
 
-def deal(tables: np.ndarray, customers: np.ndarray, first: np.ndarray, dish: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """How many of each dish's tables every party opened, drawn in proportion to its customers.
+        def draw(waiting: np.ndarray, group: np.ndarray, chance: np.ndarray, sample: int = sample, turn: Iterator[int] = turn) -> np.ndarray:
+            at = texts.mix(dish[waiting] + np.uint64(1000 * sample + next(turn)))
+            return np.floor(group * chance + (at >> np.uint64(11)) * 2.0**-53)
 
-    Parties are ordered by dish; first[i] is the first party of dish i.
-    """
-    upto = np.cumsum(customers)
-    before = upto - customers
-    base, share = before[first], tables / np.maximum(np.add.reduceat(customers, first), 1)
-    at = rng.random(len(tables))[dish]
-    place = lambda x: np.floor((x - base[dish]) * share[dish] + at)
-    return (place(upto) - place(before)).astype(np.int64)
+        total[several] += seat(customers, pull, draw).astype(np.int64)
+    return np.where(total > 0, total, SAMPLES * (np.bincount(several, minlength=len(total)) == 0))
 
 
 def _pack(*columns: np.ndarray) -> bytes:
@@ -155,7 +167,7 @@ class LetterModel:
             for i in range(ORDER, -1, -1):  # tables of a restaurant are customers of its parent
                 parent = chance[i - 1][upper[i]] if i else 1 / CLASSES
                 context = dishes[i] // CLASSES
-                tables = seat(customers, (STRENGTH + DISCOUNT * opened[i][context]) * parent, rng)
+                tables = seat(customers, (STRENGTH + DISCOUNT * opened[i][context]) * parent, lambda _, group, chance: rng.binomial(group, chance))
                 opened[i] = np.bincount(context, tables, len(opened[i]))
                 seated[i] = (customers, tables, np.bincount(context, customers, len(opened[i])))
                 if i:
@@ -169,7 +181,7 @@ class LetterModel:
                 chance[i] = full[dishes[i]].astype(np.float64)
             if sweep >= BURN_IN:
                 total += full
-        self.log_chance = np.log10(total / (SWEEPS - BURN_IN), dtype=np.float32)
+        self.log_chance = np.log10(total / SAMPLES, dtype=np.float32)
         share = (byte_counts + 1.0) * ~np.isin(np.arange(256), np.arange(65, 91))
         within = np.bincount(CLASS, share, CLASSES)
         self.log_byte = np.log10(np.where(share > 0, share, 1) / within[CLASS])
@@ -180,25 +192,53 @@ class LetterModel:
         return 10.0 ** np.add.reduceat(self.log_chance[grams] + self.log_byte[letters], first[:-1]) if len(letters) else np.zeros(0)
 
 
-def text_groups(found: texts.Words) -> np.ndarray:
-    """Each text's group: the slot that most of its words fall into."""
-    slot = (found.hash >> np.uint64(64 - GROUP_BITS)).astype(np.int64)
-    texts_found = len(found.first) - 1
-    return np.bincount(found.text * GROUPS + slot, minlength=texts_found * GROUPS).reshape(-1, GROUPS).argmax(axis=1) if texts_found else slot
+def _squeeze(*columns: np.ndarray) -> bytes:
+    """Columns of 4-byte numbers, most of which are alike."""
+    return pa.compress(_pack(*columns), codec="zstd", asbytes=True)
+
+
+def _release(payload: bytes, rows: int, *kinds: type) -> list[np.ndarray]:
+    return _unpack(pa.decompress(payload, 4 * rows * len(kinds), codec="zstd", asbytes=True), *kinds)
+
+
+def _level(weight: np.ndarray) -> np.ndarray:
+    """A positive weight as a byte, in steps of an eighth of a doubling."""
+    return np.clip(np.round(8 * np.log2(np.maximum(weight, 1e-30))) + 160, 0, 255).astype(np.uint8)
+
 
+def _weight(level: np.ndarray) -> np.ndarray:
+    return 2.0 ** ((level.astype(np.float64) - 160) / 8)
 
-def fit_letters(docs: DataFrame, text_col: str = "text") -> LetterModel:
-    """Count the letters of all texts and seat them; what reaches the driver is at most one count per context and letter class."""
-    grams = (
-        docs.select(F.col(text_col).alias("text")).mapInArrow(_count_letters, "gram long, n long")
-        .groupBy("gram").agg(F.sum("n").alias("n")).toArrow()
+
+class WordCounts:
+    """Training tokens, distinct words, and tokens by slots of the words' hashes."""
+
+    def __init__(self, slots: np.ndarray, tokens: np.ndarray, words: int):
+        self.by_slot = np.zeros(1 << SLOT_BITS)
+        self.by_slot[slots] = tokens
+        self.tokens, self.words = int(tokens.sum()), words
+
+    def of(self, word: np.ndarray) -> np.ndarray:
+        """Roughly how often each word occurs."""
+        return self.by_slot[word >> np.uint64(64 - SLOT_BITS)] + 1
+
+
+def fit_words(docs: DataFrame, text_col: str = "text") -> tuple[LetterModel, WordCounts]:
+    """The spelling of all distinct words, seated, and their counts.
+
+    What reaches the driver is at most one count for each context and letter class, and for each slot.
+    """
+    figures = (
+        docs.select(F.col(text_col).alias("text")).mapInArrow(_distinct_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+        .select("n", "word").mapInArrow(_figures, "kind long, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")).toArrow()
     )
-    gram, n = (grams[c].to_numpy() for c in ("gram", "n"))
-    order = np.argsort(gram)
-    gram, n = gram[order], n[order]
+    kind, key, n = (figures[c].to_numpy() for c in ("kind", "key", "n"))
+    order = np.argsort(key)
+    part = lambda which: (key[order][kind[order] == which], n[order][kind[order] == which])
+    grams, counts = part(_GRAM)
     byte_counts = np.zeros(256, np.int64)
-    byte_counts[-1 - gram[gram < 0]] = n[gram < 0]
-    return LetterModel(gram[gram >= 0], n[gram >= 0], byte_counts)
+    byte_counts[part(_BYTE)[0]] = part(_BYTE)[1]
+    return LetterModel(grams, counts, byte_counts), WordCounts(*part(_TOKENS), int(part(_WORDS)[1].sum()))
 
 
 def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -211,7 +251,8 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
     included, and other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
-    model = docs.sparkSession.sparkContext.broadcast(fit_letters(rows.where("NOT held_out")))
+    training = rows.where("NOT held_out")
+    shared = docs.sparkSession.sparkContext.broadcast(fit_words(training))
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def tokens(table: pa.RecordBatch) -> tuple[texts.Texts, texts.Words, np.ndarray, np.ndarray, np.ndarray]:
@@ -228,115 +269,109 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
         return block, found, np.concatenate([found.text, np.arange(len(block))]), np.concatenate([found.hash, np.full(len(block), _END_WORD)]), before
 
     def pair_keys(word: np.ndarray, before: np.ndarray, buckets: int) -> Keys:
-        """Half the bits name the word before; the others mix both, so that pairs with a frequent word go to all buckets."""
-        half = word >> np.uint64(32)
-        return Keys(half[before] << np.uint64(32) | (half[before] ^ half), buckets)
-
-    def word_keys(found: texts.Words, owner: np.ndarray, word: np.ndarray, buckets: int) -> tuple[np.ndarray, Keys]:
-        group = text_groups(found)[owner]
-        return group, Keys(word >> np.uint64(GROUP_BITS) << np.uint64(GROUP_BITS) | group.astype(np.uint64), buckets, GROUP_BITS)
+        return Keys(texts.mix(word[before] * np.uint64(31) + word), buckets)
 
     def trained(table: pa.RecordBatch, owner: np.ndarray) -> np.ndarray:
         return ~table.column("held_out").to_numpy(zero_copy_only=False)[owner]
 
+    def one_of_each(keys: Keys, size: int) -> np.ndarray:
+        """A token of each key."""
+        at = np.zeros(len(keys.hashes), np.int64)
+        at[keys.place] = np.arange(size)
+        return at
+
+    def spelled(block: texts.Texts, found: texts.Words, at: np.ndarray) -> np.ndarray:
+        start, end = (np.concatenate([x, np.zeros(len(block), np.int64)])[at] for x in (found.start, found.end))
+        return shared.value[0].spell(block.data, start, end)
+
+    def packed(keys: Keys, part: slice, width: int) -> bytes:
+        return to_planes(keys.hashes[part] >> np.uint64(64 - 8 * width), width)
+
+    def unpacked(questions: list[bytes], width: int, *kinds: type) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+        """Hashes of each question, all their columns, and the levels at the end."""
+        sizes = [int(np.frombuffer(q, np.uint32, 1)[0]) for q in questions]
+        parts = [from_planes(q[4 : 4 + width * n], width) for q, n in zip(questions, sizes, strict=True)]
+        levels = np.concatenate([np.frombuffer(q, np.uint8, n, 4 + width * n) for q, n in zip(questions, sizes, strict=True)])
+        columns = [_release(q[4 + (width + 1) * n :], n, *kinds) for q, n in zip(questions, sizes, strict=True)]
+        return parts, [np.concatenate(x) for x in zip(*columns, strict=True)], levels
+
+    def question(keys: Keys, part: slice, width: int, levels: np.ndarray, *columns: np.ndarray) -> bytes:
+        size = np.uint32(part.stop - part.start).tobytes()
+        return size + packed(keys, part, width) + levels[part].tobytes() + _squeeze(*(c[part] for c in columns))
+
     def ask_pairs(table: pa.RecordBatch, _notes: bytes, _answers: dict, buckets: int) -> tuple[bytes, list[tuple[int, bytes]]]:
         _, _, owner, word, before = tokens(table)
-        keys = pair_keys(word, before, buckets)
-        counts = np.bincount(keys.place, trained(table, owner), len(keys.hashes)).astype(np.uint32)
-        return b"", [(i, np.uint32(buckets).tobytes() + to_planes(keys.hashes[x], 8) + _pack(counts[x])) for i, x in keys.parts()]
+        keys, counts = pair_keys(word, before, buckets), shared.value[1]
+        n = np.bincount(keys.place, trained(table, owner), len(keys.hashes)).astype(np.uint32)
+        at = one_of_each(keys, len(word))
+        # A restaurant's tables grow with its customers to the power of the discount.
+        pull = (STRENGTH + DISCOUNT * counts.of(word[before[at]]) ** DISCOUNT) * counts.of(word[at]) / (counts.tokens + 1)
+        levels = _level(pull)
+        return b"", [(i, question(keys, x, PAIR_BYTES, levels, n)) for i, x in keys.parts()]
 
     def answer_pairs(questions: list[bytes]) -> list[bytes]:
-        """Of each pair, the discounted customers, tables for each customer, and those that the asking block's customers opened at last."""
-        buckets = int(np.frombuffer(questions[0], np.uint32, 1)[0])
-        sizes = [(len(q) - 4) // 12 for q in questions]
-        parts = [from_planes(q[4 : 4 + 8 * n], 8) for q, n in zip(questions, sizes, strict=True)]
-        counts = np.concatenate([_unpack(q[4 + 8 * n :], np.uint32)[0] for q, n in zip(questions, sizes, strict=True)]).astype(np.int64)
-        hashes = np.concatenate(parts)
-        order, starts, dish = groups(hashes)
-        key = hashes[order][starts]
-        served = np.add.reduceat(counts[order], starts)
-        context, word = (np.unique(x, return_inverse=True)[1] for x in (key >> np.uint64(32), (key >> np.uint64(32) ^ key) & np.uint64(0xFFFFFFFF)))
-        rng = np.random.default_rng(int(key[0] % np.uint64(1 << 32)))
-        # Other pairs of a word are here by chance, one in so many buckets, and stand for those elsewhere.
-        everywhere = lambda x, tables: buckets * (np.bincount(x, tables)[x] - tables) + tables
-        pull = lambda t: (STRENGTH + DISCOUNT * everywhere(context, t)) * everywhere(word, t) / max(buckets * t.sum(), 1) + 1e-9
-        tables, mean = sweep_tables(served, pull, rng)
-        own, rate, opened = np.empty(len(counts), np.float32), np.empty(len(counts), np.float32), np.empty(len(counts), np.uint32)
-        own[order], rate[order] = (served - DISCOUNT * mean)[dish], (mean / np.maximum(served, 1))[dish]
-        opened[order] = deal(tables, counts[order], starts, dish, rng)
-        return [_pack(*x) for x in zip(*(split_like(x, parts) for x in (own, rate, opened)), strict=True)]
-
-    def ask(table: pa.RecordBatch, _notes: bytes, answers: dict[int, bytes], buckets: int) -> tuple[bytes, list[tuple[int, bytes]]]:
-        _, found, owner, word, before = tokens(table)
+        """Of each pair, its customers and their tables, summed over samples."""
+        parts, (counts,), levels = unpacked(questions, PAIR_BYTES, np.uint32)
+        order, starts, dish = groups(np.concatenate(parts))
+        customers = np.add.reduceat(counts[order].astype(np.int64), starts)
+        tables = summed_tables(customers, _weight(levels[order][starts]), np.concatenate(parts)[order][starts])
+        columns = np.empty((2, len(counts)), np.uint32)
+        columns[:, order] = customers[dish], np.where(customers > 0, tables, 0)[dish]
+        return [_squeeze(*x) for x in zip(*(split_like(c, parts) for c in columns), strict=True)]
+
+    def ask_words(table: pa.RecordBatch, _notes: bytes, answers: dict[int, bytes], buckets: int) -> tuple[bytes, list[tuple[int, bytes]]]:
+        block, found, owner, word, before = tokens(table)
         pairs, train = pair_keys(word, before, buckets), trained(table, owner)
-        own, rate, opened = (np.zeros(len(pairs.hashes), x) for x in (np.float32, np.float32, np.uint32))
+        customers, tables = np.zeros((2, len(pairs.hashes)), np.uint32)
         for bucket, part in pairs.parts():
-            own[part], rate[part], opened[part] = _unpack(answers[bucket], np.float32, np.float32, np.uint32)
-        order = np.argsort(pairs.place, kind="stable")
-        dish = pairs.place[order]
-        customers = np.empty(len(owner), np.int64)  # tokens that opened a table are customers without context
-        customers[order] = deal(opened, train[order].astype(np.int64), np.searchsorted(dish, np.arange(len(own))), dish, np.random.default_rng(len(owner)))
-        _, keys = word_keys(found, owner, word, buckets)
-        counts = [np.bincount(keys.place, x, len(keys.hashes)).astype(np.uint32) for x in (train, customers)]
-        counts.append(np.bincount(keys.place[before], train * rate[pairs.place], len(keys.hashes)).astype(np.float32))
-        parts = [slice(a, b) for a, b in zip(keys.first[:-1], keys.first[1:], strict=True)]
-        notes = pa.compress(_pack(own), codec="zstd", asbytes=True)
-        return notes, [(i, to_planes(keys.hashes[x], 8) + _pack(*(c[x] for c in counts))) for i, x in enumerate(parts)]  # all are asked, for their totals
-
-    def answer(questions: list[bytes]) -> list[bytes]:
-        parts = [from_planes(q[: len(q) // 20 * 8], 8) for q in questions]
-        columns = zip(*(_unpack(q[len(q) // 20 * 8 :], np.uint32, np.uint32, np.float32) for q in questions), strict=True)
-        counts, customers, opened = (np.concatenate(x).astype(k) for x, k in zip(columns, (np.int64, np.int64, np.float64), strict=True))
-        if not len(counts):
-            return [np.zeros(_HEAD).tobytes()] * len(parts)
-        order, starts, dish = groups(np.concatenate(parts))
-        key = np.concatenate(parts)[order][starts]
-        seen, served, followed = (np.add.reduceat(x[order], starts) for x in (counts, customers, opened))  # by group and word
-        group = (key & np.uint64(GROUPS - 1)).astype(np.int64)
-        word = np.cumsum(np.diff(key >> np.uint64(GROUP_BITS), prepend=np.uint64(0)) != 0)
-        word -= word[0]
-        total, guests, followed = (np.bincount(word, x) for x in (seen, served, followed))
-        rng = np.random.default_rng(int(key[0] % np.uint64(1 << 32)))
-        pull = lambda t: DISCOUNT * np.bincount(group, t, GROUPS)[group] * guests[word] / max(guests.sum(), 1) + 1e-9
-        _, mean = sweep_tables(served, pull, rng)
-        asked_for = np.bincount(word, mean)  # a table of a group is a customer of the shared parent
-        head = np.concatenate([
-            [total.sum(), (total > 0).sum(), asked_for.sum()], np.bincount(group, served, GROUPS), np.bincount(group, mean, GROUPS),
-        ]).astype(np.float64).tobytes()
-        columns = total[word].astype(np.uint32), followed[word].astype(np.float32), (served - DISCOUNT * mean).astype(np.float32), np.maximum(asked_for - DISCOUNT, 0)[word].astype(np.float32)
-        back = np.empty(len(counts), np.int64)
-        back[order] = dish
-        return [head + _pack(*(c[x] for c in columns)) for x in split_like(back, parts)]
+            customers[part], tables[part] = _release(answers[bucket], part.stop - part.start, np.uint32, np.uint32)
+        opened = train * (tables / np.maximum(customers, 1) / SAMPLES)[pairs.place]  # each token's share of its pair's tables
+        keys = Keys(word, buckets)
+        n, dishes, followed = (np.bincount(place, x, len(keys.hashes)) for place, x in ((keys.place, train), (keys.place, opened), (keys.place[before], opened)))
+        columns = n.astype(np.uint32), dishes.astype(np.float32), followed.astype(np.float32)
+        levels = _level((STRENGTH + DISCOUNT * shared.value[1].words) * spelled(block, found, one_of_each(keys, len(word))))
+        parts = [slice(a, b) for a, b in zip(keys.first[:-1].tolist(), keys.first[1:].tolist(), strict=True)]
+        # All buckets are asked, as each has a part of the shared restaurant's totals.
+        return _squeeze(customers, tables), [(i, question(keys, x, WORD_BYTES, levels, *columns)) for i, x in enumerate(parts)]
+
+    def answer_words(questions: list[bytes]) -> list[bytes]:
+        """Customers and tables of this part of the shared restaurant; of each word, its tokens, tables opened after it, and discounted customers."""
+        parts, columns, levels = unpacked(questions, WORD_BYTES, np.uint32, np.float32, np.float32)
+        if not len(levels):
+            return [np.zeros(2).tobytes() + _squeeze(*np.zeros((3, 0), np.float32))] * len(parts)
+        order, starts, word = groups(np.concatenate(parts))
+        seen, dishes, followed = (np.add.reduceat(x[order].astype(np.float64), starts) for x in columns)
+        # Tables were summed over samples, so customers come in whole shares of one.
+        customers = np.ceil(np.round(dishes * SAMPLES) / SAMPLES).astype(np.int64)
+        tables = np.where(customers > 0, summed_tables(customers, _weight(levels[order][starts]), np.concatenate(parts)[order][starts]) / SAMPLES, 0)
+        head = np.array([customers.sum(), tables.sum()], np.float64).tobytes()
+        back = np.empty((3, len(levels)), np.float32)
+        back[:, order] = seen.astype(np.uint32).view(np.float32)[word], followed[word], (customers - DISCOUNT * tables)[word]
+        return [head + _squeeze(*x) for x in zip(*(split_like(c, parts) for c in back), strict=True)]
 
     def finish(table: pa.RecordBatch, notes: bytes, answers: dict[int, bytes], buckets: int) -> pa.RecordBatch:
         block, found, owner, word, before = tokens(table)
-        pairs = pair_keys(word, before, buckets)
-        group, keys = word_keys(found, owner, word, buckets)
-        head = sum(np.frombuffer(x, np.float64, _HEAD) for x in answers.values())
-        (total, distinct, asked_for), guests, tables = head[:3], head[3 : 3 + GROUPS], head[3 + GROUPS :]
-        seen, followed, own, shared = np.zeros((4, len(keys.hashes)))
+        pairs, keys, counts = pair_keys(word, before, buckets), Keys(word, buckets), shared.value[1]
+        guests, tables = sum(np.frombuffer(x, np.float64, 2) for x in answers.values())
+        seen, followed, own = np.zeros((3, len(keys.hashes)))
         for bucket, part in keys.parts():
-            seen[part], followed[part], own[part], shared[part] = _unpack(answers[bucket][8 * _HEAD :], np.uint32, np.float32, np.float32, np.float32)
-        at = np.zeros(len(keys.hashes), np.int64)  # one token of each key
-        at[keys.place] = np.arange(len(owner))
-        start, end = (np.concatenate([x, np.zeros(len(block), np.int64)]) for x in (found.start, found.end))
-        chance = model.value.spell(block.data, start[at], end[at])
-        chance = (shared + (STRENGTH + DISCOUNT * distinct) * chance) / (STRENGTH + asked_for)
-        chance = (own + (STRENGTH + DISCOUNT * tables[group[at]]) * chance) / (STRENGTH + guests[group[at]])
-        after = _unpack(pa.decompress(notes, 4 * len(pairs.hashes), codec="zstd", asbytes=True), np.float32)[0][pairs.place]
+            seen[part], followed[part], own[part] = _release(answers[bucket][16:], part.stop - part.start, np.uint32, np.float32, np.float32)
+        chance = (own + (STRENGTH + DISCOUNT * tables) * spelled(block, found, one_of_each(keys, len(word)))) / (STRENGTH + guests)
+        customers, seated = _release(notes, len(pairs.hashes), np.uint32, np.uint32)
+        after = (customers - DISCOUNT * seated / SAMPLES)[pairs.place]
         context = keys.place[before]  # every token has one before it, so a word's count is that of its restaurant's customers
         in_context = (after + (STRENGTH + DISCOUNT * followed[context]) * chance[keys.place]) / (STRENGTH + seen[context])
         count = np.diff(found.first) + 1
-        base = np.bincount(owner, np.log10(seen + 1.0)[keys.place], len(block)) - count * np.log10(total + distinct + 1)
-        score = np.bincount(owner, np.log10(in_context), len(block)) - np.log10(GROUPS)  # the group itself is one in so many
+        base = np.bincount(owner, np.log10(seen + 1.0)[keys.place], len(block)) - count * np.log10(counts.tokens + counts.words + 1)
+        score = np.bincount(owner, np.log10(in_context), len(block))
         known = np.bincount(owner[seen[keys.place] > 0], minlength=len(block))
         return pa.RecordBatch.from_arrays(
-            [table.column("doc_id"), table.column("held_out"), pa.array(count), pa.array(known), pa.array(np.full(len(block), int(total))), pa.array(base), pa.array(score)],
+            [table.column("doc_id"), table.column("held_out"), pa.array(count), pa.array(known), pa.array(np.full(len(block), counts.tokens)), pa.array(base), pa.array(score)],
             ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
         )
 
     schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return exchange(rows, [(ask_pairs, answer_pairs), (ask, answer)], finish, schema)
+    return exchange(rows, [(ask_pairs, answer_pairs), (ask_words, answer_words)], finish, schema)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

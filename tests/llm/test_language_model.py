@@ -29,7 +29,7 @@ def test_scores_match_plain_python(spark):
 
 
 def test_probabilities_sum_to_one(spark):
-    model = language_model.fit_letters(documents(spark, odd_texts()))
+    model, _ = language_model.fit_words(documents(spark, odd_texts()))
     chances = 10.0 ** model.log_chance.reshape(-1, language_model.CLASSES).astype(float)
     assert np.allclose(chances.sum(axis=1), 1, atol=1e-4)
     within = np.bincount(language_model.CLASS, np.where(np.isin(np.arange(256), np.arange(65, 91)), 0, 10.0**model.log_byte))
@@ -61,10 +61,26 @@ def test_shuffled_words_score_lower(spark):
     assert all(score[i] > score[200 + i] + 5 for i in range(1, 21))
 
 
-def test_tables_are_averaged_over_sweeps():
-    last, mean = language_model.sweep_tables(np.full(2000, 40), lambda t: np.full(len(t), 3.0), np.random.default_rng(1))
-    assert abs(last.mean() - mean.mean()) < 0.3
-    assert mean.std() < 0.6 * last.std()
+def test_scores_do_not_depend_on_partitions(spark):
+    rng = random.Random(6)
+    docs = documents(spark, [sentence(rng, 80) for _ in range(150)]).withColumn("test", F.col("doc_id") % 4 == 0)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    found = []
+    try:
+        for partitions in (2, 16):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append({r.doc_id: r.score for r in language_model.score_texts(docs.repartition(partitions, "doc_id").sortWithinPartitions("doc_id"), "test").collect()})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert all(abs(found[1][i] - x) < 1e-5 * abs(x) for i, x in found[0].items())
+
+
+def test_tables_are_summed_over_samples():
+    customers, dish = np.repeat([0, 1, 2, 40, 5000], 400), np.arange(2000, dtype=np.uint64)
+    tables = language_model.summed_tables(customers, np.full(2000, 3.0), dish).reshape(5, 400) / language_model.SAMPLES
+    assert (tables[:2] == 1).all() and (tables[2] <= 2).all() and (np.diff(tables.mean(axis=1)[1:]) > 0).all()
+    drawn = language_model.summed_tables(customers[::-1], np.full(2000, 3.0), dish[::-1])
+    assert (drawn[::-1].reshape(5, 400) / language_model.SAMPLES == tables).all()
 
 
 def test_empty_table(spark):
