@@ -16,6 +16,7 @@ No draw depends on how the texts are partitioned.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -36,8 +37,13 @@ SWEEPS, BURN_IN = 10, 4
 SAMPLES = SWEEPS - BURN_IN
 #: Slots of the table of word frequencies, and bytes by which pairs and words are known in the exchange.
 SLOT_BITS = 16
-PAIR_BYTES, WORD_BYTES = 5, 7
+PAIR_BYTES, WORD_BYTES = 4, 6
+#: Distinct words that a task holds before it passes them on.
+HELD_WORDS = 300_000
 _SPACE, _END = 32, 10
+#: Neither case nor the kind of white space counts, and texts without them take less room.
+_FOLDED_FROM = "ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\x0b\x0c\r"
+_FOLDED_TO = "abcdefghijklmnopqrstuvwxyz     "
 
 
 def _classes() -> np.ndarray:
@@ -71,14 +77,20 @@ def _spelled(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.n
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of each block, lower-cased, and how often they occur; the end of a text is an empty word."""
+    """The distinct words of a task, lower-cased, and how often they occur; the end of a text is an empty word."""
+    counts: Counter[str] = Counter()
+    rows = lambda: pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
     for _, block in texts.blocks(batches):
         found = texts.words(block)
         _, at, n = np.unique(found.hash, return_index=True, return_counts=True)
         letters, first = texts.marked_spans(block.data, found.start[at], found.end[at], _SPACE)
         letters = np.where((letters >= 65) & (letters <= 90), letters + 32, letters).astype(np.uint8).tobytes()
-        words = [letters[a + 1 : b].decode() for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
-        yield pa.RecordBatch.from_arrays([pa.array([*words, ""]), pa.array([*n.tolist(), len(block)])], ["word", "n"])
+        counts.update({letters[a + 1 : b].decode(): times for a, b, times in zip(first[:-1].tolist(), first[1:].tolist(), n.tolist(), strict=True)})
+        counts[""] += len(block)
+        if len(counts) > HELD_WORDS:
+            yield rows()
+            counts.clear()
+    yield rows()
 
 
 _GRAM, _BYTE, _TOKENS, _WORDS = range(4)
@@ -141,14 +153,13 @@ def summed_tables(customers: np.ndarray, pull: np.ndarray, dish: np.ndarray) ->
     return np.where(total > 0, total, SAMPLES * (np.bincount(several, minlength=len(total)) == 0))
 
 
-def _pack(*columns: np.ndarray) -> bytes:
-    """Columns of 4-byte numbers, byte by byte, which compresses well."""
-    return b"".join(np.ascontiguousarray(c.view(np.uint8).reshape(-1, 4).T).tobytes() for c in columns)
+def _pack(column: np.ndarray) -> bytes:
+    """4-byte numbers, byte by byte, which compresses well."""
+    return np.ascontiguousarray(column.astype(np.uint32).view(np.uint8).reshape(-1, 4).T).tobytes()
 
 
-def _unpack(payload: bytes, *kinds: type) -> list[np.ndarray]:
-    planes = np.frombuffer(payload, np.uint8).reshape(len(kinds), 4, -1)
-    return [np.ascontiguousarray(p.T).view(k).ravel() for p, k in zip(planes, kinds, strict=True)]
+def _unpack(payload: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(payload, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
 
 
 class LetterModel:
@@ -192,22 +203,44 @@ class LetterModel:
         return 10.0 ** np.add.reduceat(self.log_chance[grams] + self.log_byte[letters], first[:-1]) if len(letters) else np.zeros(0)
 
 
-def _squeeze(*columns: np.ndarray) -> bytes:
-    """Columns of 4-byte numbers, most of which are alike."""
-    return pa.compress(_pack(*columns), codec="zstd", asbytes=True)
+_RAW = 1 << 31
 
 
-def _release(payload: bytes, rows: int, *kinds: type) -> list[np.ndarray]:
-    return _unpack(pa.decompress(payload, 4 * rows * len(kinds), codec="zstd", asbytes=True), *kinds)
+def _squeeze(*parts: bytes) -> bytes:
+    """Parts of different kinds, each compressed by itself where that makes it shorter."""
+    out = []
+    for part in parts:
+        short = pa.compress(part, codec="zstd", asbytes=True) if len(part) > 64 else part
+        raw = len(short) >= len(part)
+        out += [np.uint32(len(part) | _RAW if raw else len(short)).tobytes(), part if raw else short]
+    return b"".join(out)
+
+
+def _release(payload: bytes, sizes: list[int]) -> list[bytes]:
+    at, parts = 0, []
+    for size in sizes:
+        length = int(np.frombuffer(payload, np.uint32, 1, at)[0])
+        part = payload[at + 4 : at + 4 + (length & ~_RAW)]
+        at += 4 + len(part)
+        parts.append(part if length & _RAW else pa.decompress(part, size, codec="zstd", asbytes=True))
+    return parts
+
+
+def _columns(*columns: np.ndarray) -> bytes:
+    return _squeeze(*map(_pack, columns))
+
+
+def _counts(payload: bytes, rows: int, columns: int) -> list[np.ndarray]:
+    return [_unpack(x) for x in _release(payload, [4 * rows] * columns)]
 
 
 def _level(weight: np.ndarray) -> np.ndarray:
-    """A positive weight as a byte, in steps of an eighth of a doubling."""
-    return np.clip(np.round(8 * np.log2(np.maximum(weight, 1e-30))) + 160, 0, 255).astype(np.uint8)
+    """A positive weight as a byte, in steps of a doubling."""
+    return np.clip(np.round(np.log2(np.maximum(weight, 1e-30))) + 128, 0, 255).astype(np.uint8)
 
 
 def _weight(level: np.ndarray) -> np.ndarray:
-    return 2.0 ** ((level.astype(np.float64) - 160) / 8)
+    return 2.0 ** (level.astype(np.float64) - 128)
 
 
 class WordCounts:
@@ -250,7 +283,7 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
     null text is empty and has only its end; all rows are kept, repeated ones
     included, and other columns are ignored.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(held_out), F.lit(False)).alias("held_out"), F.translate(text_col, _FOLDED_FROM, _FOLDED_TO).alias("text"))
     training = rows.where("NOT held_out")
     shared = docs.sparkSession.sparkContext.broadcast(fit_words(training))
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -284,20 +317,21 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
         start, end = (np.concatenate([x, np.zeros(len(block), np.int64)])[at] for x in (found.start, found.end))
         return shared.value[0].spell(block.data, start, end)
 
-    def packed(keys: Keys, part: slice, width: int) -> bytes:
-        return to_planes(keys.hashes[part] >> np.uint64(64 - 8 * width), width)
-
-    def unpacked(questions: list[bytes], width: int, *kinds: type) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
-        """Hashes of each question, all their columns, and the levels at the end."""
-        sizes = [int(np.frombuffer(q, np.uint32, 1)[0]) for q in questions]
-        parts = [from_planes(q[4 : 4 + width * n], width) for q, n in zip(questions, sizes, strict=True)]
-        levels = np.concatenate([np.frombuffer(q, np.uint8, n, 4 + width * n) for q, n in zip(questions, sizes, strict=True)])
-        columns = [_release(q[4 + (width + 1) * n :], n, *kinds) for q, n in zip(questions, sizes, strict=True)]
-        return parts, [np.concatenate(x) for x in zip(*columns, strict=True)], levels
-
     def question(keys: Keys, part: slice, width: int, levels: np.ndarray, *columns: np.ndarray) -> bytes:
-        size = np.uint32(part.stop - part.start).tobytes()
-        return size + packed(keys, part, width) + levels[part].tobytes() + _squeeze(*(c[part] for c in columns))
+        hashes = to_planes(keys.hashes[part] >> np.uint64(64 - 8 * width), width)
+        n = part.stop - part.start
+        return np.uint32(n).tobytes() + _squeeze(*(hashes[i * n : (i + 1) * n] for i in range(width)), levels[part].tobytes(), *(_pack(c[part]) for c in columns))
+
+    def unpacked(questions: list[bytes], width: int, columns: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+        """Hashes of each question, all their columns, and the levels."""
+        hashes, levels, counts = [], [], []
+        for q in questions:
+            n = int(np.frombuffer(q, np.uint32, 1)[0])
+            parts = _release(q[4:], [n] * (width + 1) + [4 * n] * columns)
+            hashes.append(from_planes(b"".join(parts[:width]), width))
+            levels.append(np.frombuffer(parts[width], np.uint8))
+            counts.append([_unpack(x) for x in parts[width + 1 :]])
+        return hashes, [np.concatenate(x) for x in zip(*counts, strict=True)], np.concatenate(levels)
 
     def ask_pairs(table: pa.RecordBatch, _notes: bytes, _answers: dict, buckets: int) -> tuple[bytes, list[tuple[int, bytes]]]:
         _, _, owner, word, before = tokens(table)
@@ -310,54 +344,57 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
         return b"", [(i, question(keys, x, PAIR_BYTES, levels, n)) for i, x in keys.parts()]
 
     def answer_pairs(questions: list[bytes]) -> list[bytes]:
-        """Of each pair, its customers and their tables, summed over samples."""
-        parts, (counts,), levels = unpacked(questions, PAIR_BYTES, np.uint32)
+        """Of each pair, its customers, their tables summed over samples, and whether the asking block is the one to pass them on."""
+        parts, (counts,), levels = unpacked(questions, PAIR_BYTES, 1)
         order, starts, dish = groups(np.concatenate(parts))
         customers = np.add.reduceat(counts[order].astype(np.int64), starts)
         tables = summed_tables(customers, _weight(levels[order][starts]), np.concatenate(parts)[order][starts])
-        columns = np.empty((2, len(counts)), np.uint32)
-        columns[:, order] = customers[dish], np.where(customers > 0, tables, 0)[dish]
-        return [_squeeze(*x) for x in zip(*(split_like(c, parts) for c in columns), strict=True)]
+        trained = np.flatnonzero(counts[order])
+        first = trained[np.diff(dish[trained], prepend=-1) > 0]
+        columns = np.zeros((3, len(counts)), np.uint32)
+        columns[:2, order] = customers[dish], np.where(customers > 0, tables, 0)[dish]
+        columns[2, order[first]] = 1
+        return [_columns(*x) for x in zip(*(split_like(c, parts) for c in columns), strict=True)]
 
     def ask_words(table: pa.RecordBatch, _notes: bytes, answers: dict[int, bytes], buckets: int) -> tuple[bytes, list[tuple[int, bytes]]]:
         block, found, owner, word, before = tokens(table)
         pairs, train = pair_keys(word, before, buckets), trained(table, owner)
-        customers, tables = np.zeros((2, len(pairs.hashes)), np.uint32)
+        customers, tables, passed = np.zeros((3, len(pairs.hashes)), np.uint32)
         for bucket, part in pairs.parts():
-            customers[part], tables[part] = _release(answers[bucket], part.stop - part.start, np.uint32, np.uint32)
-        opened = train * (tables / np.maximum(customers, 1) / SAMPLES)[pairs.place]  # each token's share of its pair's tables
-        keys = Keys(word, buckets)
-        n, dishes, followed = (np.bincount(place, x, len(keys.hashes)) for place, x in ((keys.place, train), (keys.place, opened), (keys.place[before], opened)))
-        columns = n.astype(np.uint32), dishes.astype(np.float32), followed.astype(np.float32)
+            customers[part], tables[part], passed[part] = _counts(answers[bucket], part.stop - part.start, 3)
+        keys, at = Keys(word, buckets), one_of_each(pairs, len(word))
+        opened = tables * passed  # customers of the shared restaurant, and tables in that of the word before
+        places = (keys.place, train), (keys.place[at], opened), (keys.place[before[at]], opened)
+        columns = [np.bincount(place, x, len(keys.hashes)) for place, x in places]
         levels = _level((STRENGTH + DISCOUNT * shared.value[1].words) * spelled(block, found, one_of_each(keys, len(word))))
         parts = [slice(a, b) for a, b in zip(keys.first[:-1].tolist(), keys.first[1:].tolist(), strict=True)]
         # All buckets are asked, as each has a part of the shared restaurant's totals.
-        return _squeeze(customers, tables), [(i, question(keys, x, WORD_BYTES, levels, *columns)) for i, x in enumerate(parts)]
+        return _columns(customers, tables), [(i, question(keys, x, WORD_BYTES, levels, *columns)) for i, x in enumerate(parts)]
 
     def answer_words(questions: list[bytes]) -> list[bytes]:
-        """Customers and tables of this part of the shared restaurant; of each word, its tokens, tables opened after it, and discounted customers."""
-        parts, columns, levels = unpacked(questions, WORD_BYTES, np.uint32, np.float32, np.float32)
+        """Customers and tables of this part of the shared restaurant; of each word, its tokens, tables opened after it, customers and tables."""
+        parts, columns, levels = unpacked(questions, WORD_BYTES, 3)
         if not len(levels):
-            return [np.zeros(2).tobytes() + _squeeze(*np.zeros((3, 0), np.float32))] * len(parts)
+            return [np.zeros(2).tobytes() + _columns(*np.zeros((4, 0)))] * len(parts)
         order, starts, word = groups(np.concatenate(parts))
-        seen, dishes, followed = (np.add.reduceat(x[order].astype(np.float64), starts) for x in columns)
-        # Tables were summed over samples, so customers come in whole shares of one.
-        customers = np.ceil(np.round(dishes * SAMPLES) / SAMPLES).astype(np.int64)
-        tables = np.where(customers > 0, summed_tables(customers, _weight(levels[order][starts]), np.concatenate(parts)[order][starts]) / SAMPLES, 0)
-        head = np.array([customers.sum(), tables.sum()], np.float64).tobytes()
-        back = np.empty((3, len(levels)), np.float32)
-        back[:, order] = seen.astype(np.uint32).view(np.float32)[word], followed[word], (customers - DISCOUNT * tables)[word]
-        return [head + _squeeze(*x) for x in zip(*(split_like(c, parts) for c in back), strict=True)]
+        seen, opened, followed = (np.add.reduceat(x[order].astype(np.int64), starts) for x in columns)
+        customers = -(-opened // SAMPLES)  # the tables below were summed over samples
+        tables = np.where(customers > 0, summed_tables(customers, _weight(levels[order][starts]), np.concatenate(parts)[order][starts]), 0)
+        head = np.array([customers.sum(), tables.sum() / SAMPLES], np.float64).tobytes()
+        back = np.empty((4, len(levels)), np.uint32)
+        back[:, order] = np.stack([seen, followed, customers, tables])[:, word]
+        return [head + _columns(*x) for x in zip(*(split_like(c, parts) for c in back), strict=True)]
 
     def finish(table: pa.RecordBatch, notes: bytes, answers: dict[int, bytes], buckets: int) -> pa.RecordBatch:
         block, found, owner, word, before = tokens(table)
         pairs, keys, counts = pair_keys(word, before, buckets), Keys(word, buckets), shared.value[1]
-        guests, tables = sum(np.frombuffer(x, np.float64, 2) for x in answers.values())
-        seen, followed, own = np.zeros((3, len(keys.hashes)))
+        guests, tables = np.sum([np.frombuffer(x, np.float64, 2) for x in answers.values()], axis=0)
+        figures = np.zeros((4, len(keys.hashes)), np.uint32)
         for bucket, part in keys.parts():
-            seen[part], followed[part], own[part] = _release(answers[bucket][16:], part.stop - part.start, np.uint32, np.float32, np.float32)
+            figures[:, part] = _counts(answers[bucket][16:], part.stop - part.start, 4)
+        seen, followed, own = figures[0], figures[1] / SAMPLES, figures[2] - DISCOUNT * figures[3] / SAMPLES
         chance = (own + (STRENGTH + DISCOUNT * tables) * spelled(block, found, one_of_each(keys, len(word)))) / (STRENGTH + guests)
-        customers, seated = _release(notes, len(pairs.hashes), np.uint32, np.uint32)
+        customers, seated = _counts(notes, len(pairs.hashes), 2)
         after = (customers - DISCOUNT * seated / SAMPLES)[pairs.place]
         context = keys.place[before]  # every token has one before it, so a word's count is that of its restaurant's customers
         in_context = (after + (STRENGTH + DISCOUNT * followed[context]) * chance[keys.place]) / (STRENGTH + seen[context])
