@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelfit.config import ensure_checkpoint_dir
 from reelfit.llm import texts
 from reelfit.sources.tables import read_table
 
@@ -116,22 +119,31 @@ def search(words: np.ndarray, order: np.ndarray, queries: Queries) -> tuple[np.n
     return place, query, length
 
 
+def _sequence(block: texts.Texts) -> tuple[texts.Words, np.ndarray, np.ndarray]:
+    """The words of a block as one sequence with a gap after each text, and where each word stands in it."""
+    found = texts.words(block, texts.ALPHANUMERIC)
+    at = np.arange(len(found.hash)) + found.text
+    sequence = np.zeros(len(found.hash) + len(block), np.uint64)
+    sequence[at] = found.hash | np.uint64(1)
+    return found, sequence, at
+
+
+def _owner(found: texts.Words, place: np.ndarray) -> np.ndarray:
+    """The text that each place of the sequence belongs to."""
+    return np.searchsorted(found.first[1:] + np.arange(len(found.first) - 1), place, "right")
+
+
 def _matches(queries, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sought = queries.value
         for rows, block in texts.blocks(batches):
-            found = texts.words(block, texts.ALPHANUMERIC)
-            text = found.text
-            sequence = np.zeros(len(text) + len(block), np.uint64)  # a gap after each text
-            at = np.arange(len(text)) + text
-            sequence[at] = found.hash | np.uint64(1)
+            found, sequence, at = _sequence(block)
             place, query, length = search(sequence, suffix_array(sequence, window), sought)
             change = np.zeros(len(sequence) + 1, np.int64)
             np.add.at(change, place, 1)
             np.add.at(change, place + length, -1)
             hit = np.cumsum(change[:-1])[at] > 0
-            word = place - np.searchsorted(found.first[1:] + np.arange(len(block)), place, "right")
-            owner = text[word] if len(text) else word
+            owner = _owner(found, place)
             longest = np.zeros(len(block), np.int64)
             np.maximum.at(longest, owner, length)
             pairs = np.unique(np.stack([owner, sought.owner[query]]), axis=1)
@@ -142,13 +154,28 @@ def _matches(queries, window: int):
             base = np.repeat(found.first[:-1], np.diff(first))
             spans = [pa.ListArray.from_arrays(first.astype(np.int32), (x - base).astype(np.int64)) for x in (opens, closes)]
             yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.array(np.diff(found.first)), *spans, pa.array(items, pa.list_(pa.string())), pa.array(longest)],
-                ["id", "n_words", "starts", "ends", "items", "longest_match"],
+                [rows.column(0), rows.column(1), pa.array(np.diff(found.first)), *spans, pa.array(items, pa.list_(pa.string())), pa.array(longest)],
+                ["id", "text_hash", "n_words", "starts", "ends", "items", "longest_match"],
             )
 
     return run
 
 
+def _parts(benchmark: DataFrame, item_col: str, text_col: str, window: int) -> list[Broadcast]:
+    """The benchmark in parts of about PASS_BYTES, so that what is broadcast at a time stays bounded."""
+    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text"))
+    size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
+    n = -(-size // PASS_BYTES) or 1
+    share = lambda i: items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == i) if n > 1 else items
+    return [benchmark.sparkSession.sparkContext.broadcast(Queries(share(i).toArrow(), window)) for i in range(n)]
+
+
+def _passes(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_col: str, item_text_col: str, window: int) -> list[DataFrame]:
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, text_hash long, n_words long, starts array<long>, ends array<long>, items array<string>, longest_match long"
+    return [rows.mapInArrow(_matches(part, window), schema) for part in _parts(benchmark, item_col, item_text_col, window)]
+
+
 def find_benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            item_col: str = "item_id", item_text_col: str = "text", window: int = WINDOW) -> DataFrame:
     """Where each document repeats benchmark text, one row per document and pass.
@@ -160,22 +187,7 @@ def find_benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str =
     either input are ignored. A benchmark larger than PASS_BYTES is searched for
     in several passes, so what is broadcast stays bounded.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
-    size = items.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    passes = -(-size // PASS_BYTES) or 1
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    id_type = rows.schema["id"].dataType.simpleString()
-    found = None
-    for i in range(passes):
-        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == i) if passes > 1 else items
-        queries = spark.sparkContext.broadcast(Queries(part.toArrow(), window))
-        one = rows.mapInArrow(
-            _matches(queries, window),
-            f"id {id_type}, n_words long, starts array<long>, ends array<long>, items array<string>, longest_match long",
-        )
-        found = one if found is None else found.unionAll(one)
-    return found
+    return reduce(DataFrame.unionAll, _passes(docs, benchmark, id_col, text_col, item_col, item_text_col, window)).drop("text_hash")
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,22 +211,49 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
-    """One row per document id: its words, those inside benchmark matches, and the items they come from."""
-    found = find_benchmark_matches(docs, benchmark, id_col, text_col, window=window)
+    """One row per document: its words, those inside benchmark matches, and the items they come from.
+
+    Rows without an id, with a shared id and repeated ones each get their own.
+    """
+    passes = _passes(docs, benchmark, id_col, text_col, "item_id", "text", window)
+    lists = ["starts", "ends", "items"]
+    if len(passes) == 1:
+        found = passes[0].select("id", "n_words", *(F.array(c).alias(c) for c in lists), "longest_match")
+    else:  # rows with equal id and text have equal matches; they meet in one group and leave it again as so many rows
+        copies = F.sequence(F.lit(1), F.expr(f"cast(copies / {len(passes)} as int)"))
+        found = (
+            reduce(DataFrame.unionAll, passes).groupBy("id", "text_hash")
+            .agg(F.max("n_words").alias("n_words"), *(F.collect_set(c).alias(c) for c in lists),
+                 F.max("longest_match").alias("longest_match"), F.count("*").alias("copies"))
+            .withColumn("copy", F.explode(copies)).select("id", "n_words", *lists, "longest_match")
+        )
     kind = found.schema["id"].dataType.simpleString()
-    return (
-        found.groupBy("id")
-        .agg(F.max("n_words").alias("n_words"), F.collect_list("starts").alias("starts"), F.collect_list("ends").alias("ends"),
-             F.collect_list("items").alias("items"), F.max("longest_match").alias("longest_match"))
-        .mapInArrow(_digest, f"doc_id {kind}, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, longest_match long")
-    )
+    return found.mapInArrow(_digest, f"doc_id {kind}, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, longest_match long")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
-    """The documents that repeat no benchmark text; a row without an id is kept."""
-    found = find_benchmark_matches(docs, benchmark, id_col, text_col, window=window)
-    bad = found.where(F.size("items") > 0).select(F.col("id").alias("__contaminated")).distinct()
-    return docs.join(bad, docs[id_col] == bad["__contaminated"], "left_anti")
+    """The documents that repeat no benchmark text, with all their columns; every row is judged by its own text.
+
+    Nothing is shuffled. After each part of a large benchmark the rows left are
+    written, so that a task holds one part at a time.
+    """
+    def clean(part: Broadcast):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, block in texts.blocks(batches):
+                found, sequence, _ = _sequence(block)
+                kept = np.ones(len(block), bool)
+                kept[_owner(found, search(sequence, suffix_array(sequence, window), part.value)[0])] = False
+                yield rows.filter(pa.array(kept))
+
+        return run
+
+    left = docs.select(*(c for c in docs.columns if c != text_col), text_col)
+    for i, part in enumerate(_parts(benchmark, "item_id", "text", window)):
+        if i:
+            ensure_checkpoint_dir(docs.sparkSession)
+            left = left.checkpoint()
+        left = left.mapInArrow(clean(part), left.schema)
+    return left.select(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

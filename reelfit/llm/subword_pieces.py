@@ -5,11 +5,12 @@ candidate merges stand in an agenda, best first; when one comes up, a hash keyed
 by the seed decides whether it is skipped for good. Other seeds so give other
 segmentations of the same text, all made of the model's own pieces, and every
 one decodes to the exact text. Distinct words of a block are merged side by side
-as arrays, one merge per word and turn.
+as arrays, one merge per word and turn; a very long one gets a priority queue.
 """
 
 from __future__ import annotations
 
+import heapq
 import os
 from collections.abc import Iterator
 
@@ -28,6 +29,16 @@ SEED = 1
 MODEL_FILE = "piece_bpe_32k.model"
 _SPACE = "▁"
 _NONE = np.int64(1 << 40)
+#: Letters from which a run of letters that could merge gets an agenda of its own.
+LONG_RUN = 256
+_BITS = (1 << 64) - 1
+
+
+def _mixed(x: int) -> int:
+    """`texts.mix` of one value."""
+    for _ in range(2):
+        x = (x ^ (x >> 32)) * 0xD6E8FEB86659FD93 & _BITS
+    return x ^ (x >> 32)
 
 
 class Pieces:
@@ -40,6 +51,7 @@ class Pieces:
         names = [sp.id_to_piece(i) for i in range(sp.get_piece_size())]
         plain = {n: i for i, n in enumerate(names) if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))}
         self.size = len(names)
+        self.table: dict[int, int] | None = None
         self.byte = np.array([sp.piece_to_id(f"<0x{i:02X}>") for i in range(256)], np.int32)
         self.letter = np.full(0x110000, -1, np.int32)
         for name, i in plain.items():
@@ -77,6 +89,34 @@ class Pieces:
         into = self.merged[at]
         return into, np.where(good, self.rank[into], _NONE)
 
+    def _merge_long(self, symbols: np.ndarray, into: np.ndarray, rank: np.ndarray, key: int, dropout: float) -> tuple[np.ndarray, np.ndarray]:
+        """The same merges for one long run, with linked symbols and a priority queue: where its pieces begin, and the pieces."""
+        if self.table is None:
+            self.table = dict(zip(self.pair.tolist(), self.merged.tolist(), strict=True))
+        symbol, after, before = symbols.tolist(), list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+        limit, ranks = int(dropout * (1 << 53)), self.rank
+        first = np.flatnonzero(rank < _NONE)
+        agenda = [(r, i, symbol[i], symbol[i + 1], x) for r, i, x in zip(rank[first].tolist(), first.tolist(), into[first].tolist(), strict=True)]
+        heapq.heapify(agenda)
+        while agenda:
+            _, i, left, right, merged = heapq.heappop(agenda)
+            j = after[i]
+            if symbol[i] != left or j == len(symbol) or symbol[j] != right:
+                continue  # one of the two has changed since
+            symbol[i], symbol[j], after[i] = merged, -1, after[j]
+            if after[j] < len(symbol):
+                before[after[j]] = i
+            for a in (before[i], i):
+                b = after[a] if a >= 0 else len(symbol)
+                if b < len(symbol):
+                    pair = symbol[a] * self.size + symbol[b]
+                    found = self.table.get(pair)
+                    if found is not None and (not limit or _mixed((key + a * 0x9E3779B97F4A7C15) & _BITS ^ _mixed(pair)) >> 11 >= limit):
+                        heapq.heappush(agenda, (int(ranks[found]), a, symbol[a], symbol[b], found))
+        pieces = np.array(symbol)
+        left = np.flatnonzero(pieces >= 0)
+        return left, pieces[left]
+
     def merge(self, symbols: np.ndarray, first: np.ndarray, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
         """Pieces of each run of letters symbols[first[i]:first[i + 1]], and where each run's begin."""
         run = np.repeat(np.arange(len(first) - 1), np.diff(first))
@@ -86,6 +126,14 @@ class Pieces:
         into, rank = np.zeros(len(symbols), np.int32), np.full(len(symbols), _NONE)
         inner = np.flatnonzero(run[:-1] == run[1:])
         into[inner], rank[inner] = self._candidates(symbols[inner], symbols[inner + 1], skip(inner), dropout)
+        long = np.flatnonzero(np.diff(first) > LONG_RUN)
+        if len(long):
+            for i in long.tolist():
+                part = slice(int(first[i]), int(first[i + 1]))
+                left, pieces = self._merge_long(symbols[part], into[part], rank[part], int(keys[i]), dropout)
+                done.append((np.full(len(left), i), left, pieces))
+            stays = ~np.isin(run, long)
+            run, place, symbols, into, rank = (x[stays] for x in (run, place, symbols, into, rank))
         while len(symbols):
             starts = np.flatnonzero(np.diff(run, prepend=-1))
             agenda = np.where(rank < _NONE, rank * len(symbols) + np.arange(len(symbols)), np.iinfo(np.int64).max)

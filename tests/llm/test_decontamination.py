@@ -59,6 +59,24 @@ def test_longest_match_and_removal(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {2, 3}
 
 
+def test_every_row_is_judged_by_its_own_text(spark, monkeypatch):
+    """Missing, shared and repeated ids, with the benchmark searched in one pass and in several."""
+    rng = random.Random(5)
+    items = [(f"i{k}", sentence(rng, 30)) for k in range(12)]
+    texts = [f"x {items[k % 12][1]} y" if k % 3 else sentence(rng, 30) for k in range(30)]
+    rows = [(None if k % 5 == 0 else 7 if k % 5 == 1 else k, t, k) for k, t in enumerate(texts)]
+    rows += [*rows[:6], (None, None, 99), (None, None, 99)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, starts int")
+    bench = spark.createDataFrame(items, "item_id string, text string")
+    judged = expected([t for _, t, _ in rows], items, 10)
+    for size in (1 << 20, 700):
+        monkeypatch.setattr(decontamination, "PASS_BYTES", size)
+        got = decontamination.flag_contaminated(docs, bench).collect()
+        assert sorted(map(str, (tuple(r)[:6] for r in got))) == sorted(map(str, ((i, *judged[n]) for n, (i, *_) in enumerate(rows, 1))))
+        kept = decontamination.drop_contaminated(docs, bench).collect()
+        assert sorted(map(str, map(tuple, kept))) == sorted(str(r) for n, r in enumerate(rows, 1) if not judged[n][4])
+
+
 def test_empty_tables(spark):
     docs, bench = documents(spark, ["a b c"]), spark.createDataFrame([], "item_id string, text string")
     assert [r.n_hit for r in decontamination.flag_contaminated(docs, bench).collect()] == [0]

@@ -35,3 +35,20 @@ def test_dropout_varies_and_decodes_exactly(spark):
     sp = sentencepiece.SentencePieceProcessor(model_file=PATH)
     assert np.sum([len(x) for x in seen[0].values()]) > np.sum([len(sp.encode(t or "")) for t in ROWS])
     assert subword_pieces.encode_pieces(docs.limit(0)).count() == 0
+
+
+def test_long_runs_merge_like_short_ones(monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = ["a" * 700, "".join(rng.choice(list("abcenrst"), 900)), "ab" * 400 + "é" + "ing" * 200, "=" * 500]
+    model, block = subword_pieces.Pieces(open(PATH, "rb").read()), texts.as_texts(pa.array(rows))
+    found = []
+    for limit in (1, 256, 10**9):
+        monkeypatch.setattr(subword_pieces, "LONG_RUN", limit)
+        found.append([x.tolist() for dropout in (0, 0.1, 0.5) for x in model.encode(block, dropout=dropout)])
+    assert found[0] == found[1] == found[2]
+
+
+def test_a_run_of_a_million_letters():
+    model, block = subword_pieces.Pieces(open(PATH, "rb").read()), texts.as_texts(pa.array(["a" * 1_000_000]))
+    pieces, first = model.encode(block)
+    assert model.decode(pieces, first).data.tobytes() == block.data.tobytes()
