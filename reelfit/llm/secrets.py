@@ -9,6 +9,8 @@ the text, one ordered pass per document, without forming pairs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a-
 ENDPOINT = r"(?:https?|s3|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\x20\x09-\x0D\"'<>]+"
 #: Characters between parts of one credential, at most.
 REACH = 200
+#: Matches listed at a time.
+STRETCH = 256
 
 
 def spans(text: Column, pattern: str, group: int = 0, least: int = 1) -> Column:
@@ -37,18 +41,33 @@ def spans(text: Column, pattern: str, group: int = 0, least: int = 1) -> Column:
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else found
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("found"), value.alias("value"))
     empty = F.array().cast("array<struct<start:int,end:int>>")
+    length = lambda x: F.length(x["gap"]) + F.coalesce(F.length(x["found"]), F.lit(0))
 
     def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
-        end = start + F.coalesce(F.length(x["found"]), F.lit(0))
-        here = F.array(F.struct(start.alias("start"), end.alias("end")))
+        end = state["at"] + length(x)
+        here = F.array(F.struct((state["at"] + F.length(x["gap"])).alias("start"), end.alias("end")))
         long_enough = F.coalesce(F.length(x["value"]) >= least, F.lit(False))
         return F.struct(end.alias("at"), F.when(long_enough, F.concat(state["spans"], here)).otherwise(state["spans"]).alias("spans"))
 
-    all_spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda state: state["spans"])
+    # A growing list is copied for every match, so the matches go through it in short stretches.
+    def stretches(all_parts: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.floor((F.size(all_parts) - 1) / STRETCH).cast("int")), lambda i: F.slice(all_parts, i * STRETCH + 1, STRETCH))
+
+    def place(parted: Column) -> Column:
+        sizes = F.transform(parted, lambda part: F.aggregate(part, F.lit(0), lambda n, x: n + length(x)))
+        starts = F.aggregate(sizes, F.array(F.lit(0)), lambda upto, n: F.concat(upto, F.array(F.element_at(upto, -1) + n)))
+        found_in = lambda part, start: F.aggregate(part, F.struct(start.alias("at"), empty.alias("spans")), step, lambda state: state["spans"])
+        return F.flatten(F.zip_with(parted, F.slice(starts, F.lit(1), F.size(parted)), found_in))
+
+    all_spans = _once(_once(parts, stretches), place)
     return F.when(text.rlike(pattern), all_spans).otherwise(empty)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _named(spans_: Column, kind: str, rank: int) -> Column:
     return F.transform(spans_, lambda x: F.struct(x["start"].alias("start"), F.lit(rank).alias("rank"), x["end"].alias("end"), F.lit(kind).alias("kind")))
 
