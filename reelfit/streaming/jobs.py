@@ -12,7 +12,7 @@ watermark. Each ``read_*`` function gives the current result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelfit.operators import linear
 from reelfit.operators.logs import prediction_pair, run_tag
-from reelfit.operators.parsing import FEATURES, classify_rating_lines
+from reelfit.operators.parsing import FEATURES, classify_rating_lines, classify_vector_lines
 from reelfit.streaming.batches import read_table, unseen, write_batch
 
 LINE_KEYS = ("line_id", "path", "line_no")
@@ -52,19 +52,19 @@ def _tables(out: str) -> tuple[str, str]:
 # --------------------------------------------------------------------------
 
 
-def start_rating_ingest(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Parse arriving rating lines into ``out/points`` and ``out/quarantine``."""
+def _start_ingest(
+    stream: DataFrame, classify: Callable[[DataFrame], DataFrame], columns: Sequence[str], out: str, checkpoint: str, trigger: dict | None
+) -> StreamingQuery:
+    """Sort arriving lines into a table of points with ``columns`` and one of rejected lines with their reasons."""
     points_table, quarantine_table = _tables(out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = batch.withColumn("load_date", _load_date())
         fresh = unseen(lines, batch_id, (points_table, quarantine_table), prune="load_date")
-        classified = classify_rating_lines(fresh).persist()
+        classified = classify(fresh).persist()
         try:
             write_batch(
-                classified.where(F.col("reason").isNull()).select(
-                    *LINE_KEYS, "label", *FEATURES, "crawled_at", "loaded_at", "load_date"
-                ),
+                classified.where(F.col("reason").isNull()).select(*LINE_KEYS, *columns, "load_date"),
                 points_table,
                 batch_id,
                 ("load_date",),
@@ -81,14 +81,30 @@ def start_rating_ingest(stream: DataFrame, out: str, checkpoint: str, trigger: d
     return _start(stream, handle, checkpoint, trigger)
 
 
+RATING_COLUMNS = ("label", *FEATURES, "crawled_at", "loaded_at")
+VECTOR_COLUMNS = ("label", "features", "width", "loaded_at")
+
+
+def start_rating_ingest(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Parse arriving rating lines into ``out/points`` and ``out/quarantine``."""
+    return _start_ingest(stream, classify_rating_lines, RATING_COLUMNS, out, checkpoint, trigger)
+
+
+def start_vector_ingest(stream: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Parse arriving labelled-vector lines of any width into ``out/points`` and ``out/quarantine``."""
+    return _start_ingest(stream, classify_vector_lines, VECTOR_COLUMNS, out, checkpoint, trigger)
+
+
 def read_rating_points(spark: SparkSession, out: str) -> DataFrame:
-    table = read_table(spark, _tables(out)[0])
-    return table.select(*LINE_KEYS, "label", *FEATURES, "crawled_at", "loaded_at")
+    return read_table(spark, _tables(out)[0]).select(*LINE_KEYS, *RATING_COLUMNS)
+
+
+def read_vector_points(spark: SparkSession, out: str) -> DataFrame:
+    return read_table(spark, _tables(out)[0]).select(*LINE_KEYS, *VECTOR_COLUMNS)
 
 
-def read_rating_quarantine(spark: SparkSession, out: str) -> DataFrame:
-    table = read_table(spark, _tables(out)[1])
-    return table.select(*LINE_KEYS, "value", "reason")
+def read_quarantine(spark: SparkSession, out: str) -> DataFrame:
+    return read_table(spark, _tables(out)[1]).select(*LINE_KEYS, "value", "reason")
 
 
 # --------------------------------------------------------------------------

@@ -50,7 +50,7 @@ def test_ingest_stream_survives_restart_and_redelivery(spark, scratch):
         q = jobs.start_rating_ingest(stream, out, ck)
         q.awaitTermination()
     points = sorted(r["line_id"] for r in jobs.read_rating_points(spark, out).collect())
-    rejected = sorted((r["line_id"], r["reason"]) for r in jobs.read_rating_quarantine(spark, out).collect())
+    rejected = sorted((r["line_id"], r["reason"]) for r in jobs.read_quarantine(spark, out).collect())
     assert points == [1, 3, 4]
     assert rejected == [(2, "too_few_tokens")]
 
@@ -64,6 +64,26 @@ def test_ingest_stream_survives_restart_and_redelivery(spark, scratch):
 
 
 
+def test_vector_stream_resumes_after_a_stop(spark, scratch):
+    from datetime import datetime
+
+    from reelfit.operators import parsing
+
+    schema = "line_id long, path string, line_no long, value string, loaded_at timestamp"
+    texts = ["1.5,0.1 0.2", "no comma", "-2,3", "1.5,0.1 0.2", "4,1 2 x", f"0.5,{' '.join(['1.25'] * 300)}"]
+    rows = [(i, "v", i, text, datetime(2024, 3, 1 + i)) for i, text in enumerate(texts)]
+    # The second delivery repeats rows of the first, and one of them comes late.
+    for name, part in (("a", rows[1:4]), ("b", rows[2:]), ("c", rows[:2])):
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{scratch}/in/{name}")
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in/*/*.parquet")
+        jobs.start_vector_ingest(stream, f"{scratch}/out", f"{scratch}/progress").awaitTermination()
+    lines = spark.createDataFrame(rows, schema)
+    columns = jobs.read_vector_points(spark, f"{scratch}/out").columns
+    batch = parsing.classify_vector_lines(lines).where("reason is null").select(*columns)
+    assert sorted(jobs.read_vector_points(spark, f"{scratch}/out").collect()) == sorted(batch.collect())
+    assert sorted(r["line_id"] for r in jobs.read_quarantine(spark, f"{scratch}/out").collect()) == [1, 4]
+
+
 def test_text_lines_job_round_trips_the_table(spark, sf0001):
     from pyspark.sql import functions as F
 
