@@ -60,14 +60,22 @@ def _mark(table: pa.RecordBatch) -> bytes:
     return np.array([table.num_rows, texts.as_texts(table.column(table.num_columns - 1)).offsets[-1]], np.int64).tobytes()
 
 
-def exchange(docs: DataFrame, rounds: list[tuple[Ask, Answer]], finish: Finish, schema: str) -> DataFrame:
+def _folded(rows: pa.RecordBatch, block: texts.Texts, folded: np.ndarray) -> pa.RecordBatch:
+    data = [None, pa.py_buffer(block.offsets.astype(np.int64)), pa.py_buffer(folded[block.data])]
+    last = rows.num_columns - 1
+    return rows.set_column(last, rows.schema.names[last], pa.Array.from_buffers(pa.large_string(), len(block), data))
+
+
+def exchange(docs: DataFrame, rounds: list[tuple[Ask, Answer]], finish: Finish, schema: str, folded: np.ndarray | None = None) -> DataFrame:
     """Documents (last column: text), block by block, after all rounds of questions.
 
     ask(table, notes, answers, buckets) gives notes for later and (bucket,
     question) pairs, seeing what the round before noted and learned.
     answer(questions) gives an answer for each question of one bucket.
     finish(table, notes, answers, buckets) gives the result rows. There are
-    four buckets for each shuffle partition.
+    four buckets for each shuffle partition. `folded` says as what each byte of
+    the texts is read, where some differences don't matter; it makes them shorter
+    to send, and null texts empty.
 
     The documents are read once for each round and once more, so that texts are
     shuffled only to where they are needed. They must come in the same order each
@@ -79,7 +87,7 @@ def exchange(docs: DataFrame, rounds: list[tuple[Ask, Answer]], finish: Finish,
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
         first = TaskContext.get().partitionId() << 32
-        return ((first + i, rows) for i, (rows, _) in enumerate(texts.blocks(batches)))
+        return ((first + i, rows if folded is None else _folded(rows, block, folded)) for i, (rows, block) in enumerate(texts.blocks(batches)))
 
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, rows in blocks(batches):

@@ -37,6 +37,8 @@ SAMPLES = SWEEPS - BURN_IN
 #: Slots of the table of word frequencies, and bytes by which pairs and words are known in the exchange.
 SLOT_BITS = 16
 PAIR_BYTES, WORD_BYTES = 4, 6
+#: Words that a task gathers before it merges equal ones, and distinct words spelled at a time.
+HELD_WORDS, _SPELLED_AT_ONCE = 1_000_000, 100_000
 _SPACE, _END = 32, 10
 
 
@@ -70,15 +72,60 @@ def _spelled(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.n
     return np.where((letters >= 65) & (letters <= 90), letters + 32, letters), context * CLASSES + kind, first
 
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of each block, lower-cased, and how often they occur; the end of a text is an empty word."""
-    for _, block in texts.blocks(batches):
-        found = texts.words(block)
-        _, at, n = np.unique(found.hash, return_index=True, return_counts=True)
-        letters, first = texts.marked_spans(block.data, found.start[at], found.end[at], _SPACE)
-        letters = np.where((letters >= 65) & (letters <= 90), letters + 32, letters).astype(np.uint8).tobytes()
-        words = [letters[a + 1 : b].decode() for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True)]
-        yield pa.RecordBatch.from_arrays([pa.array([*words, ""]), pa.array([*n.tolist(), len(block)])], ["word", "n"])
+def _merged(held: list[pa.Table]) -> pa.Table:
+    """Word counts of several tables in one."""
+    total = pa.concat_tables(held).group_by("word", use_threads=False).aggregate([("n", "sum")])
+    return pa.table({"word": total["word"].combine_chunks(), "n": total["n_sum"]})
+
+
+def _counted(letters: np.ndarray, first: np.ndarray, n: np.ndarray) -> pa.Table:
+    """Words laid end to end, each behind a space, with their counts."""
+    return pa.table({"word": pa.Array.from_buffers(pa.large_binary(), len(n), [None, pa.py_buffer(first.astype(np.int64)), pa.py_buffer(letters)]), "n": n.astype(np.int64)})
+
+
+def _laid_out(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The letters of `_counted` words, and each word's start and end behind its space."""
+    _, offsets, data = words.buffers()
+    first = np.frombuffer(offsets, np.int64)[words.offset : words.offset + len(words) + 1]
+    return np.frombuffer(data, np.uint8)[first[0] : first[-1]], first[:-1] - first[0] + 1, first[1:] - first[0]
+
+
+def _word_parts(counts: pa.Table, parts: int) -> pa.RecordBatch:
+    """Word counts packed for each part of the vocabulary, in order of letters, which compresses well."""
+    word = counts["word"].combine_chunks()
+    part = (_word_hash(*_laid_out(word)) % np.uint64(parts)).astype(np.int32)
+    counts = pa.table({"part": part, "word": word, "n": counts["n"]}).sort_by([("part", "ascending"), ("word", "ascending")])
+    filled, first = np.unique(counts["part"].to_numpy(), return_index=True)
+    word, n = counts["word"].combine_chunks(), counts["n"].to_numpy()
+    packed = []
+    for a, b in zip(first, [*first[1:], len(n)], strict=True):
+        letters = _laid_out(word.slice(a, b - a))[0]
+        # Counts of one task's words fit into four bytes.
+        packed.append(np.array([b - a, len(letters)], np.uint32).tobytes() + _squeeze(letters.tobytes(), _pack(n[a:b])))
+    return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), pa.array(packed, pa.binary())], ["part", "words"])
+
+
+def _distinct_words(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The distinct words of a task, lower-cased, and how often they occur; the end of a text is an empty word."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for _, block in texts.blocks(batches):
+            found = texts.words(block)
+            _, at, n = np.unique(found.hash, return_index=True, return_counts=True)
+            letters, first = texts.marked_spans(block.data, np.append(found.start[at], 0), np.append(found.end[at], 0), _SPACE)
+            held.append(_counted(texts.FOLDED[letters], first, np.append(n, len(block))))
+            size += len(n) + 1
+            if size > HELD_WORDS:
+                held = [_merged(held)]
+                size = len(held[0])
+                if size > HELD_WORDS // 2:
+                    yield _word_parts(held[0], parts)
+                    held, size = [], 0
+        if held:
+            yield _word_parts(_merged(held), parts)
+
+    return run
 
 
 _GRAM, _BYTE, _TOKENS, _WORDS = range(4)
@@ -86,19 +133,35 @@ _GRAM, _BYTE, _TOKENS, _WORDS = range(4)
 
 def _figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What distinct words add up to: letters after their contexts, bytes, and tokens and words by slot."""
-    for n, block in texts.blocks(batches):
-        letters, grams, _ = _spelled(block.data, block.offsets[:-1], block.offsets[1:])
-        slot = (_word_hash(block) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-        for kind, keys, weights in ((_GRAM, grams, None), (_BYTE, letters, None), (_TOKENS, slot, n.column(0).to_numpy()), (_WORDS, slot, None)):
+    held, size = [], 0
+    for batch in batches:
+        for payload in batch.column(0):
+            payload = payload.as_py()
+            rows, length = np.frombuffer(payload, np.uint32, 2).tolist()
+            letters, n = _release(payload[8:], [length, 4 * rows])
+            letters = np.frombuffer(letters, np.uint8)
+            held.append(_counted(letters, np.append(np.flatnonzero(letters == _SPACE), length), _unpack(n)))
+            size += rows
+            if size > HELD_WORDS:
+                held = [_merged(held)]
+                size = -len(held[0])  # merged again only when as many new ones have come
+    if not held:
+        return
+    counts = _merged(held)
+    words, n = counts["word"].combine_chunks(), counts["n"].to_numpy()
+    for at in range(0, len(words), _SPELLED_AT_ONCE):
+        data, start, end = _laid_out(words.slice(at, _SPELLED_AT_ONCE))
+        letters, grams, _ = _spelled(data, start, end)
+        slot = (_word_hash(data, start, end) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        for kind, keys, weights in ((_GRAM, grams, None), (_BYTE, letters, None), (_TOKENS, slot, n[at : at + _SPELLED_AT_ONCE]), (_WORDS, slot, None)):
             key, place, times = np.unique(keys, return_inverse=True, return_counts=True)
             total = times if weights is None else np.bincount(place, weights, len(key)).astype(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), kind)), pa.array(key.astype(np.int64)), pa.array(total)], ["kind", "key", "n"])
 
 
-def _word_hash(block: texts.Texts) -> np.ndarray:
+def _word_hash(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Hashes of words given one by one, the same as in a text."""
-    start, end = block.offsets[:-1], block.offsets[1:]
-    return np.where(end > start, texts.spans_hash(texts.FOLDED_VALUES[block.data], start, end), _END_WORD)
+    return np.where(end > start, texts.spans_hash(texts.FOLDED_VALUES[data], start, end), _END_WORD)
 
 
 Draw = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
@@ -249,10 +312,9 @@ def fit_words(docs: DataFrame, text_col: str = "text") -> tuple[LetterModel, Wor
 
     What reaches the driver is at most one count for each context and letter class, and for each slot.
     """
-    figures = (
-        docs.select(F.col(text_col).alias("text")).mapInArrow(_distinct_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-        .select("n", "word").mapInArrow(_figures, "kind long, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")).toArrow()
-    )
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    words = docs.select(F.col(text_col).alias("text")).mapInArrow(_distinct_words(parts), "part int, words binary").repartitionById(parts, "part")
+    figures = words.select("words").mapInArrow(_figures, "kind long, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n")).toArrow()
     kind, key, n = (figures[c].to_numpy() for c in ("kind", "key", "n"))
     order = np.argsort(key)
     part = lambda which: (key[order][kind[order] == which], n[order][kind[order] == which])
@@ -396,7 +458,7 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
         )
 
     schema = f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return exchange(rows, [(ask_pairs, answer_pairs), (ask_words, answer_words)], finish, schema)
+    return exchange(rows, [(ask_pairs, answer_pairs), (ask_words, answer_words)], finish, schema, texts.FOLDED)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,6 +113,11 @@ BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 FOLDED_VALUES = BYTE_VALUES.copy()
 FOLDED_VALUES[65:91] = BYTE_VALUES[97:123]
 
+#: Each byte with A-Z read as a-z and all white space as a blank.
+FOLDED = np.arange(256, dtype=np.uint8)
+FOLDED[65:91] = FOLDED[97:123]
+FOLDED[9:14] = 32
+
 #: Bytes of words that white space separates.
 NOT_SPACE = np.ones(256, bool)
 NOT_SPACE[[32, 9, 10, 11, 12, 13]] = False
