@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelfit.plans import evaluation, fits, lines, linear, profiles, run_logs
+from reelfit.plans import combinations, drift, evaluation, fits, lines, linear, profiles, run_logs, stored_models
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "scan_text_lines": lines.scan_text_lines,
@@ -72,6 +72,10 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "resolve_model_specs": evaluation.resolve_model_specs,
     "evaluate_spec_grid": evaluation.evaluate_spec_grid,
     "upsert_holdout_predictions": evaluation.upsert_holdout_predictions,
+    "select_vector_features": combinations.select_vector_features,
+    "blend_models": combinations.blend_models,
+    "score_with_stored_models": stored_models.score_with_stored_models,
+    "crawl_month_drift": drift.crawl_month_drift,
     "parse_log_predictions": run_logs.parse_log_predictions,
     "parse_log_metrics": run_logs.parse_log_metrics,
     "mse_by_run": run_logs.mse_by_run,

@@ -7,6 +7,8 @@ tables and compare the results; ``reference_sql()`` maps job names to them.
 
 from __future__ import annotations
 
+from reelfit.plans.drift import MONTHLY_DISTRIBUTION_GAPS_SQL
+
 # Accepted number tokens: optional sign, digits with optional point and
 # fraction (or a point and digits), optional exponent.
 _NUM = r"[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -608,5 +610,6 @@ def reference_sql() -> dict[str, str]:
         "top_errors_by_run": WORST_PREDICTIONS_SQL,
         "log_run_summary": RUN_LINE_PROFILE_SQL,
         "log_metric_recheck": PRINTED_VS_RECOMPUTED_SQL,
+        "crawl_month_drift": MONTHLY_DISTRIBUTION_GAPS_SQL,
         "resolve_model_specs": RESOLVED_SPECS_SQL,
     }
