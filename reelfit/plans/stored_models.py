@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressionModel
@@ -25,6 +26,7 @@ from reelfit.plans.inputs import holdout_points, tree_points
 from reelfit.plans.models import Fitted, fit_model
 
 _TREES = {"decision_tree": DecisionTreeRegressionModel, "boosted_trees": GBTRegressionModel, "random_forest": RandomForestRegressionModel}
+_SCORED = ("line_id", "label", "prediction")
 _ENTRY = "spec_id long, tag string, algorithm string, feature string, path string"
 
 
@@ -67,19 +69,25 @@ def store_models(train: DataFrame, specs: Iterable[Row], store: str) -> None:
 def score_from_store(points: DataFrame, store: str, spec_ids: Iterable[int] | None = None) -> DataFrame:
     """Predictions of the stored models (all, or those named) for every point: spec_id, tag, line_id, label, prediction.
 
-    All models score a point in the same pass.
+    Linear and tree models score a point in one pass together; each isotonic model has a pass of its own.
     """
     spark = points.sparkSession
     entries = spark.read.schema(_ENTRY).parquet(f"{store}/entries")
     if spec_ids is not None:
         entries = entries.where(F.col("spec_id").isin(list(spec_ids)))
     found = entries.orderBy("spec_id").collect()
+    together, scores, apart = points, [], []
     for i, entry in enumerate(found):
-        points = _scorer(spark, entry)(points).withColumnRenamed("prediction", f"by_{i}")
-    scores = [F.struct(F.lit(e["spec_id"]).alias("spec_id"), F.lit(e["tag"]).alias("tag"), F.col(f"by_{i}").alias("prediction")) for i, e in enumerate(found)]
+        named = F.lit(entry["spec_id"]).alias("spec_id"), F.lit(entry["tag"]).alias("tag")
+        score = _scorer(spark, entry)
+        if entry["algorithm"] == "isotonic":
+            apart.append(score(points).select(*named, *_SCORED))
+        else:
+            together = score(together).withColumnRenamed("prediction", f"by_{i}")
+            scores.append(F.struct(*named, F.col(f"by_{i}").alias("prediction")))
     none = F.array().cast("array<struct<spec_id:bigint,tag:string,prediction:double>>")
-    scored = points.select("line_id", "label", F.inline(F.array(*scores) if scores else none))
-    return scored.select("spec_id", "tag", "line_id", "label", "prediction")
+    first = together.select("line_id", "label", F.inline(F.array(*scores) if scores else none)).select("spec_id", "tag", *_SCORED)
+    return reduce(DataFrame.unionByName, apart, first)
 
 
 def score_with_stored_models(spark: SparkSession, folder: str) -> DataFrame:
