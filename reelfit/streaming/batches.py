@@ -25,11 +25,17 @@ def batch_path(table: str, batch_id: int) -> str:
     return f"{table}/batch_id={int(batch_id)}"
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Replace this batch's folder of ``table`` with ``df``."""
-    writer = df.write.mode("overwrite")
+def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: Sequence[str] = (), key: str = "line_id") -> None:
+    """Replace this batch's folder of ``table`` with ``df``.
+
+    Rows of one partition folder lie in neighbouring tasks, cut by ``key`` where
+    they are many. So a batch has at most one file for each folder and one for
+    each task, not one for each pair of them.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.repartitionByRange(*partition_by, key).write.mode("overwrite").partitionBy(*partition_by)
+    else:
+        writer = df.write.mode("overwrite")
     writer.parquet(batch_path(table, batch_id))
 
 
@@ -59,7 +65,7 @@ def unseen(
     rows = batch.distinct()
     values = None
     if prune:
-        values = [r[0] for r in rows.select(prune).distinct().collect()]
+        values = [r[0] for r in batch.select(prune).distinct().collect()]
         if not values:
             return rows
     for table in history:

@@ -230,7 +230,7 @@ def start_tag_metrics(stream: DataFrame, out: str, checkpoint: str, trigger: dic
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = batch.withColumn("write_date", _load_date("written_at"))
         fresh = unseen(lines, batch_id, (seen_table,), key="log_line_id", prune="write_date").persist()
-        write_batch(fresh.select("log_line_id", "write_date"), seen_table, batch_id, ("write_date",))
+        write_batch(fresh.select("log_line_id", "write_date"), seen_table, batch_id, ("write_date",), key="log_line_id")
         is_pred, p, y = prediction_pair(F.col("value"))
         pairs = fresh.where(is_pred).select(
             run_tag(F.col("path")).alias("tag"), "run_id", p.alias("p"), y.alias("y")

@@ -111,3 +111,21 @@ def test_ingest_rerun_replaces(spark, sf0001, scratch):
     assert first_points == again_points and first_bad == again_bad
     ids = [r["line_id"] for r in again_points] + [r["line_id"] for r in again_bad]
     assert len(ids) == len(set(ids)) == lines.select("line_id").distinct().count()
+
+
+def files_of_one_batch(spark, scratch, text, start, table):
+    """How many files a stream writes for 40 lines of each of 10 load dates that arrive together."""
+    from datetime import datetime
+    from pathlib import Path
+
+    schema = "line_id long, path string, line_no long, value string, crawled_at timestamp, loaded_at timestamp"
+    rows = [(i, "p", i, text, None, datetime(2024, 3, 1 + i % 10, 12)) for i in range(400)]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/in")
+    start(spark.readStream.schema(schema).parquet(f"{scratch}/in"), f"{scratch}/out", f"{scratch}/progress").awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out/{table}").select("line_id").distinct().count() == 400
+    return len(list(Path(scratch, "out", table).rglob("*.parquet")))
+
+
+def test_scored_batch_has_few_files(spark, scratch):
+    start = lambda stream, out, progress: jobs.start_linear_scoring(stream, [1.0, 1.0, 1.0], out, progress)
+    assert files_of_one_batch(spark, scratch, "1 2 3 4", start, "scored") <= 10 + 8
