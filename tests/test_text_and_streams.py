@@ -129,3 +129,7 @@ def files_of_one_batch(spark, scratch, text, start, table):
 def test_scored_batch_has_few_files(spark, scratch):
     start = lambda stream, out, progress: jobs.start_linear_scoring(stream, [1.0, 1.0, 1.0], out, progress)
     assert files_of_one_batch(spark, scratch, "1 2 3 4", start, "scored") <= 10 + 8
+
+
+def test_ingested_rating_batch_has_few_files(spark, scratch):
+    assert files_of_one_batch(spark, scratch, "1 2 3 4", jobs.start_rating_ingest, "points") <= 10 + 8
