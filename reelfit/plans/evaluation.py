@@ -101,10 +101,12 @@ def _parsed_once(spark: SparkSession, folder: str, table: str, out: str, repeats
     persisted classification, so the table is scanned and parsed once.
     """
     keep = ("line_id", "path", "line_no")
-    lines = read_table(spark, folder, table).select(*keep, "value")
+    classified = classify_rating_lines(read_table(spark, folder, table).select(*keep, "value"))
+    # Only rejected lines are wanted as text; the others go on as their numbers.
+    classified = classified.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
     if repeats:
-        lines = distinct_by_key(lines)
-    classified = classify_rating_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = distinct_by_key(classified)
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     classified.where(F.col("reason").isNotNull()).select(*keep, "value", "reason").write.mode(
         "overwrite"
     ).parquet(f"{out}/quarantine/{table}")

@@ -180,3 +180,16 @@ def test_spec_grid_fixed_rows_match_single_runs(spark, sf0001):
             assert row["mse"] == pytest.approx(iso[s["feature_index"]]["mse"], rel=1e-12)
         if s["algorithm"] == "linear_sgd" and (s["iterations"], s["step_size"]) == (5, 1.0):
             assert row["mse"] == pytest.approx(diverging["mse"], rel=1e-9)
+
+
+def test_accepted_lines_go_on_without_their_text(spark, scratch):
+    from reelfit.plans.evaluation import _parsed_once
+
+    rows = [(1, "p", 1, "1 2 3 4"), (1, "p", 1, "1 2 3 4"), (2, "p", 2, "no number"), (3, "p", 3, None)]
+    spark.createDataFrame(rows, "line_id long, path string, line_no long, value string").write.parquet(f"{scratch}/train_lines.parquet")
+    lines = _parsed_once(spark, scratch, "train_lines", f"{scratch}/out", repeats=True)
+    got = sorted((r.line_id, r.value, r.label, r.reason) for r in lines.collect())
+    lines.unpersist()
+    assert got == [(1, None, 1.0, None), (2, "no number", None, "too_few_tokens"), (3, None, None, "null")]
+    aside = spark.read.parquet(f"{scratch}/out/quarantine/train_lines").collect()
+    assert sorted((r.line_id, r.value) for r in aside) == [(2, "no number"), (3, None)]
