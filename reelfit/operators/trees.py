@@ -5,12 +5,22 @@ executors build per-node, per-bin label histograms and only the split
 statistics travel to the driver. We feed them a temporary vector column
 assembled from typed feature columns and hand back plain double columns.
 Trees are described node by node from the model's own persisted node table.
+
+A tree sees a feature only through its bins. Where points outnumber the possible
+combinations of bins, single trees and boosted trees are therefore fitted on one
+weighted row for each combination: the splits and leaf means are those of all
+points, but levels and rounds no longer pass over them. Forests draw single
+points and so read them all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
@@ -34,6 +44,9 @@ from pyspark.sql.types import (
 from reelfit.config import new_output_dir
 
 _VEC = "_features_vec"
+_WEIGHT = "_weight"
+#: About how many points, picked by hash, place the bins of a feature.
+BIN_POINTS = 50_000
 
 
 def with_vector(points: DataFrame, features: Sequence[str] | str) -> DataFrame:
@@ -45,6 +58,48 @@ def with_vector(points: DataFrame, features: Sequence[str] | str) -> DataFrame:
     return points.withColumn(_VEC, array_to_vector(arr))
 
 
+def _bin_values(seen: np.ndarray, max_bins: int) -> list[float]:
+    """One value for each bin, in order: all distinct ones, or evenly spaced quantiles if they are too many."""
+    distinct = np.unique(seen)
+    if len(distinct) > max_bins:
+        distinct = np.unique(np.quantile(seen, (np.arange(max_bins) + 0.5) / max_bins, method="inverted_cdf"))
+    return [float(x) for x in distinct]
+
+
+def _by_bins(points: DataFrame, features: Sequence[str], label: str, max_bins: int, n: int) -> DataFrame:
+    """The points summed by the bins of their features: a value for each bin, the mean label and the number of points.
+
+    A point belongs to the nearest bin value, so the midpoints between these, where a tree can split, divide the
+    points themselves. The points that place the bins are picked by their content, whatever their order.
+    """
+    picked = points.where(F.pmod(F.xxhash64("*"), F.lit(max(1, n // BIN_POINTS))) == 0).select(*[F.col(f).cast("double") for f in features]).toPandas()
+    values = [_bin_values(picked.iloc[:, i].to_numpy(), max_bins) for i in range(len(features))]
+    values = [v if len(v) > 1 else v * 2 for v in values]
+    # Buckets hold their lower end, bins their upper one.
+    splits = [[-math.inf, *(math.nextafter((a + b) / 2, math.inf) for a, b in zip(v, v[1:])), math.inf] for v in values]
+    bins = [f"_bin_{i}" for i in range(len(features))]
+    placed = Bucketizer(splitsArray=splits, inputCols=list(features), outputCols=bins).transform(points)
+    sums = placed.groupBy(*bins).agg(F.avg(label).alias(label), F.count(F.lit(1)).cast("double").alias(_WEIGHT))
+    return sums.select(*[F.get(F.lit(v), F.col(b).cast("int")).alias(f) for v, b, f in zip(values, bins, features)], label, _WEIGHT)
+
+
+@contextmanager
+def _fewest_rows(points: DataFrame, features: Sequence[str] | str, label: str, max_bins: int) -> Iterator[tuple[DataFrame, int]]:
+    """Weighted rows that give the same tree as the points, and the number of bins to fit them with."""
+    names = [features] if isinstance(features, str) else list(features)
+    most = max_bins ** len(names)
+    n = 0 if points.schema[names[0]].dataType.typeName() == "array" else points.count()
+    if n <= most:
+        yield points.withColumn(_WEIGHT, F.lit(1.0)), max_bins
+        return
+    rows = _by_bins(points, names, label, max_bins, n).persist()
+    try:
+        # The learner reads the square of this number of rows to find the values to split at: all of them.
+        yield rows, max(max_bins, math.isqrt(rows.count()) + 1)
+    finally:
+        rows.unpersist()
+
+
 def fit_decision_tree(
     points: DataFrame,
     features: Sequence[str] | str = ("f0", "f1", "f2"),
@@ -54,15 +109,17 @@ def fit_decision_tree(
     seed: int = 42,
 ) -> DecisionTreeRegressionModel:
     """Variance-impurity regression tree; a row goes left when x <= threshold."""
-    est = DecisionTreeRegressor(
-        featuresCol=_VEC,
-        labelCol=label,
-        impurity="variance",
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        seed=seed,
-    )
-    return est.fit(with_vector(points, features))
+    with _fewest_rows(points, features, label, max_bins) as (rows, bins):
+        est = DecisionTreeRegressor(
+            featuresCol=_VEC,
+            labelCol=label,
+            weightCol=_WEIGHT,
+            impurity="variance",
+            maxDepth=max_depth,
+            maxBins=bins,
+            seed=seed,
+        )
+        return est.fit(with_vector(rows, features))
 
 
 def fit_boosted_trees(
@@ -76,17 +133,19 @@ def fit_boosted_trees(
     seed: int = 42,
 ) -> GBTRegressionModel:
     """Squared-loss gradient boosting: round 1 weight 1.0, later rounds ``learning_rate``."""
-    est = GBTRegressor(
-        featuresCol=_VEC,
-        labelCol=label,
-        lossType="squared",
-        maxIter=iterations,
-        maxDepth=max_depth,
-        maxBins=max_bins,
-        stepSize=learning_rate,
-        seed=seed,
-    )
-    return est.fit(with_vector(points, features))
+    with _fewest_rows(points, features, label, max_bins) as (rows, bins):
+        est = GBTRegressor(
+            featuresCol=_VEC,
+            labelCol=label,
+            weightCol=_WEIGHT,
+            lossType="squared",
+            maxIter=iterations,
+            maxDepth=max_depth,
+            maxBins=bins,
+            stepSize=learning_rate,
+            seed=seed,
+        )
+        return est.fit(with_vector(rows, features))
 
 
 def fit_random_forest(
@@ -123,7 +182,7 @@ def round_errors(model: GBTRegressionModel, points: DataFrame, features: Sequenc
     """Mean squared error of the ensemble after each round (one aggregation per round)."""
     model = model.copy()
     model.setFeaturesCol(_VEC)
-    data = with_vector(points, features)
+    data = with_vector(points, features).withColumn(_WEIGHT, F.lit(1.0))
     if label != "label":
         data = data.withColumnRenamed(label, "label")
     return list(model.evaluateEachIteration(data, "squared"))
@@ -153,7 +212,7 @@ def describe_tree(spark: SparkSession, model: DecisionTreeRegressionModel) -> Da
     nodes = {
         r["id"]: r
         for r in spark.read.parquet(f"{folder}/data")
-        .select("id", "prediction", "rawCount", "leftChild", "rightChild", "split")
+        .select("id", "prediction", F.col("impurityStats")[0].alias("n_rows"), "leftChild", "rightChild", "split")
         .collect()
     }
     rows = []
@@ -165,7 +224,7 @@ def describe_tree(spark: SparkSession, model: DecisionTreeRegressionModel) -> Da
         feature = None if leaf else int(node["split"]["featureIndex"])
         threshold = None if leaf else float(node["split"]["leftCategoriesOrThreshold"][0])
         rows.append(
-            (heap_id, depth, leaf, feature, threshold, int(node["rawCount"]), float(node["prediction"]))
+            (heap_id, depth, leaf, feature, threshold, round(node["n_rows"]), float(node["prediction"]))
         )
         if not leaf:
             stack.append((node["leftChild"], 2 * heap_id, depth + 1))

@@ -193,3 +193,40 @@ def test_accepted_lines_go_on_without_their_text(spark, scratch):
     assert got == [(1, None, 1.0, None), (2, "no number", None, "too_few_tokens"), (3, None, None, "null")]
     aside = spark.read.parquet(f"{scratch}/out/quarantine/train_lines").collect()
     assert sorted((r.line_id, r.value) for r in aside) == [(2, "no number"), (3, None)]
+
+
+def test_trees_of_many_points_are_fitted_on_their_bins(spark, monkeypatch):
+    from reelfit.operators import trees
+
+    features = ("f0", "f1")
+    points = spark.range(3000).select(
+        "id", (F.col("id") % 4).cast("double").alias("f0"), (F.floor(F.col("id") / 4) % 3 / 2).alias("f1"),
+        (F.col("id") % 4 * 1.5 + F.floor(F.col("id") / 4) % 3 * F.col("id") % 7).alias("label"),
+    )
+    fitted_rows, with_vector = [], trees.with_vector
+
+    def counted(rows, names):
+        fitted_rows.append(rows.count())
+        return with_vector(rows, names)
+
+    monkeypatch.setattr(trees, "with_vector", counted)
+    for fit, settings in ((trees.fit_decision_tree, {}), (trees.fit_boosted_trees, {"iterations": 3})):
+        binned = fit(points, features, max_depth=2, max_bins=4, **settings)
+        assert fitted_rows.pop() == 12
+        # With more bins than values there are fewer points than combinations, and all are read.
+        plain = fit(points, features, max_depth=2, max_bins=64, **settings)
+        assert fitted_rows.pop() == 3000
+        both = trees.predict_trees(binned, points.limit(50), features).withColumnRenamed("prediction", "of_bins")
+        for r in trees.predict_trees(plain, both, features).collect():
+            assert r.of_bins == pytest.approx(r.prediction, rel=1e-9)
+        fitted_rows.clear()
+    tree = trees.fit_decision_tree(points, features, max_depth=2, max_bins=4)
+    assert trees.describe_tree(spark, tree).where("node_id = 1").first()["n_rows"] == 3000
+
+
+def test_bins_of_continuous_features_hold_about_equally_many_points(spark):
+    from reelfit.operators import trees
+
+    points = spark.range(20_000).select("id", (F.rand(3) ** 3).alias("f0"), F.lit(1.0).alias("f1"), F.rand(4).alias("label"))
+    rows = trees._by_bins(points, ("f0", "f1"), "label", 16, 20_000).toPandas()
+    assert len(rows) == 16 and rows[trees._WEIGHT].sum() == 20_000 and rows[trees._WEIGHT].max() < 2 * 20_000 / 16
