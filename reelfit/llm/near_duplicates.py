@@ -8,8 +8,10 @@ after comparing the full shingle sets.
 Documents with equal sets are merged first. Then every document is compared
 with one member of its bands, which connects most groups; only pairs that are
 still unconnected, and that could overlap enough by how both differ from that
-member, are compared after that. So large groups cost few
-comparisons and no link that matters is lost.
+member, are compared after that. Where many such documents share a band, they
+meet members drawn from it one after another, which connects nearly all of them,
+before the pairs that are left are compared. So large groups cost few comparisons
+and no link that matters is lost.
 """
 
 from __future__ import annotations
@@ -30,6 +32,12 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 HASHES = 80
 BAND = 5
+#: A band is crowded if its members have more than this number of others to meet, on average.
+CROWD = 8
+#: Members that a crowded band meets one by one, at most, before all pairs that are left are compared ...
+TURNS = 4
+#: ... and it meets no more of them once a turn links less than one in this number of members.
+FEW = 50
 
 
 def shingle_sets(block: texts.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,6 +146,31 @@ def _overlap_bound(one: str, other: str) -> Column:
     return marks(lambda i: F.col(f"{one}.w{i}").bitwiseAND(F.col(f"{other}.w{i}"))) + F.least(hidden(one), hidden(other))
 
 
+def _possible(percent: int) -> Column:
+    """Whether two members of a band, the second with columns in _b, can be alike at all."""
+    kept_by_both = F.col("centre_size") - F.col("lacks.size") - F.col("lacks_b.size") + _overlap_bound("lacks", "lacks_b")
+    most = F.when(F.col("centre") == F.col("centre_b"), kept_by_both + _overlap_bound("adds", "adds_b")).otherwise(F.least("n_shingles", "n_shingles_b"))
+    return _alike(most, F.col("n_shingles"), F.col("n_shingles_b"), percent)
+
+
+def _links_between(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are alike: a, b and the component of each."""
+    pairs = pairs.where(_possible(percent)).select(F.col("first").alias("a"), F.col("first_b").alias("b"), "component", "component_b").distinct()
+    return _with_sets(pairs, sets).where(_linked(percent)).select("a", "b", "component", "component_b")
+
+
+def _apart(members: DataFrame) -> DataFrame:
+    """Members of the bands that hold more than one component."""
+    split = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return members.join(split.select("band"), "band")
+
+
+def _crowded(members: DataFrame) -> bool:
+    """Whether the pairs within bands far outnumber the members."""
+    pairs, rows = members.groupBy("band").agg(F.count("*").alias("n")).agg(F.sum(F.col("n") * F.col("n")), F.sum("n")).first()
+    return (pairs or 0) > CROWD * (rows or 0)
+
+
 def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS,
                          min_percent: int = MIN_PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
@@ -172,22 +205,31 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links = met.where("linked").select("a", "b")
     components = connected_components(links).checkpoint()
 
-    # ... then whatever it shares a band with and no link connects it to yet. How two documents differ from
-    # the same third one bounds their overlap, which rules out nearly all other pairs without comparing sets.
+    # ... then others of its bands that no link connects it to yet. How two documents differ from the same
+    # third one bounds their overlap, which rules out many pairs without comparing sets.
     named = members.join(components, members["first"] == components["node"], "left").select(*members.columns, F.coalesce("component", "first").alias("component"))
-    split = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     none = _outline(F.array().cast("array<long>"))
-    left = named.join(split.select("band"), "band").join(met, F.col("first") == F.col("a"), "left").select(
+    left = _apart(named).join(met, F.col("first") == F.col("a"), "left").select(
         *named.columns, F.coalesce("b", "first").alias("centre"), F.coalesce("centre_size", "n_shingles").alias("centre_size"),
         F.coalesce("lacks", none).alias("lacks"), F.coalesce("adds", none).alias("adds"),
     ).checkpoint()
+    # Crowded bands first meet one member after another, as comparing all pairs would grow with the square of the group.
+    for turn in range(TURNS if _crowded(left) else 0):
+        of_band = F.struct(*(F.col(c).alias(f"{c}_b") for c in left.columns if c != "band"))
+        drawn = left.groupBy("band").agg(F.min_by(of_band, F.xxhash64("first", F.lit(turn))).alias("drawn")).select("band", "drawn.*")
+        found = _links_between(left.join(drawn, "band").where("component <> component_b"), sets, min_percent).checkpoint()
+        links = links.unionAll(found.select("a", "b"))
+        merged = connected_components(found.select(F.col("component").alias("a"), F.col("component_b").alias("b")))
+        renamed = left.join(merged.select(F.col("node").alias("component"), F.col("component").alias("into")), "component", "left")
+        left = _apart(renamed.withColumn("component", F.coalesce("into", "component")).select(*left.columns)).checkpoint()
+        if found.count() * FEW <= left.count():
+            break
+    # A pair that shares several bands is compared in the first of them.
+    left = left.join(left.groupBy("first").agg(F.collect_set("band").alias("bands")), "first")
     right = left.select("band", *(F.col(c).alias(f"{c}_b") for c in left.columns if c != "band"))
-    kept_by_both = F.col("centre_size") - F.col("lacks.size") - F.col("lacks_b.size") + _overlap_bound("lacks", "lacks_b")
-    most = F.when(F.col("centre") == F.col("centre_b"), kept_by_both + _overlap_bound("adds", "adds_b")).otherwise(F.least("n_shingles", "n_shingles_b"))
-    possible = _alike(most, F.col("n_shingles"), F.col("n_shingles_b"), min_percent)
-    rest = left.join(right, (left["band"] == right["band"]) & (F.col("component") < F.col("component_b")) & possible)
-    rest = rest.select(F.col("first").alias("a"), F.col("first_b").alias("b")).distinct()
-    more = _with_sets(rest, sets).where(_linked(min_percent)).select("a", "b")
+    first_shared = F.col("band") == F.array_min(F.array_intersect("bands", "bands_b"))
+    rest = left.join(right, "band").where((F.col("component") < F.col("component_b")) & _possible(min_percent) & first_shared)
+    more = _links_between(rest, sets, min_percent).select("a", "b")
     components = connected_components(links.unionAll(more)).checkpoint()
     named = classes.join(components, F.col("first") == F.col("node"), "left").select(*same, F.coalesce("component", "first").alias("component_id"))
     out = signed.select("id", *same).join(named, same, "left").withColumn("component_id", F.coalesce("component_id", "id"))

@@ -55,6 +55,23 @@ def test_groups_match_all_pairs(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {r.doc_id for r in got if r.kept}
 
 
+def test_comparisons_grow_with_a_group_not_with_its_square(spark, monkeypatch):
+    rng = random.Random(4)
+    base = sentence(rng, 150)
+    # The group's first member is a distant copy, so that it links few of the others.
+    texts = [edited(rng, base, 0.12), *(edited(rng, base, 0.02) for _ in range(200))]
+    compared, with_sets = [], near_duplicates._with_sets
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return with_sets(pairs, sets)
+
+    monkeypatch.setattr(near_duplicates, "_with_sets", counted)
+    got = near_duplicates.find_near_duplicates(documents(spark, texts), shingle_words=2).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected(texts, 2)
+    assert sum(compared) < 15 * len(texts)
+
+
 def test_empty_table(spark):
     assert near_duplicates.find_near_duplicates(documents(spark, ["a"]).limit(0)).count() == 0
 
