@@ -14,7 +14,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every round hooks each node to its first neighbour in some order and merges
     the two, so the links left over shrink by a constant share. The first order
     is the nodes' own, which settles star-shaped groups at once; later ones are
-    hashes, so long chains shrink as well. Links and nodes stay in Spark tables.
+    hashes, so long chains shrink as well. Links and nodes stay in Spark tables,
+    and all joins are merge joins: a broadcast would build its table on the driver,
+    again in every round.
     """
     ensure_checkpoint_dir(links.sparkSession)
     links = links.where("a <> b").select("a", "b").distinct().checkpoint()
@@ -31,10 +33,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             roots = hooked
         else:
             step = hooked.select(F.col("node").alias("root"), F.col("root").alias("next"))
-            roots = roots.join(step, "root", "left").select("node", F.coalesce("next", "root").alias("root")).checkpoint()
+            roots = roots.join(step.hint("merge"), "root", "left").select("node", F.coalesce("next", "root").alias("root")).checkpoint()
         for end in ("a", "b"):
-            links = links.join(hooked.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("root", end)
+            links = links.join(hooked.withColumnRenamed("node", end).hint("merge"), end).drop(end).withColumnRenamed("root", end)
         links = links.where("a <> b").select("a", "b").distinct().checkpoint()
         turn += 1
     names = roots.groupBy("root").agg(F.min("node").alias("component"))
-    return roots.join(names, "root").select("node", "component")
+    return roots.join(names.hint("merge"), "root").select("node", "component")

@@ -114,7 +114,7 @@ def _sets(size: int):
 def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) with both shingle sets."""
     for end in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("id").alias(end), F.col("shingles").alias(f"set_{end}")), end)
+        pairs = pairs.join(sets.select(F.col("id").alias(end), F.col("shingles").alias(f"set_{end}")).hint("merge"), end)
     return pairs
 
 
@@ -162,7 +162,7 @@ def _links_between(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 def _apart(members: DataFrame) -> DataFrame:
     """Members of the bands that hold more than one component."""
     split = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    return members.join(split.select("band"), "band")
+    return members.join(split.select("band").hint("merge"), "band")
 
 
 def _crowded(members: DataFrame) -> bool:
@@ -191,13 +191,13 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     members = classes.select("first", "n_shingles", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = members.join(shared, "band").checkpoint()
+    members = members.join(shared.hint("merge"), "band").checkpoint()
     involved = members.select(F.col("first").alias("id")).distinct()
-    sets = rows.join(involved, "id").mapInArrow(_sets(shingle_words), f"id {kind}, shingles array<long>").dropDuplicates(["id"]).checkpoint()
+    sets = rows.join(involved.hint("merge"), "id").mapInArrow(_sets(shingle_words), f"id {kind}, shingles array<long>").dropDuplicates(["id"]).checkpoint()
 
     # First each document meets the first member of one of its bands ...
     centres = members.groupBy("band").agg(F.min("first").alias("b"))
-    met = members.join(centres, "band").where("first <> b").groupBy(F.col("first").alias("a")).agg(F.min("b").alias("b"))
+    met = members.join(centres.hint("merge"), "band").where("first <> b").groupBy(F.col("first").alias("a")).agg(F.min("b").alias("b"))
     met = _with_sets(met, sets).select(
         "a", "b", _linked(min_percent).alias("linked"), F.size("set_b").alias("centre_size"),
         _outline(F.array_except("set_b", "set_a")).alias("lacks"), _outline(F.array_except("set_a", "set_b")).alias("adds"),
@@ -207,9 +207,9 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     # ... then others of its bands that no link connects it to yet. How two documents differ from the same
     # third one bounds their overlap, which rules out many pairs without comparing sets.
-    named = members.join(components, members["first"] == components["node"], "left").select(*members.columns, F.coalesce("component", "first").alias("component"))
+    named = members.join(components.hint("merge"), members["first"] == components["node"], "left").select(*members.columns, F.coalesce("component", "first").alias("component"))
     none = _outline(F.array().cast("array<long>"))
-    left = _apart(named).join(met, F.col("first") == F.col("a"), "left").select(
+    left = _apart(named).join(met.hint("merge"), F.col("first") == F.col("a"), "left").select(
         *named.columns, F.coalesce("b", "first").alias("centre"), F.coalesce("centre_size", "n_shingles").alias("centre_size"),
         F.coalesce("lacks", none).alias("lacks"), F.coalesce("adds", none).alias("adds"),
     ).checkpoint()
@@ -217,29 +217,29 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     for turn in range(TURNS if _crowded(left) else 0):
         of_band = F.struct(*(F.col(c).alias(f"{c}_b") for c in left.columns if c != "band"))
         drawn = left.groupBy("band").agg(F.min_by(of_band, F.xxhash64("first", F.lit(turn))).alias("drawn")).select("band", "drawn.*")
-        found = _links_between(left.join(drawn, "band").where("component <> component_b"), sets, min_percent).checkpoint()
+        found = _links_between(left.join(drawn.hint("merge"), "band").where("component <> component_b"), sets, min_percent).checkpoint()
         links = links.unionAll(found.select("a", "b"))
         merged = connected_components(found.select(F.col("component").alias("a"), F.col("component_b").alias("b")))
-        renamed = left.join(merged.select(F.col("node").alias("component"), F.col("component").alias("into")), "component", "left")
+        renamed = left.join(merged.select(F.col("node").alias("component"), F.col("component").alias("into")).hint("merge"), "component", "left")
         left = _apart(renamed.withColumn("component", F.coalesce("into", "component")).select(*left.columns)).checkpoint()
         if found.count() * FEW <= left.count():
             break
     # A pair that shares several bands is compared in the first of them.
-    left = left.join(left.groupBy("first").agg(F.collect_set("band").alias("bands")), "first")
+    left = left.join(left.groupBy("first").agg(F.collect_set("band").alias("bands")).hint("merge"), "first")
     right = left.select("band", *(F.col(c).alias(f"{c}_b") for c in left.columns if c != "band"))
     first_shared = F.col("band") == F.array_min(F.array_intersect("bands", "bands_b"))
-    rest = left.join(right, "band").where((F.col("component") < F.col("component_b")) & _possible(min_percent) & first_shared)
+    rest = left.join(right.hint("merge"), "band").where((F.col("component") < F.col("component_b")) & _possible(min_percent) & first_shared)
     more = _links_between(rest, sets, min_percent).select("a", "b")
     components = connected_components(links.unionAll(more)).checkpoint()
-    named = classes.join(components, F.col("first") == F.col("node"), "left").select(*same, F.coalesce("component", "first").alias("component_id"))
-    out = signed.select("id", *same).join(named, same, "left").withColumn("component_id", F.coalesce("component_id", "id"))
+    named = classes.join(components.hint("merge"), F.col("first") == F.col("node"), "left").select(*same, F.coalesce("component", "first").alias("component_id"))
+    out = signed.select("id", *same).join(named.hint("merge"), same, "left").withColumn("component_id", F.coalesce("component_id", "id"))
     return out.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """The documents with one of each group of near-duplicates left; rows without an id stay."""
     gone = find_near_duplicates(docs, id_col, text_col, shingle_words).where("NOT kept").select(F.col("doc_id").alias("__copy"))
-    return docs.join(gone, docs[id_col] == gone["__copy"], "left_anti")
+    return docs.join(gone.hint("merge"), docs[id_col] == gone["__copy"], "left_anti")
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,3 +86,18 @@ def test_components(spark):
         low = min(parent.get(a, a), parent.get(b, b))
         parent[a] = parent[b] = low
     assert got == parent
+
+
+def test_no_table_is_gathered_on_the_driver(spark):
+    rng = random.Random(6)
+    base = sentence(rng, 150)
+    texts = [edited(rng, base, 0.12), *(edited(rng, base, 0.02) for _ in range(40)), *odd_texts()]
+    docs = documents(spark, texts)
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        got = near_duplicates.find_near_duplicates(docs, shingle_words=2).collect()
+        kept = near_duplicates.drop_near_duplicates(docs, shingle_words=2).collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected(texts, 2)
+    assert {r.doc_id for r in kept} == {r.doc_id for r in got if r.kept}
