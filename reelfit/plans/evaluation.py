@@ -2,8 +2,8 @@
 
 ``evaluate_holdout`` is the whole workflow of one model run. Training points
 are persisted (memory, spilling to disk) for the multi-pass fits and released
-afterwards; the scored holdout is persisted once because both the metrics
-aggregation and the prediction report read it.
+afterwards; the scored holdout is persisted only if a prediction report reads it
+after the metrics aggregation.
 """
 
 from __future__ import annotations
@@ -73,14 +73,18 @@ def evaluate_holdout(
     finally:
         if owned:
             train.unpersist()
-    scored = fitted.score(test).persist(StorageLevel.MEMORY_AND_DISK)
+    scored = fitted.score(test)
+    read_twice = bool(report_dir and report_rows)
+    if read_twice:
+        scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         row = regression_metrics(scored, count_name="n_test").first().asDict()
-        if report_dir and report_rows:
+        if read_twice:
             order = [k for k in report_keys if k in scored.columns]
             write_lines(prediction_report(scored, keys=order), f"{report_dir}/predictions", order=order)
     finally:
-        scored.unpersist()
+        if read_twice:
+            scored.unpersist()
     run = HoldoutRun(fitted, n_train, int(row["n_test"]), {m: row[m] for m in METRIC_NAMES})
     if report_dir:
         spark = test.sparkSession
