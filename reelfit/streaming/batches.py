@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from reelfit.operators.parsing import distinct_by_key
+
 
 def batch_path(table: str, batch_id: int) -> str:
     return f"{table}/batch_id={int(batch_id)}"
@@ -61,8 +63,8 @@ def unseen(
     those values are few per micro-batch and are read to the driver.
     """
     spark = batch.sparkSession
-    # Re-deliveries are equal rows: a hash distinct keeps one of each.
-    rows = batch.distinct()
+    # Re-deliveries are equal rows. Dealt by key, they meet each other and the history in one exchange.
+    rows = distinct_by_key(batch, key)
     values = None
     if prune:
         values = [r[0] for r in batch.select(prune).distinct().collect()]

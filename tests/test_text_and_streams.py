@@ -133,3 +133,22 @@ def test_scored_batch_has_few_files(spark, scratch):
 
 def test_ingested_rating_batch_has_few_files(spark, scratch):
     assert files_of_one_batch(spark, scratch, "1 2 3 4", jobs.start_rating_ingest, "points") <= 10 + 8
+
+
+def test_arriving_rows_are_shuffled_once(spark, scratch):
+    from plans import plan_text
+
+    from reelfit.streaming.batches import unseen, write_batch
+
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (3, "c")], "line_id bigint, value string")
+    tables = [f"{scratch}/once-{name}" for name in ("points", "rejected")]
+    for i, table in enumerate(tables):
+        write_batch(rows.where(f"line_id = {i + 1}"), table, 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fresh = unseen(rows, 1, tables)
+        # One exchange for the rows, and one for the keys of each table.
+        assert plan_text(fresh, "simple").count("Exchange") == 3
+        assert [tuple(r) for r in fresh.collect()] == [(3, "c")]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
