@@ -101,3 +101,26 @@ def test_no_table_is_gathered_on_the_driver(spark):
         spark.conf.unset("spark.sql.maxBroadcastTableSize")
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == expected(texts, 2)
     assert {r.doc_id for r in kept} == {r.doc_id for r in got if r.kept}
+
+
+def test_few_links_take_one_round(spark, monkeypatch):
+    chain = list(range(400))
+    random.Random(5).shuffle(chain)
+    links = spark.createDataFrame(list(zip(chain, chain[1:])), "a long, b long")
+    written, checkpoint = [], type(links).checkpoint
+    monkeypatch.setattr(type(links), "checkpoint", lambda self, *args: written.append(1) or checkpoint(self, *args))
+    got = connected_components(links).collect()
+    assert {r.node: r.component for r in got} == dict.fromkeys(chain, 0)
+    assert len(written) <= 3
+
+
+def test_components_of_links_merged_apart(spark):
+    chain = [f"n{i:03}" for i in range(300)]
+    links = list(zip(chain, chain[1:])) + [("x", "y"), ("y", "x"), ("z", "z"), (None, "x")]
+    random.Random(7).shuffle(links)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "9")
+    try:
+        got = connected_components(spark.createDataFrame(links, "a string, b string"), together=1).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {r.node: r.component for r in got} == dict.fromkeys(chain, "n000") | {"x": "x", "y": "x"}
