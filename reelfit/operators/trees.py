@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -94,24 +94,44 @@ def _by_bins(points: DataFrame, features: Sequence[str], label: str, max_bins: i
     return sums.select(*[F.get(F.lit(v), F.col(b).cast("int")).alias(f) for v, b, f in zip(values, bins, features)], label, _WEIGHT)
 
 
+class Summaries:
+    """Weighted rows of one set of points, kept until the end of its block: fits with the same bins sum the points once."""
+
+    def __init__(self, n: int | None = None) -> None:
+        self.n = n
+        self.rows: dict[tuple, DataFrame] = {}
+
+    def __enter__(self) -> Summaries:
+        return self
+
+    def __exit__(self, *_) -> None:
+        for rows in self.rows.values():
+            rows.unpersist()
+
+
 @contextmanager
-def _fewest_rows(points: DataFrame, features: Sequence[str] | str, label: str, max_bins: int, groups: int = 0, seed: int = 0) -> Iterator[tuple[DataFrame, int]]:
+def _fewest_rows(points: DataFrame, features: Sequence[str] | str, label: str, max_bins: int, groups: int = 0, seed: int = 0,
+                 kept: Summaries | None = None) -> Iterator[tuple[DataFrame, int]]:
     """Weighted rows that give the same tree as the points, and the number of bins to fit them with.
 
     With `groups`, points of equal bins stay apart in about that many rows in all, for learners that draw rows.
+    `kept` holds what earlier fits on the same points have summed.
     """
     names = [features] if isinstance(features, str) else list(features)
-    most = max(max_bins ** len(names), groups)
-    n = 0 if points.schema[names[0]].dataType.typeName() == "array" else points.count()
-    if n <= most:
-        yield points.withColumn(_WEIGHT, F.lit(1.0)), max_bins
-        return
-    rows = _by_bins(points, names, label, max_bins, n, math.ceil(n / groups) if groups else None, seed).persist()
-    try:
+    with nullcontext(kept) if kept else Summaries() as kept:
+        if points.schema[names[0]].dataType.typeName() == "array":
+            yield points.withColumn(_WEIGHT, F.lit(1.0)), max_bins
+            return
+        if kept.n is None:
+            kept.n = points.count()
+        if kept.n <= max(max_bins ** len(names), groups):
+            yield points.withColumn(_WEIGHT, F.lit(1.0)), max_bins
+            return
+        key = (*names, label, max_bins, groups, seed if groups else None)
+        if key not in kept.rows:
+            kept.rows[key] = _by_bins(points, names, label, max_bins, kept.n, math.ceil(kept.n / groups) if groups else None, seed).persist()
         # The learner reads the square of this number of rows to find the values to split at: all of them.
-        yield rows, max(max_bins, math.isqrt(rows.count()) + 1)
-    finally:
-        rows.unpersist()
+        yield kept.rows[key], max(max_bins, math.isqrt(kept.rows[key].count()) + 1)
 
 
 def fit_decision_tree(
@@ -121,9 +141,10 @@ def fit_decision_tree(
     max_depth: int = 5,
     max_bins: int = 32,
     seed: int = 42,
+    kept: Summaries | None = None,
 ) -> DecisionTreeRegressionModel:
     """Variance-impurity regression tree; a row goes left when x <= threshold."""
-    with _fewest_rows(points, features, label, max_bins) as (rows, bins):
+    with _fewest_rows(points, features, label, max_bins, kept=kept) as (rows, bins):
         est = DecisionTreeRegressor(
             featuresCol=_VEC,
             labelCol=label,
@@ -145,9 +166,10 @@ def fit_boosted_trees(
     max_bins: int = 32,
     learning_rate: float = 0.1,
     seed: int = 42,
+    kept: Summaries | None = None,
 ) -> GBTRegressionModel:
     """Squared-loss gradient boosting: round 1 weight 1.0, later rounds ``learning_rate``."""
-    with _fewest_rows(points, features, label, max_bins) as (rows, bins):
+    with _fewest_rows(points, features, label, max_bins, kept=kept) as (rows, bins):
         est = GBTRegressor(
             featuresCol=_VEC,
             labelCol=label,
@@ -170,9 +192,10 @@ def fit_random_forest(
     max_depth: int = 5,
     max_bins: int = 32,
     seed: int = 42,
+    kept: Summaries | None = None,
 ) -> RandomForestRegressionModel:
     """Bagged regression trees; a third of the features (rounded up) per split."""
-    with _fewest_rows(points, features, label, max_bins, FOREST_GROUPS, seed) as (rows, bins):
+    with _fewest_rows(points, features, label, max_bins, FOREST_GROUPS, seed, kept) as (rows, bins):
         est = RandomForestRegressor(
             featuresCol=_VEC,
             labelCol=label,

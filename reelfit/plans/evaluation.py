@@ -20,6 +20,7 @@ from reelfit.config import new_output_dir, table_dir
 from reelfit.functions.metrics import METRIC_NAMES, regression_metrics
 from reelfit.operators.parsing import FEATURES, classify_rating_lines, distinct_by_key
 from reelfit.operators.reports import metrics_report, prediction_report, write_lines
+from reelfit.operators.trees import Summaries
 from reelfit.plans.inputs import holdout_points, tree_points
 from reelfit.plans.models import ALGORITHMS, DEFAULTS, HOLDOUT_SETTINGS, TAGS, TREE_ALGORITHMS, Fitted, fit_model
 from reelfit.sources.tables import read_table
@@ -56,12 +57,14 @@ def evaluate_holdout(
     report_keys: tuple[str, ...] = (),
     report_rows: bool = True,
     n_train: int | None = None,
+    kept: Summaries | None = None,
 ) -> HoldoutRun:
     """Fit ``algorithm`` on ``train``, score ``test`` and measure the five metrics.
 
     With ``report_dir`` the metrics report is written there (``metrics/``) and,
     unless ``report_rows`` is false, one prediction line per holdout row
-    (``predictions/``). ``n_train`` passes the number of training rows, if known.
+    (``predictions/``). ``n_train`` passes the number of training rows, if known,
+    and ``kept`` what other tree fits on them have summed.
     """
     settings = settings or {}
     owned = not train.is_cached
@@ -69,12 +72,15 @@ def evaluate_holdout(
         train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_train = train.count() if n_train is None else n_train
-        fitted = fit_model(algorithm, train, settings)
+        fitted = fit_model(algorithm, train, settings, kept)
     finally:
         if owned:
             train.unpersist()
-    scored = fitted.score(test)
     read_twice = bool(report_dir and report_rows)
+    if not read_twice:
+        # Metrics need no more than this, and isotonic scoring shuffles all columns that it is given.
+        test = test.select("label", *([fitted.extra["feature"]] if "feature" in fitted.extra else FEATURES))
+    scored = fitted.score(test)
     if read_twice:
         scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -306,11 +312,12 @@ def evaluate_spec_grid(spark: SparkSession, folder: str) -> DataFrame:
     rows = []
     try:
         n_train = train.count()
-        for spec in specs:
-            settings = {k: spec[k] for k in SPEC_SETTINGS if spec[k] is not None}
-            settings.pop("zero_last", None)
-            run = evaluate_holdout(train, test, spec["algorithm"], settings, n_train=n_train)
-            rows.append((spec["spec_id"], spec["tag"], *run.row()[1:]))
+        with Summaries(n_train) as kept:
+            for spec in specs:
+                settings = {k: spec[k] for k in SPEC_SETTINGS if spec[k] is not None}
+                settings.pop("zero_last", None)
+                run = evaluate_holdout(train, test, spec["algorithm"], settings, n_train=n_train, kept=kept)
+                rows.append((spec["spec_id"], spec["tag"], *run.row()[1:]))
     finally:
         train.unpersist()
         test.unpersist()

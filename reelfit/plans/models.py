@@ -64,15 +64,15 @@ class Fitted:
         return TAGS[self.algorithm]
 
 
-def fit_model(algorithm: str, train: DataFrame, settings: dict[str, Any]) -> Fitted:
-    """Fit ``algorithm`` on points with columns ``label, f0, f1, f2``."""
+def fit_model(algorithm: str, train: DataFrame, settings: dict[str, Any], kept: trees.Summaries | None = None) -> Fitted:
+    """Fit ``algorithm`` on points with columns ``label, f0, f1, f2``; tree fits on the same points share ``kept``."""
     s = {**DEFAULTS[algorithm], **{k: v for k, v in settings.items() if v is not None}}
     if algorithm == "linear_sgd":
         xs = [F.col(f) for f in FEATURES]
         model = linear.fit_linear_gd(train, xs, iterations=s["iterations"], step_size=s["step_size"], tol=s["tol"])
         return Fitted(algorithm, model, lambda df: linear.predict_linear(df, xs, model.weights))
     if algorithm == "decision_tree":
-        model = trees.fit_decision_tree(train, max_depth=s["max_depth"], max_bins=s["max_bins"], seed=s["seed"])
+        model = trees.fit_decision_tree(train, max_depth=s["max_depth"], max_bins=s["max_bins"], seed=s["seed"], kept=kept)
         return Fitted(algorithm, model, lambda df: trees.predict_trees(model, df))
     if algorithm == "boosted_trees":
         model = trees.fit_boosted_trees(
@@ -82,11 +82,12 @@ def fit_model(algorithm: str, train: DataFrame, settings: dict[str, Any]) -> Fit
             max_bins=s["max_bins"],
             learning_rate=s["learning_rate"],
             seed=s["seed"],
+            kept=kept,
         )
         return Fitted(algorithm, model, lambda df: trees.predict_trees(model, df))
     if algorithm == "random_forest":
         model = trees.fit_random_forest(
-            train, num_trees=s["num_trees"], max_depth=s["max_depth"], max_bins=s["max_bins"], seed=s["seed"]
+            train, num_trees=s["num_trees"], max_depth=s["max_depth"], max_bins=s["max_bins"], seed=s["seed"], kept=kept
         )
         return Fitted(algorithm, model, lambda df: trees.predict_trees(model, df))
     if algorithm == "isotonic":

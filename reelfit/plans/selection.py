@@ -12,6 +12,7 @@ from reelfit.config import table_dir
 from reelfit.functions.metrics import METRIC_NAMES
 from reelfit.operators.parsing import FEATURES
 from reelfit.operators.reports import metrics_report, write_lines
+from reelfit.operators.trees import Summaries
 from reelfit.plans.evaluation import SPEC_SETTINGS, evaluate_holdout, evaluate_spec_grid, resolve_model_specs
 from reelfit.plans.inputs import holdout_points, tree_points
 from reelfit.plans.models import HOLDOUT_SETTINGS
@@ -93,8 +94,9 @@ def cross_validated_errors(train: DataFrame, candidates: list[tuple[str, dict[st
         rest = train.where(fold != k).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             n = rest.count()
-            for i, (algorithm, settings) in enumerate(candidates):
-                totals[i] += evaluate_holdout(rest, train.where(fold == k), algorithm, settings, n_train=n).metrics["mse"]
+            with Summaries(n) as kept:
+                for i, (algorithm, settings) in enumerate(candidates):
+                    totals[i] += evaluate_holdout(rest, train.where(fold == k), algorithm, settings, n_train=n, kept=kept).metrics["mse"]
         finally:
             rest.unpersist()
     return [total / FOLDS for total in totals]

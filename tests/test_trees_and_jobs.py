@@ -255,3 +255,22 @@ def test_forest_draws_from_small_groups_that_hold_every_point(spark, monkeypatch
     error = trees.predict_trees(model, points, ("f0", "f1")).agg(F.avg((F.col("prediction") - F.col("label")) ** 2)).first()[0]
     assert error < points.agg(F.var_pop("label")).first()[0] / 4
     points.unpersist()
+
+
+def test_fits_on_the_same_points_sum_them_once(spark, monkeypatch):
+    from reelfit.operators import trees
+
+    points = spark.range(20_000).select(
+        (F.col("id") % 97).cast("double").alias("f0"), (F.col("id") % 89).cast("double").alias("f1"), (F.col("id") % 7).cast("double").alias("label")
+    )
+    summed, by_bins = [], trees._by_bins
+    monkeypatch.setattr(trees, "_by_bins", lambda *args: summed.append(args[3]) or by_bins(*args))
+    features = ("f0", "f1")
+    with trees.Summaries() as kept:
+        shallow = trees.fit_decision_tree(points, features, max_depth=3, max_bins=16, kept=kept)
+        trees.fit_boosted_trees(points, features, iterations=2, max_bins=16, kept=kept)
+        deep = trees.fit_decision_tree(points, features, max_depth=4, max_bins=32, kept=kept)
+        assert summed == [16, 32]
+    assert not any(rows.is_cached for rows in kept.rows.values())
+    for model, settings in ((shallow, {"max_depth": 3, "max_bins": 16}), (deep, {"max_depth": 4, "max_bins": 32})):
+        assert model.toDebugString.split("\n", 1)[1] == trees.fit_decision_tree(points, features, **settings).toDebugString.split("\n", 1)[1]
