@@ -54,12 +54,13 @@ def _scorer(spark: SparkSession, entry: Row) -> Callable[[DataFrame], DataFrame]
 def store_models(train: DataFrame, specs: Iterable[Row], store: str) -> None:
     """Fit each setting (spec_id, tag, algorithm and its parameters) and put the model into the store under its spec_id."""
     spark, entries = train.sparkSession, []
-    for spec in specs:
-        settings = {k: spec[k] for k in SPEC_SETTINGS if k != "zero_last" and spec[k] is not None}
-        fitted = fit_model(spec["algorithm"], train, settings)
-        path = f"{store}/models/{uuid.uuid4().hex}"
-        _save(spark, fitted, path)
-        entries.append((spec["spec_id"], spec["tag"], spec["algorithm"], fitted.extra.get("feature"), path))
+    with trees.Summaries() as kept:
+        for spec in specs:
+            settings = {k: spec[k] for k in SPEC_SETTINGS if k != "zero_last" and spec[k] is not None}
+            fitted = fit_model(spec["algorithm"], train, settings, kept)
+            path = f"{store}/models/{uuid.uuid4().hex}"
+            _save(spark, fitted, path)
+            entries.append((spec["spec_id"], spec["tag"], spec["algorithm"], fitted.extra.get("feature"), path))
     (
         spark.createDataFrame(entries, _ENTRY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("spec_id").parquet(f"{store}/entries")
