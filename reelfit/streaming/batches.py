@@ -14,7 +14,9 @@ the history, not the whole table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,34 +51,54 @@ def read_table(spark: SparkSession, table: str) -> DataFrame | None:
         return None
 
 
+def _persisted(rows: DataFrame, until: ExitStack) -> DataFrame:
+    """``rows``, persisted until the stack closes."""
+    until.callback(rows.persist().unpersist)
+    return rows
+
+
 def unseen(
     batch: DataFrame,
     batch_id: int,
     history: Sequence[str],
     key: str = "line_id",
     prune: str | None = None,
+    parse: Callable[[DataFrame], DataFrame] | None = None,
+    until: ExitStack | None = None,
 ) -> DataFrame:
     """Rows of ``batch`` whose key no earlier batch stored in any ``history`` table.
 
     The batch is first reduced to one row per key. With ``prune``, only the
     history partitions holding the batch's values of that column are read;
     those values are few per micro-batch and are read to the driver.
+
+    A caller that reads the result several times gives ``parse`` and ``until``.
+    ``parse`` turns the reduced rows into what the caller needs of them, with
+    ``key`` and ``prune``. These rows and the keys found in the history are
+    persisted until the stack closes, so the batch and the history are read once.
     """
     spark = batch.sparkSession
     # Re-deliveries are equal rows. Dealt by key, they meet each other and the history in one exchange.
     rows = distinct_by_key(batch, key)
+    if until is not None:
+        # Sorted once here, the rows need no sort in the merge joins below.
+        rows = _persisted(parse(rows.sortWithinPartitions(key)), until)
+    arrived = batch if until is None else rows
+    tables = [past for past in (read_table(spark, table) for table in history) if past is not None]
     values = None
-    if prune:
-        values = [r[0] for r in batch.select(prune).distinct().collect()]
+    if prune and tables:
+        values = [r[0] for r in arrived.select(prune).distinct().collect()]
         if not values:
             return rows
-    for table in history:
-        past = read_table(spark, table)
-        if past is None:
-            continue
+    stored = []
+    for past in tables:
         past = past.where(F.col("batch_id") != F.lit(int(batch_id)))
         if prune:
             # Partition pruning: only the folders of this batch's values are read.
             past = past.where(F.col(prune).isin(values))
-        rows = rows.join(past.select(key), key, "left_anti")
+        stored.append(past.select(key))
+    if stored and until is not None:
+        stored = [_persisted(arrived.select(key).join(reduce(DataFrame.union, stored), key, "left_semi"), until)]
+    for keys in stored:
+        rows = rows.join(keys, key, "left_anti")
     return rows

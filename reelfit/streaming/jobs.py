@@ -13,6 +13,7 @@ watermark. Each ``read_*`` function gives the current result.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,25 +59,26 @@ def _start_ingest(
     """Sort arriving lines into a table of points with ``columns`` and one of rejected lines with their reasons."""
     points_table, quarantine_table = _tables(out)
 
+    def parse(lines: DataFrame) -> DataFrame:
+        rejected_text = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+        return classify(lines).select(*LINE_KEYS, *columns, rejected_text, "reason", "load_date")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = batch.withColumn("load_date", _load_date())
-        fresh = unseen(lines, batch_id, (points_table, quarantine_table), prune="load_date")
-        classified = classify(fresh).persist()
-        try:
+        with ExitStack() as until:
+            fresh = unseen(lines, batch_id, (points_table, quarantine_table), prune="load_date", parse=parse, until=until)
             write_batch(
-                classified.where(F.col("reason").isNull()).select(*LINE_KEYS, *columns, "load_date"),
+                fresh.where(F.col("reason").isNull()).select(*LINE_KEYS, *columns, "load_date"),
                 points_table,
                 batch_id,
                 ("load_date",),
             )
             write_batch(
-                classified.where(F.col("reason").isNotNull()).select(*LINE_KEYS, "value", "reason", "load_date"),
+                fresh.where(F.col("reason").isNotNull()).select(*LINE_KEYS, "value", "reason", "load_date"),
                 quarantine_table,
                 batch_id,
                 ("load_date",),
             )
-        finally:
-            classified.unpersist()
 
     return _start(stream, handle, checkpoint, trigger)
 

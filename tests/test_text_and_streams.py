@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import time
 
+import pytest
+
 from reelfit.sources.text import round_trip_lines, scan_text_lines
 from reelfit.streaming import jobs
 
@@ -152,3 +154,61 @@ def test_arriving_rows_are_shuffled_once(spark, scratch):
         assert [tuple(r) for r in fresh.collect()] == [(3, "c")]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+LINE_SCHEMA = "line_id long, path string, line_no long, value string, crawled_at timestamp, loaded_at timestamp"
+
+
+def run_deliveries(spark, scratch, deliveries, start, seen_by=lambda stream: stream):
+    """Run a stream job over the deliveries, one micro-batch each."""
+    for i, rows in enumerate(deliveries):
+        spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/{i}")
+        stream = spark.readStream.schema(LINE_SCHEMA).parquet(f"{scratch}/in/*")
+        start(seen_by(stream), f"{scratch}/out", f"{scratch}/progress").awaitTermination()
+
+
+@pytest.mark.parametrize("start", [jobs.start_rating_ingest])
+def test_arriving_rows_are_read_once(spark, scratch, start):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    day = dt.datetime(2024, 3, 1, 10)
+    deliveries = [[(i, "p", i, "1 2 3 4", day, day) for i in ids] for ids in (range(10), range(5, 20), range(20, 25))]
+    run_deliveries(spark, scratch, deliveries, start, lambda stream: stream.mapInArrow(count, LINE_SCHEMA))
+    assert read.value == 10 + 15 + 5
+
+
+def odd_deliveries():
+    """Made-up lines: null ids, texts and times, one id with two texts, and ids that come again."""
+    day, next_day = dt.datetime(2024, 3, 1, 10), dt.datetime(2024, 3, 2, 12)
+    first = [
+        (1, "p", 1, "1 2 3 4", day, next_day),
+        (1, "p", 1, "1 2 3 4", day, next_day),
+        (2, "p", 2, "5 6 7 8", day, day),
+        (2, "p", 2, "junk", day, day),
+        (3, "p", 3, None, None, day),
+        (4, "p", 4, "1 1 1 1", day, None),
+        (None, "p", 5, "2 2 2 2", day, day),
+    ]
+    again = [
+        (1, "p", 1, "1 2 3 4", day, next_day),
+        (2, "p", 2, "9 9 9 9", day, day),
+        (3, "p", 3, None, None, day),
+        (4, "p", 4, "1 1 1 1", day, None),
+        (None, "p", 5, "2 2 2 2", day, day),
+        (6, "p", 6, "", next_day, next_day),
+    ]
+    return first, again, again[:1]
+
+
+def test_ingest_of_odd_lines(spark, scratch):
+    run_deliveries(spark, scratch, odd_deliveries(), jobs.start_rating_ingest)
+    points = [(r["line_id"], r["label"]) for r in jobs.read_rating_points(spark, f"{scratch}/out").collect()]
+    # Lines without an id or a load time can't be recognised when they come again.
+    assert sorted(points, key=str) == [(1, 1.0), (2, 5.0), (4, 1.0), (4, 1.0), (None, 2.0), (None, 2.0)]
+    rejected = [tuple(r) for r in jobs.read_quarantine(spark, f"{scratch}/out").select("line_id", "value", "reason").collect()]
+    assert sorted(rejected) == [(2, "junk", "too_few_tokens"), (3, None, "null"), (6, "", "blank")]
