Hourly load counts read each arriving batch once

Symptom: stream_hourly_load_counts read every micro-batch twice, once only for its load dates, and cached whole lines with all parsed numbers to count them by hour.
Evidence: On 1.7 million lines the job's scans of arriving files took 3.86 million rows. Lines were parsed inside the aggregation that drops copies, which repeats the pattern match for each column; that stage took 27 CPU seconds, the largest of the run.
Fix: The distinct lines are parsed once and persisted before the lookup of earlier lines, with only their id, load date, load hour and rejection reason. Load dates and counts come from these.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1014 -> 845 s, shuffle 1.64 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 15.56 -> 8.84 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 136 -> 102 MB; at 6 GB of input CPU 3596 -> 2572 s, shuffle 9.65 -> 9.66 GB, spill 0.00 -> 0.00 GB, read 93.20 -> 53.02 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1056 -> 913 s, shuffle 1.64 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 15.56 -> 8.84 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 136 -> 130 MB.

@@ -158,19 +158,20 @@ def start_load_counts(stream: DataFrame, out: str, checkpoint: str, trigger: dic
     """Per load hour: arriving distinct lines, valid and invalid (as per-batch deltas)."""
     seen_table, delta_table = f"{out}/seen", f"{out}/hourly"
 
+    def parse(lines: DataFrame) -> DataFrame:
+        return classify_rating_lines(lines).select("line_id", "load_date", _load_hour().alias("window_start"), "reason")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = batch.withColumn("load_date", _load_date())
-        fresh = classify_rating_lines(unseen(lines, batch_id, (seen_table,), prune="load_date")).persist()
-        try:
+        with ExitStack() as until:
+            fresh = unseen(lines, batch_id, (seen_table,), prune="load_date", parse=parse, until=until)
             write_batch(fresh.select("line_id", "load_date"), seen_table, batch_id, ("load_date",))
-            deltas = fresh.groupBy(_load_hour().alias("window_start")).agg(
+            deltas = fresh.groupBy("window_start").agg(
                 F.count(F.lit(1)).alias("n_lines"),
                 F.count(F.when(F.col("reason").isNull(), 1)).alias("n_valid"),
                 F.count(F.when(F.col("reason").isNotNull(), 1)).alias("n_invalid"),
             )
             write_batch(deltas, delta_table, batch_id)
-        finally:
-            fresh.unpersist()
 
     return _start(stream, handle, checkpoint, trigger)
 

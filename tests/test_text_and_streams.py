@@ -167,7 +167,7 @@ def run_deliveries(spark, scratch, deliveries, start, seen_by=lambda stream: str
         start(seen_by(stream), f"{scratch}/out", f"{scratch}/progress").awaitTermination()
 
 
-@pytest.mark.parametrize("start", [jobs.start_rating_ingest])
+@pytest.mark.parametrize("start", [jobs.start_rating_ingest, jobs.start_load_counts])
 def test_arriving_rows_are_read_once(spark, scratch, start):
     read = spark.sparkContext.accumulator(0)
 
@@ -212,3 +212,9 @@ def test_ingest_of_odd_lines(spark, scratch):
     assert sorted(points, key=str) == [(1, 1.0), (2, 5.0), (4, 1.0), (4, 1.0), (None, 2.0), (None, 2.0)]
     rejected = [tuple(r) for r in jobs.read_quarantine(spark, f"{scratch}/out").select("line_id", "value", "reason").collect()]
     assert sorted(rejected) == [(2, "junk", "too_few_tokens"), (3, None, "null"), (6, "", "blank")]
+
+
+def test_load_counts_of_odd_lines(spark, scratch):
+    run_deliveries(spark, scratch, odd_deliveries(), jobs.start_load_counts)
+    counts = {r["window_start"]: tuple(r)[1:] for r in jobs.read_load_counts(spark, f"{scratch}/out").collect()}
+    assert counts == {dt.datetime(2024, 3, 1, 10): (5, 3, 2), dt.datetime(2024, 3, 2, 12): (2, 1, 1), None: (2, 2, 0)}
