@@ -187,10 +187,13 @@ def start_crawl_lateness(stream: DataFrame, out: str, checkpoint: str, trigger:
     """Per crawl day: distinct lines, lines loaded over a day after their crawl, greatest delay."""
     seen_table, delta_table = f"{out}/seen", f"{out}/daily"
 
+    def parse(lines: DataFrame) -> DataFrame:
+        return lines.select("line_id", "load_date", "crawled_at", "loaded_at")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         lines = batch.withColumn("load_date", _load_date())
-        fresh = unseen(lines, batch_id, (seen_table,), prune="load_date").persist()
-        try:
+        with ExitStack() as until:
+            fresh = unseen(lines, batch_id, (seen_table,), prune="load_date", parse=parse, until=until)
             write_batch(fresh.select("line_id", "load_date"), seen_table, batch_id, ("load_date",))
             delay_s = F.col("loaded_at").cast("double") - F.col("crawled_at").cast("double")
             deltas = (
@@ -203,8 +206,6 @@ def start_crawl_lateness(stream: DataFrame, out: str, checkpoint: str, trigger:
                 )
             )
             write_batch(deltas, delta_table, batch_id)
-        finally:
-            fresh.unpersist()
 
     return _start(stream, handle, checkpoint, trigger)
 

@@ -167,7 +167,7 @@ def run_deliveries(spark, scratch, deliveries, start, seen_by=lambda stream: str
         start(seen_by(stream), f"{scratch}/out", f"{scratch}/progress").awaitTermination()
 
 
-@pytest.mark.parametrize("start", [jobs.start_rating_ingest, jobs.start_load_counts])
+@pytest.mark.parametrize("start", [jobs.start_rating_ingest, jobs.start_load_counts, jobs.start_crawl_lateness])
 def test_arriving_rows_are_read_once(spark, scratch, start):
     read = spark.sparkContext.accumulator(0)
 
@@ -218,3 +218,9 @@ def test_load_counts_of_odd_lines(spark, scratch):
     run_deliveries(spark, scratch, odd_deliveries(), jobs.start_load_counts)
     counts = {r["window_start"]: tuple(r)[1:] for r in jobs.read_load_counts(spark, f"{scratch}/out").collect()}
     assert counts == {dt.datetime(2024, 3, 1, 10): (5, 3, 2), dt.datetime(2024, 3, 2, 12): (2, 1, 1), None: (2, 2, 0)}
+
+
+def test_lateness_of_odd_lines(spark, scratch):
+    run_deliveries(spark, scratch, odd_deliveries(), jobs.start_crawl_lateness)
+    days = {r["crawl_date"]: tuple(r)[1:] for r in jobs.read_crawl_lateness(spark, f"{scratch}/out").collect()}
+    assert days == {dt.date(2024, 3, 1): (7, 1, 26.0), dt.date(2024, 3, 2): (1, 0, 0.0)}
